@@ -10,11 +10,13 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapwise.operators import cleaning, tables
+from lapwise.functions.expressions import DRY_COMPOUNDS
+from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, tables
 from lapwise.operators.laps import current_laps
-from lapwise.sources.schema import LAP_COLUMNS, LAP_SCHEMA
-from lapwise.sources.tables import read_lap_records
+from lapwise.sources.schema import LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
+from lapwise.sources.tables import read_lap_records, read_race_events, read_strategy_scenarios
 from lapwise.sources.workspace import output_path
 
 
@@ -109,3 +111,273 @@ def clean_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     path = output_path(spark, "clean_laps", base_dir)
     clean_laps_of(spark, base_dir).write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.schema(LAP_SCHEMA).parquet(path).select(*LAP_COLUMNS)
+
+
+# ---------------------------------------------------------------- calendar and audits
+
+
+def events_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_race_events(spark, base_dir)
+
+
+def current_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current listing per race, re-published entries resolved."""
+    return calendar.current_calendar(events_of(spark, base_dir))
+
+
+def calendar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Races in the laps or the calendar, matched against each other."""
+    return calendar.calendar_coverage(laps_of(spark, base_dir), events_of(spark, base_dir))
+
+
+def ingest_listed_races(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Laps of the races listed in the calendar; unlisted races are reported to a side table."""
+    laps, events = laps_of(spark, base_dir), events_of(spark, base_dir)
+    report = output_path(spark, "unlisted_races", base_dir)
+    calendar.unlisted_races(laps, events).write.mode("overwrite").parquet(report)
+    return calendar.listed_laps(laps, events)
+
+
+def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, columns and races of the current lap data."""
+    return audit.dataset_profile(laps_of(spark, base_dir))
+
+
+def preview_laps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 15 laps in a stable order."""
+    return audit.preview_laps(laps_of(spark, base_dir))
+
+
+def lap_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact repeats and revisions per race in the delivered records."""
+    return audit.lap_revisions(read_lap_records(spark, base_dir))
+
+
+def late_records_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that arrived more than five minutes after their lap ended, per race."""
+    return audit.late_records_report(read_lap_records(spark, base_dir))
+
+
+def approx_race_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate races and entries per season over the whole record history."""
+    return audit.approx_race_counts(read_lap_records(spark, base_dir))
+
+
+def approx_pace_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 10/50/90th percentile dry lap time per race and compound."""
+    return audit.approx_pace_percentiles(dry_of(spark, base_dir))
+
+
+# ---------------------------------------------------------------- pit loss
+
+
+def _pricing_inputs(spark: SparkSession, base_dir: str):
+    laps = laps_of(spark, base_dir)
+    usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events_of(spark, base_dir)))
+    return usable, pitloss.green_stops(usable), pitloss.normal_laps(usable)
+
+
+def green_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stops usable for pricing: green in-lap and out-lap pairs below the pace cutoff."""
+    return _pricing_inputs(spark, base_dir)[1]
+
+
+def stop_reference_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usable stop's surrounding normal pace."""
+    _, stops, normal = _pricing_inputs(spark, base_dir)
+    return pitloss.stop_reference_pace(stops, normal)
+
+
+def stop_losses_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, stops, normal = _pricing_inputs(spark, base_dir)
+    return pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, normal))
+
+
+def stop_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time each priced stop cost."""
+    return stop_losses_of(spark, base_dir)
+
+
+def pit_loss_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pitloss.pit_loss(stop_losses_of(spark, base_dir))
+
+
+def pit_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and spread of stop cost per race."""
+    return pit_loss_of(spark, base_dir)
+
+
+def race_length_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pitloss.race_length(laps_of(spark, base_dir))
+
+
+def race_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest timed lap per race."""
+    return race_length_of(spark, base_dir)
+
+
+def actual_stops_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pitloss.actual_stops(laps_of(spark, base_dir))
+
+
+def actual_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted pit laps per driver."""
+    return actual_stops_of(spark, base_dir)
+
+
+def stop_count_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drivers per race and number of stops."""
+    return pitloss.stop_count_distribution(actual_stops_of(spark, base_dir))
+
+
+def median_stop_laps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical lap of each stop, by number of stops made."""
+    return pitloss.median_stop_laps(actual_stops_of(spark, base_dir))
+
+
+def pit_loss_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SQL pit-loss estimate beside the priced-stop median per race."""
+    return pitloss.pit_loss_comparison(sql_pit_loss(spark, base_dir), pit_loss_of(spark, base_dir))
+
+
+# ---------------------------------------------------------------- wear models
+
+
+def dry_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.dry_laps(clean_laps_of(spark, base_dir))
+
+
+def stint_support(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct stints per race and dry compound, and whether they suffice."""
+    return degradation.stint_support(dry_of(spark, base_dir))
+
+
+def per_compound_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Naive lap-and-age fit per race and compound."""
+    return degradation.per_compound_fit(dry_of(spark, base_dir))
+
+
+def race_progress_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Joint fuel and wear fit per race with driver effects."""
+    return degradation.race_progress_fit(dry_of(spark, base_dir))
+
+
+def degradation_rates_of(spark: SparkSession, base_dir: str, dry: DataFrame | None = None) -> DataFrame:
+    dry = dry if dry is not None else dry_of(spark, base_dir)
+    return degradation.degradation_rates(degradation.race_progress_fit(dry), degradation.stint_support(dry))
+
+
+def degradation_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wear per lap for compounds with enough stints."""
+    return degradation_rates_of(spark, base_dir)
+
+
+def degradation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Race by compound table of unrounded-fit wear slopes rounded to 3 dp, every fitted compound."""
+    dry = dry_of(spark, base_dir)
+    fit = degradation.race_progress_fit(dry).filter(F.col("term").isin(DRY_COMPOUNDS))
+    slopes = fit.select(*RACE_KEY, F.col("term").alias("compound"), F.round("estimate", 3).alias("slope"))
+    return degradation.degradation_matrix(degradation.dry_races(dry), slopes)
+
+
+def excluded_compounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Race and dry compound pairs without a reported wear rate."""
+    dry = dry_of(spark, base_dir)
+    return degradation.excluded_compounds(degradation.dry_races(dry), degradation_rates_of(spark, base_dir, dry))
+
+
+def compound_pace_of(spark: SparkSession, base_dir: str, dry: DataFrame | None = None) -> DataFrame:
+    dry = dry if dry is not None else dry_of(spark, base_dir)
+    return degradation.compound_pace_fit(dry, degradation.stint_support(dry))
+
+
+def compound_pace_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wear slopes and fresh-tyre offsets per race for supported compounds."""
+    return compound_pace_of(spark, base_dir)
+
+
+def offset_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest fresh-tyre offset in standard errors across races."""
+    return degradation.offset_significance(compound_pace_of(spark, base_dir))
+
+
+def strategy_params_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return degradation.strategy_params(compound_pace_of(spark, base_dir))
+
+
+def strategy_params(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wear slopes used by strategy search, offsets zeroed."""
+    return strategy_params_of(spark, base_dir)
+
+
+def fuel_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Range of the fuel coefficient across races for the naive and the joint fit."""
+    dry = dry_of(spark, base_dir)
+    return degradation.fuel_spread(degradation.per_compound_fit(dry), degradation.race_progress_fit(dry))
+
+
+def fuel_corrected_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    dry = dry_of(spark, base_dir)
+    return degradation.fuel_corrected_laps(dry, degradation.race_progress_fit(dry))
+
+
+def fuel_corrected_laps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dry laps with fuel burn removed and drivers on a common baseline."""
+    return fuel_corrected_of(spark, base_dir)
+
+
+def raw_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median uncleaned lap time by tyre age."""
+    return degradation.raw_age_curve(laps_of(spark, base_dir))
+
+
+def age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median clean lap time by tyre age, where supported."""
+    return degradation.age_curve(dry_of(spark, base_dir))
+
+
+def approx_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median clean lap time by tyre age, same support rules."""
+    return degradation.age_curve(dry_of(spark, base_dir), approximate=True)
+
+
+def corrected_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median fuel-corrected lap time by tyre age, where supported."""
+    return degradation.age_curve(fuel_corrected_of(spark, base_dir), "corrected")
+
+
+def _curve_slopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    dry = dry_of(spark, base_dir)
+    corrected = degradation.fuel_corrected_laps(dry, degradation.race_progress_fit(dry))
+    curves = degradation.age_curve(dry).withColumn("view", F.lit("raw")).unionByName(
+        degradation.age_curve(corrected, "corrected").withColumn("view", F.lit("corrected"))
+    )
+    return degradation.curve_slopes(curves)
+
+
+def curve_slopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Straight-line wear slope of the clean and the fuel-corrected age curves."""
+    return _curve_slopes(spark, base_dir)
+
+
+def slope_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean versus fuel-corrected curve slope per race and compound."""
+    return degradation.slope_comparison(_curve_slopes(spark, base_dir))
+
+
+def observed_max_age_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return degradation.observed_max_age(dry_of(spark, base_dir))
+
+
+def observed_max_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Oldest clean tyre age per race and dry compound."""
+    return observed_max_age_of(spark, base_dir)
+
+
+def degradation_vs_thirds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model wear rate beside the stint-thirds signal, with sign agreement."""
+    clean = clean_laps_of(spark, base_dir)
+    return degradation.degradation_vs_thirds(
+        degradation_rates_of(spark, base_dir, cleaning.dry_laps(clean)),
+        tables.stint_thirds(tables.laps_table(clean)),
+    )
