@@ -15,6 +15,7 @@ the answer is the minimum-norm solution of the full design.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# The per-group solve runs in executor Python workers; ship this module's code with
+# the task so workers need only NumPy and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Relative cutoff on the cross-product matrix for rank and pseudo-inverse.
 RCOND = 1e-10

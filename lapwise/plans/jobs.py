@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS
-from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, tables
+from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, strategy, tables
 from lapwise.operators.laps import current_laps
 from lapwise.sources.schema import LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
 from lapwise.sources.tables import read_lap_records, read_race_events, read_strategy_scenarios
-from lapwise.sources.workspace import output_path
+from lapwise.sources.workspace import output_path, shared_root
 
 
 def laps_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,3 +381,138 @@ def degradation_vs_thirds(spark: SparkSession, base_dir: str) -> DataFrame:
         degradation_rates_of(spark, base_dir, cleaning.dry_laps(clean)),
         tables.stint_thirds(tables.laps_table(clean)),
     )
+
+
+# ---------------------------------------------------------------- strategy
+
+
+def _strategy_inputs(spark: SparkSession, base_dir: str, keep_offsets: bool = False):
+    """Race setup (N, compounds, coefficients) and measured pit loss per race."""
+    laps = laps_of(spark, base_dir)
+    clean = cleaning.clean_laps(laps)
+    dry = cleaning.dry_laps(clean)
+    pace = degradation.compound_pace_fit(dry, degradation.stint_support(dry))
+    params = pace.select(*RACE_KEY, "compound", "deg", "base") if keep_offsets else degradation.strategy_params(pace)
+    setup = strategy.race_setup(pitloss.race_length(laps), params)
+    usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events_of(spark, base_dir)))
+    stops = pitloss.green_stops(usable)
+    losses = pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, pitloss.normal_laps(usable)))
+    pit = pitloss.pit_loss(losses).select(*RACE_KEY, F.col("median_loss").alias("pit"))
+    # One small row per race: materialise it once in the shared checkpoint folder so
+    # the search stages do not re-run cleaning and model fitting.
+    shared_root(spark)
+    inputs = setup.join(pit, RACE_KEY, "left").checkpoint()
+    return laps, dry, inputs.drop("pit"), inputs.select(*RACE_KEY, "pit")
+
+
+def stop_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every legal one- and two-stop lap list per race."""
+    return strategy.stop_candidates(race_length_of(spark, base_dir))
+
+
+def compound_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ordered compound choice per race for one and two stops."""
+    _, _, setup, _ = _strategy_inputs(spark, base_dir)
+    return strategy.compound_sequences(setup)
+
+
+def strategy_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost of every legal one- and two-stop plan per race."""
+    _, _, setup, pit = _strategy_inputs(spark, base_dir)
+    return strategy.strategy_costs(setup, pit)
+
+
+def best_strategies_of(spark: SparkSession, base_dir: str):
+    laps, dry, setup, pit = _strategy_inputs(spark, base_dir)
+    return laps, dry, setup, pit, strategy.best_strategies(setup, pit)
+
+
+def best_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cheapest one-stop and two-stop plan per race."""
+    return best_strategies_of(spark, base_dir)[4]
+
+
+def many_stop_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cheapest plan per race for every stop count from one to three."""
+    _, _, setup, pit = _strategy_inputs(spark, base_dir)
+    return strategy.best_strategies(setup, pit, counts=(1, 2, 3))
+
+
+def strategy_with_pace_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best one- and two-stop plans keeping the fitted fresh-tyre offsets."""
+    _, _, setup, pit = _strategy_inputs(spark, base_dir, keep_offsets=True)
+    return strategy.best_strategies(setup, pit)
+
+
+def stop_break_even(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One versus two stops per race: preference, margin and break-even pit loss."""
+    _, _, _, pit, best = best_strategies_of(spark, base_dir)
+    return strategy.stop_break_even(best, pit)
+
+
+def plan_extrapolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each best plan runs a stint past the oldest tyre age seen."""
+    _, dry, _, _, best = best_strategies_of(spark, base_dir)
+    return strategy.plan_extrapolation(best, degradation.observed_max_age(dry))
+
+
+def strategy_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model plans beside the stops drivers actually made."""
+    laps, dry, _, pit, best = best_strategies_of(spark, base_dir)
+    actual = pitloss.actual_stops(laps)
+    return strategy.strategy_vs_actual(
+        best,
+        strategy.stop_break_even(best, pit),
+        pitloss.stop_count_distribution(actual),
+        pitloss.median_stop_laps(actual),
+        strategy.plan_extrapolation(best, degradation.observed_max_age(dry)),
+    )
+
+
+def one_stop_curve_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, _, setup, pit = _strategy_inputs(spark, base_dir)
+    return strategy.one_stop_curve(setup, pit)
+
+
+def one_stop_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best one-stop cost for each stop lap."""
+    return one_stop_curve_of(spark, base_dir)
+
+
+def relative_stop_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-stop cost relative to the best stop lap, optimum marked."""
+    return strategy.relative_stop_cost(one_stop_curve_of(spark, base_dir))
+
+
+def pit_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contiguous stop-lap window within one second of the best one-stop plan."""
+    return strategy.pit_window(strategy.relative_stop_cost(one_stop_curve_of(spark, base_dir)))
+
+
+def two_stop_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much worse the best two-stop plan is than the best one-stop lap."""
+    _, _, setup, pit = _strategy_inputs(spark, base_dir)
+    return strategy.two_stop_gap(strategy.best_strategies(setup, pit), strategy.one_stop_curve(setup, pit))
+
+
+def strategy_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best plan for each requested scenario."""
+    _, _, setup, pit = _strategy_inputs(spark, base_dir)
+    return strategy.strategy_what_if(read_strategy_scenarios(spark, base_dir), setup, pit)
+
+
+def race_strategy_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One line per race: pit loss, preferred stop count, best cost and pit window."""
+    laps, dry, setup, pit = _strategy_inputs(spark, base_dir)
+    usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events_of(spark, base_dir)))
+    stops = pitloss.green_stops(usable)
+    priced = pitloss.pit_loss(pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, pitloss.normal_laps(usable))))
+    best = strategy.best_strategies(setup, pit)
+    curve = strategy.one_stop_curve(setup, pit)
+    return strategy.race_strategy_report(
+        priced,
+        strategy.stop_break_even(best, pit),
+        best,
+        strategy.pit_window(strategy.relative_stop_cost(curve)),
+        strategy.two_stop_gap(best, curve),
+    )
