@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lapwise.functions.expressions import DRY_COMPOUNDS
 from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, strategy, tables
 from lapwise.operators.laps import current_laps
-from lapwise.sources.schema import LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
+from lapwise.sources import export, landing
+from lapwise.sources.schema import LANDED_COLUMNS, LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
 from lapwise.sources.tables import read_lap_records, read_race_events, read_strategy_scenarios
 from lapwise.sources.workspace import output_path, shared_root
 
@@ -516,3 +517,56 @@ def race_strategy_report(spark: SparkSession, base_dir: str) -> DataFrame:
         strategy.pit_window(strategy.relative_stop_cost(curve)),
         strategy.two_stop_gap(best, curve),
     )
+
+
+# ---------------------------------------------------------------- landing and export
+
+
+def land_lap_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate, de-duplicate and land the delivered records as a year-partitioned lap table.
+
+    Rejected records go to a quarantine table beside it. Reruns replace both.
+    """
+    records = read_lap_records(spark, base_dir)
+    path = output_path(spark, "lap_table", base_dir)
+    landing.quarantined(records).write.mode("overwrite").parquet(path + "_quarantine")
+    landing.write_lap_table(landing.latest_versions(landing.valid_records(records)), path)
+    return landing.read_lap_table(spark, path).select(*LANDED_COLUMNS)
+
+
+def incremental_lap_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the records received before the median receive time, then merge the rest in as
+    a batch (twice, to show that a repeated merge changes nothing)."""
+    records = read_lap_records(spark, base_dir)
+    cut = records.agg(F.percentile_approx("received_at", 0.5).alias("t")).first()["t"]
+    path = output_path(spark, "merged_lap_table", base_dir)
+    quarantine = path + "_quarantine"
+    before = records.filter(F.col("received_at") < F.lit(cut))
+    batch = records.filter(F.col("received_at") >= F.lit(cut))
+    landing.quarantined(before).write.mode("overwrite").parquet(quarantine)
+    landing.write_lap_table(landing.latest_versions(landing.valid_records(before)), path)
+    landing.merge_batch(spark, batch, path, quarantine)
+    landing.merge_batch(spark, batch, path)
+    return landing.read_lap_table(spark, path).select(*LANDED_COLUMNS)
+
+
+def laps_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write clean laps as headed CSV and read them back with the declared schema."""
+    path = output_path(spark, "clean_laps_csv", base_dir)
+    export.write_laps_csv(clean_laps_of(spark, base_dir), path)
+    return export.read_laps_csv(spark, path)
+
+
+def publish_race_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and register the laps, stints and pit_stops tables; report their row counts."""
+    laps = laps_of(spark, base_dir)
+    clean = cleaning.clean_laps(laps)
+    return export.publish_tables(
+        spark,
+        {
+            "laps": tables.laps_table(clean),
+            "stints": tables.stints_table(clean),
+            "pit_stops": tables.pit_stops_table(laps),
+        },
+        output_path(spark, "published", base_dir),
+    )
