@@ -9,6 +9,8 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,18 @@ from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, s
 from lapwise.operators.laps import current_laps
 from lapwise.sources import export, landing
 from lapwise.sources.schema import LANDED_COLUMNS, LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
-from lapwise.sources.tables import read_lap_records, read_race_events, read_strategy_scenarios
+from lapwise.sources.tables import read_lap_records, read_race_events, read_strategy_scenarios, table_path
+from lapwise.streaming import live
 from lapwise.sources.workspace import output_path, shared_root
 
 
+STINT_COLUMNS = [
+    "year", "gp", "driver", "stint", "compound", "laps_run", "start_lap", "end_lap",
+    "start_age", "end_age", "median_time", "best_time",
+]
+PIT_STOP_COLUMNS = ["year", "gp", "driver", "lap", "in_lap_time", "out_lap", "out_lap_time", "clean_for_pace"]
+
+
 def laps_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current laps: the latest received version of every lap."""
     return current_laps(read_lap_records(spark, base_dir))
@@ -570,3 +580,68 @@ def publish_race_tables(spark: SparkSession, base_dir: str) -> DataFrame:
         },
         output_path(spark, "published", base_dir),
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream(spark: SparkSession, base_dir: str, name: str, results: list[live.LiveResult]) -> str:
+    """Run the lap-record stream for job `name` to the end of the available input."""
+    table = output_path(spark, f"{name}_lap_table", base_dir)
+    source = table_path(base_dir, "lap_records")
+    if os.path.isfile(source):
+        folder, glob = os.path.dirname(source), os.path.basename(source)
+    else:
+        folder, glob = source, None
+    live.run_lap_stream(
+        spark, folder, table, output_path(spark, f"{name}_checkpoint", base_dir), results, file_glob=glob
+    )
+    return table
+
+
+def stream_lap_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the landed lap table current from lap_records read as a stream."""
+    table = _stream(spark, base_dir, "stream_lap_records", [])
+    return landing.read_lap_table(spark, table).select(*LANDED_COLUMNS)
+
+
+def _live(spark: SparkSession, base_dir: str, name: str, derive) -> DataFrame:
+    result = live.LiveResult(output_path(spark, f"{name}_result", base_dir), derive)
+    _stream(spark, base_dir, name, [result])
+    return result.read(spark)
+
+
+def live_wet_onset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wet-tyre onset per race, kept current from the record stream."""
+    return _live(spark, base_dir, "live_wet_onset", cleaning.wet_onset).select(*RACE_KEY, "onset")
+
+
+def live_clean_laps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean laps kept current from the record stream; touched races are re-judged whole."""
+    return _live(spark, base_dir, "live_clean_laps", cleaning.clean_laps).select(*LAP_COLUMNS)
+
+
+def live_stints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stint summaries kept current from the record stream."""
+    df = _live(spark, base_dir, "live_stints", lambda laps: tables.stints_table(cleaning.clean_laps(laps)))
+    return df.select(*STINT_COLUMNS)
+
+
+def live_pit_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pit stops kept current from the record stream, in-laps and out-laps paired in any order."""
+    df = _live(spark, base_dir, "live_pit_stops", tables.pit_stops_table)
+    return df.select(*PIT_STOP_COLUMNS)
+
+
+def live_pit_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-race pit loss kept current from the record stream."""
+    events = events_of(spark, base_dir)
+
+    def derive(laps: DataFrame) -> DataFrame:
+        usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events))
+        stops = pitloss.green_stops(usable)
+        return pitloss.pit_loss(
+            pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, pitloss.normal_laps(usable)))
+        )
+
+    return _live(spark, base_dir, "live_pit_loss", derive).select(*RACE_KEY, "n_stops", "median_loss", "sd_loss")
