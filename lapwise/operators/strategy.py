@@ -33,6 +33,16 @@ WINDOW_TOLERANCE_S = 1.0
 PLAN_COLUMNS = RACE_KEY + ["n_stops", "stops", "compounds", "lengths", "cost"]
 
 
+def _spread(df: DataFrame, *cols) -> DataFrame:
+    """Hash-spread rows that are small in bytes but about to be exploded into many.
+
+    An explicit partition count (the cluster's default parallelism) keeps adaptive
+    execution from coalescing the byte-small input back into one task, and spreading
+    by more than the race key keeps one long race from landing on one core.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+
+
 def race_setup(race_length: DataFrame, params: DataFrame) -> DataFrame:
     """Per race: N, the compounds it may use (in S, M, H order) and their coefficients by rank.
 
@@ -115,7 +125,7 @@ def stop_candidates(race_length: DataFrame, counts=DEFAULT_COUNTS, min_stint: in
                 .select(*RACE_KEY, "n_laps", F.concat("stops", F.array("_s")).alias("stops"), F.col("_s").alias("_m"))
             )
             if k == 1:
-                df = df.repartition(*RACE_KEY, "_m")
+                df = _spread(df, *RACE_KEY, "_m")
         df = df.filter(F.col("n_laps") - F.col("_m") >= min_stint)
         bounds = F.concat(F.array(F.lit(0)), F.col("stops"), F.array(F.col("n_laps")))
         lengths = F.transform(F.sequence(F.lit(1), F.lit(n + 1)), lambda i: bounds[i] - bounds[i - 1])
@@ -173,73 +183,86 @@ def strategy_costs(setup: DataFrame, pit: DataFrame, counts=DEFAULT_COUNTS, min_
 def best_stint_plans(setup: DataFrame, n: int, min_stint: int = MIN_STINT) -> DataFrame:
     """Cheapest stint plan (pit cost excluded) per race for exactly n stops, by dynamic programming.
 
-    The state of a partial plan is its stops, compounds, lengths, laps covered and the
-    per-compound lap and triangular totals (six integers), from which its cost follows.
-    Returns (year, gp, n_stops, stops, compounds, lengths, stint_cost).
+    A partial plan is held as fixed-width scalars only: its stop laps, compound ranks,
+    laps covered, and per-compound lap and triangular totals, from which its cost
+    follows. Each step explodes the next stint's length and compound, then keeps the
+    cheapest partial plan (ties: smaller stop laps) per (race, compound ranks, laps
+    covered). Returns (year, gp, n_stops, stops, compounds, lengths, stint_cost).
     """
-    carry = [*RACE_KEY, "n_laps", "race_compounds", "degs", "bases"]
     zero = F.lit(0).cast("long")
-    totals = [f"_a{i}" for i in range(3)] + [f"_t{i}" for i in range(3)]
-    state = setup.repartition(*RACE_KEY).select(
-        *carry,
-        F.array().cast("array<int>").alias("stops"),
-        F.array().cast("array<string>").alias("compounds"),
-        F.array().cast("array<int>").alias("lengths"),
+    coef = [f"_d{i}" for i in range(3)] + [f"_b{i}" for i in range(3)] + [f"_h{i}" for i in range(3)]
+    state = setup.select(
+        *RACE_KEY,
+        "n_laps",
+        *[F.col("degs")[i].alias(f"_d{i}") for i in range(3)],
+        *[F.col("bases")[i].alias(f"_b{i}") for i in range(3)],
+        *[F.array_contains("race_compounds", c).alias(f"_h{i}") for i, c in enumerate(DRY_COMPOUNDS)],
         F.lit(0).alias("_m"),
-        *[zero.alias(t) for t in totals],
+        *[zero.alias(f"_a{i}") for i in range(3)],
+        *[zero.alias(f"_t{i}") for i in range(3)],
     )
+    stops = [f"_s{j}" for j in range(1, n + 1)]
+    ranks = [f"_r{j}" for j in range(1, n + 2)]
+    totals = [f"_a{i}" for i in range(3)] + [f"_t{i}" for i in range(3)]
+
+    def cost() -> Column:
+        terms = [F.col(f"_b{i}") * F.col(f"_a{i}").cast("double") + F.col(f"_d{i}") * F.col(f"_t{i}").cast("double") for i in range(3)]
+        return (terms[0] + terms[1]) + terms[2]
+
     for k in range(1, n + 2):
         last = k == n + 1
         if last:
-            state = state.filter(F.col("n_laps") - F.col("_m") >= min_stint).withColumn(
-                "_l", F.col("n_laps") - F.col("_m")
-            )
+            state = state.withColumn("_l", F.col("n_laps") - F.col("_m")).filter(F.col("_l") >= min_stint)
         else:
             hi = F.col("n_laps") - min_stint * (n - k + 1) - F.col("_m")
-            state = state.filter(hi >= min_stint).select(
-                "*", F.explode(F.sequence(F.lit(min_stint), hi)).alias("_l")
-            )
-        stops = F.col("stops") if k == 1 else F.concat("stops", F.array("_m"))
-        state = state.select("*", F.explode("race_compounds").alias("_c")).withColumn(
-            "_r", compound_rank(F.col("_c"))
-        )
+            state = state.filter(hi >= min_stint).select("*", F.explode(F.sequence(F.lit(min_stint), hi)).alias("_l"))
+        usable = (F.col("_r") == 0) & F.col("_h0") | (F.col("_r") == 1) & F.col("_h1") | (F.col("_r") == 2) & F.col("_h2")
+        state = state.select("*", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_r")).filter(usable)
+        prev_stops = stops[: k - 1]
+        prev_ranks = ranks[: k - 1]
+        new_stop = [F.col("_m").alias(stops[k - 2])] if k > 1 else []
         state = state.select(
-            *carry,
-            stops.alias("stops"),
-            F.concat("compounds", F.array("_c")).alias("compounds"),
-            F.concat("lengths", F.array("_l")).alias("lengths"),
+            *RACE_KEY,
+            "n_laps",
+            *coef,
+            *prev_stops[: k - 2] if k > 1 else [],
+            *new_stop,
+            *prev_ranks,
+            F.col("_r").alias(ranks[k - 1]),
             (F.col("_m") + F.col("_l")).alias("_m"),
             *[(F.col(f"_a{i}") + F.when(F.col("_r") == i, F.col("_l").cast("long")).otherwise(zero)).alias(f"_a{i}") for i in range(3)],
             *[(F.col(f"_t{i}") + F.when(F.col("_r") == i, _tri(F.col("_l")).cast("long")).otherwise(zero)).alias(f"_t{i}") for i in range(3)],
         )
-        if not last and k > 1:
-            state = state.withColumn(
-                "_cost", _stint_cost([F.col(f"_a{i}") for i in range(3)], [F.col(f"_t{i}") for i in range(3)])
-            )
+        if k == 1 and n > 0:
+            state = _spread(state, *RACE_KEY, "_m")
+        if 1 < k < n + 1:
+            kept_stops = stops[: k - 1]
             best = F.min_by(
-                F.struct("stops", "lengths", *totals, *[c for c in carry if c not in RACE_KEY]),
-                F.struct("_cost", "stops"),
+                F.struct(*kept_stops, *totals, "n_laps", *coef),
+                F.struct(cost(), *kept_stops),
             )
             state = (
-                state.groupBy(*RACE_KEY, "compounds", "_m")
-                .agg(best.alias("_b"))
-                .select(*RACE_KEY, "compounds", "_m", "_b.*")
+                state.groupBy(*RACE_KEY, *ranks[:k], "_m")
+                .agg(best.alias("_p"))
+                .select(*RACE_KEY, *ranks[:k], "_m", "_p.*")
             )
-    state = state.filter(F.size(F.array_distinct("compounds")) >= 2).withColumn(
-        "_cost", _stint_cost([F.col(f"_a{i}") for i in range(3)], [F.col(f"_t{i}") for i in range(3)])
-    )
-    order = F.struct("_cost", "stops", _ranks(F.col("compounds")))
-    pick = F.min_by(F.struct("stops", "compounds", "lengths", "_cost"), order)
+            state = _spread(state, *RACE_KEY, "_m")
+    distinct = F.greatest(*[F.col(r) for r in ranks]) != F.least(*[F.col(r) for r in ranks])
+    final = state.filter(distinct).withColumn("_cost", cost())
+    pick = F.min_by(F.struct(*stops, *ranks, "_cost", "n_laps"), F.struct("_cost", *stops, *ranks))
+    names = F.array(*[F.lit(c) for c in DRY_COMPOUNDS])
+    stop_arr = F.array(*[F.col(f"_p.{x}") for x in stops])
+    bounds = F.concat(F.array(F.lit(0)), stop_arr, F.array(F.col("_p.n_laps")))
     return (
-        state.groupBy(*RACE_KEY)
-        .agg(pick.alias("_b"))
+        final.groupBy(*RACE_KEY)
+        .agg(pick.alias("_p"))
         .select(
             *RACE_KEY,
             F.lit(n).alias("n_stops"),
-            "_b.stops",
-            "_b.compounds",
-            "_b.lengths",
-            F.col("_b._cost").alias("stint_cost"),
+            stop_arr.alias("stops"),
+            F.array(*[names[F.col(f"_p.{r}")] for r in ranks]).alias("compounds"),
+            F.transform(F.sequence(F.lit(1), F.lit(n + 1)), lambda i: bounds[i] - bounds[i - 1]).alias("lengths"),
+            F.col("_p._cost").alias("stint_cost"),
         )
     )
 

@@ -435,7 +435,8 @@ def strategy_costs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_strategies_of(spark: SparkSession, base_dir: str):
     laps, dry, setup, pit = _strategy_inputs(spark, base_dir)
-    return laps, dry, setup, pit, strategy.best_strategies(setup, pit)
+    # Two rows per race, used several times by the reports: search once.
+    return laps, dry, setup, pit, strategy.best_strategies(setup, pit).checkpoint()
 
 
 def best_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
