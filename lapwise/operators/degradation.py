@@ -11,7 +11,7 @@ Three specifications are fitted for every race in one job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS
@@ -24,6 +24,8 @@ CURVE_MIN_LAPS = 3
 CURVE_MIN_DRIVERS = 3
 CURVE_MIN_POINTS = 5
 RAW_CURVE_MIN_POINTS = 2
+# Fewest clean laps a stint needs before its pace drift is reported.
+MIN_DRIFT_LAPS = 5
 RC = RACE_KEY + ["compound"]
 
 
@@ -181,8 +183,11 @@ def fuel_spread(per_compound: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
-def fuel_corrected_laps(dry: DataFrame, progress: DataFrame) -> DataFrame:
-    """Dry laps with the race's fuel term removed, each driver shifted to the race's median pace."""
+def fuel_corrected_laps(dry: DataFrame, progress: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Dry laps with the race's fuel term removed, each driver shifted to the race's median pace.
+
+    `extra` names further columns of `dry` to carry through (for example `stint`).
+    """
     fuel = progress.filter(F.col("term") == "fuel").select(*RACE_KEY, F.col("estimate").alias("_b"))
     c = dry.join(fuel, RACE_KEY, "left").withColumn(
         "_c", F.col("lap_time_seconds") - F.coalesce(F.col("_b"), F.lit(0.0)) * F.col("lap_number")
@@ -199,10 +204,49 @@ def fuel_corrected_laps(dry: DataFrame, progress: DataFrame) -> DataFrame:
             "tyre_life",
             "lap_time_seconds",
             (F.col("_c") + F.col("_race_med") - F.col("_drv_med")).alias("corrected"),
+            *(extra or []),
         )
     )
 
 
+def stint_pace_drift(corrected: DataFrame, min_laps: int = MIN_DRIFT_LAPS) -> DataFrame:
+    """Per stint, the slope of fuel-corrected lap time on tyre age, ranked within race and compound.
+
+    With fuel burn removed, what is left of a stint's lap-time trend is tyre wear plus
+    the driver's management of it, so a lower drift means the driver kept the tyres
+    alive longer. `corrected` holds (year, gp, driver, stint, compound, tyre_life,
+    corrected). The slope is Spark's `regr_slope` aggregate (partial aggregation, one
+    shuffle on the stint key); stints with fewer than `min_laps` laps or a single tyre
+    age have no slope and are left out. The ranking window spans one race and compound,
+    so its size is bounded by the stints run on that compound, not by laps.
+    """
+    per_stint = (
+        corrected.filter(F.col("tyre_life").isNotNull() & F.col("corrected").isNotNull())
+        .groupBy(*DRIVER_KEY, "stint", "compound")
+        .agg(
+            F.count(F.lit(1)).alias("laps"),
+            F.min("tyre_life").alias("first_age"),
+            F.max("tyre_life").alias("last_age"),
+            F.regr_slope(F.col("corrected"), F.col("tyre_life").cast("double")).alias("drift"),
+            F.avg("corrected").alias("mean_corrected"),
+        )
+        .filter((F.col("laps") >= min_laps) & F.col("drift").isNotNull())
+    )
+    w = Window.partitionBy(*RC)
+    return per_stint.select(
+        *DRIVER_KEY,
+        "stint",
+        "compound",
+        F.col("laps").cast("long"),
+        "first_age",
+        "last_age",
+        "drift",
+        "mean_corrected",
+        F.rank().over(w.orderBy(F.col("drift").asc())).cast("int").alias("drift_rank"),
+        F.count(F.lit(1)).over(w).cast("long").alias("stints_ranked"),
+    )
+
+
 def age_curve(
     dry: DataFrame,
     col: str = "lap_time_seconds",

@@ -337,6 +337,17 @@ def fuel_corrected_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     return fuel_corrected_of(spark, base_dir)
 
 
+def stint_pace_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stint, fuel-corrected lap-time slope on tyre age, ranked within race and compound.
+
+    Ranks drivers by tyre management: with fuel burn and driver pace removed, a flatter
+    stint means the driver lost less time to wear.
+    """
+    dry = dry_of(spark, base_dir)
+    corrected = degradation.fuel_corrected_laps(dry, degradation.race_progress_fit(dry), extra=["stint"])
+    return degradation.stint_pace_drift(corrected)
+
+
 def raw_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median uncleaned lap time by tyre age."""
     return degradation.raw_age_curve(laps_of(spark, base_dir))
