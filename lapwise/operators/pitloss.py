@@ -172,3 +172,80 @@ def pit_loss_comparison(sql_loss: DataFrame, priced: DataFrame) -> DataFrame:
         "median_loss",
         (F.col("median_loss") - F.col("sql_loss")).alias("difference"),
     )
+
+
+# A lap's field pace needs at least this many drivers' racing laps on it.
+MIN_FIELD_LAPS = 3
+
+
+def paired_stops(usable: DataFrame) -> DataFrame:
+    """Every in-lap/out-lap pair among usable laps, flagged neutral when either lap is not green."""
+    w = Window.partitionBy(*DRIVER_KEY).orderBy("lap_number")
+    return (
+        usable.select(
+            *DRIVER_KEY,
+            "lap_number",
+            "lap_time_seconds",
+            "pit_in_time",
+            "track_status",
+            F.lead("lap_number").over(w).alias("_next_lap"),
+            F.lead("lap_time_seconds").over(w).alias("_next_time"),
+            F.lead("pit_out_time").over(w).alias("_next_out"),
+            F.lead("track_status").over(w).alias("_next_status"),
+        )
+        .filter(F.col("pit_in_time").isNotNull())
+        .filter((F.col("_next_lap") == F.col("lap_number") + 1) & F.col("_next_out").isNotNull())
+        .select(
+            *DRIVER_KEY,
+            F.col("lap_number").alias("lap"),
+            F.col("lap_time_seconds").alias("in_lap_time"),
+            F.col("_next_time").alias("out_lap_time"),
+            (~(is_green(F.col("track_status")) & is_green(F.col("_next_status")))).alias("neutral"),
+        )
+    )
+
+
+def field_pace(usable: DataFrame, min_laps: int = MIN_FIELD_LAPS) -> DataFrame:
+    """Median time of the laps run without pit activity, per race and lap number, whatever the flag.
+
+    One group per race lap, so its size is bounded by the field, not by the race.
+    """
+    return (
+        usable.filter(F.col("pit_in_time").isNull() & F.col("pit_out_time").isNull())
+        .groupBy(*RACE_KEY, "lap_number")
+        .agg(F.median("lap_time_seconds").alias("field_time"), F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= min_laps)
+        .drop("_n")
+    )
+
+
+def neutral_stop_gain(stops: DataFrame, field: DataFrame) -> DataFrame:
+    """Per race with a priced neutral stop: green and neutral stop costs against the field, and the gain.
+
+    A stop's cost is its in-lap and out-lap time over the field's median on the same two
+    laps, so a neutralised lap, slow for everyone, is not counted as time lost. `gain`
+    is the median green cost minus the median neutral cost (null without green stops).
+    """
+    f_in = field.select(*RACE_KEY, F.col("lap_number").alias("lap"), F.col("field_time").alias("_f_in"))
+    f_out = field.select(*RACE_KEY, (F.col("lap_number") - 1).alias("lap"), F.col("field_time").alias("_f_out"))
+    costs = (
+        stops.join(f_in, RACE_KEY + ["lap"], "inner")
+        .join(f_out, RACE_KEY + ["lap"], "inner")
+        .withColumn("_cost", (F.col("in_lap_time") - F.col("_f_in")) + (F.col("out_lap_time") - F.col("_f_out")))
+    )
+    green_cost = F.when(~F.col("neutral"), F.col("_cost"))
+    neutral_cost = F.when(F.col("neutral"), F.col("_cost"))
+    per_race = costs.groupBy(*RACE_KEY).agg(
+        F.count(green_cost).alias("green_stops"),
+        F.median(green_cost).alias("green_cost"),
+        F.count(neutral_cost).alias("neutral_stops"),
+        F.median(neutral_cost).alias("neutral_cost"),
+    )
+    return per_race.filter(F.col("neutral_stops") > 0).select(
+        *RACE_KEY,
+        F.col("green_stops").cast("long"),
+        "green_cost",
+        F.col("neutral_stops").cast("long"),
+        "neutral_cost",
+        (F.col("green_cost") - F.col("neutral_cost")).alias("gain"),
+    )

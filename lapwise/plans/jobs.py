@@ -251,6 +251,16 @@ def pit_loss_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return pitloss.pit_loss_comparison(sql_pit_loss(spark, base_dir), pit_loss_of(spark, base_dir))
 
 
+def neutral_stop_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per race, how much cheaper stops under a non-green flag were than green stops.
+
+    Both kinds are priced against the field's pace on the same laps, below the race's
+    pace cutoff; races without a neutral stop have no row.
+    """
+    usable = _pricing_inputs(spark, base_dir)[0]
+    return pitloss.neutral_stop_gain(pitloss.paired_stops(usable), pitloss.field_pace(usable))
+
+
 # ---------------------------------------------------------------- wear models
 
 
