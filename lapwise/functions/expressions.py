@@ -12,6 +12,14 @@ WET_COMPOUNDS = ["INTERMEDIATE", "WET"]
 # Track status code of a green-flag lap; any other code means the field was slowed.
 GREEN = "1"
 
+# Digits of a track status code; a lap's code lists every state seen during the lap
+# ("45" is a safety car followed by a red flag). 1 green, 2 yellow flag, 4 safety car,
+# 5 red flag, 6 virtual safety car deployed, 7 virtual safety car ending.
+YELLOW_DIGITS = "2"
+SAFETY_CAR_DIGITS = "4"
+RED_FLAG_DIGITS = "5"
+VIRTUAL_SAFETY_CAR_DIGITS = "67"
+
 # Pattern of a lap duration as the feed writes it, e.g. "0 days 00:01:23.456000".
 DURATION_PATTERN = r"^(\d+) days (\d{2}):(\d{2}):(\d{2}(\.\d+)?)$"
 
@@ -52,3 +60,21 @@ def compound_rank(col: Column) -> Column:
         .when(col == "MEDIUM", F.lit(1))
         .when(col == "HARD", F.lit(2))
     )
+
+
+def neutral_kind(status: Column) -> Column:
+    """Strongest neutralisation in a track status code (or a concatenation of codes).
+
+    'red_flag' over 'safety_car' over 'virtual_safety_car' over 'yellow'; null when the
+    code holds none of them (green, or null).
+    """
+
+    def has(digits: str) -> Column:
+        return status.rlike(f"[{digits}]")
+
+    return (
+        F.when(has(RED_FLAG_DIGITS), F.lit("red_flag"))
+        .when(has(SAFETY_CAR_DIGITS), F.lit("safety_car"))
+        .when(has(VIRTUAL_SAFETY_CAR_DIGITS), F.lit("virtual_safety_car"))
+        .when(has(YELLOW_DIGITS), F.lit("yellow"))
+    )

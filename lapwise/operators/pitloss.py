@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions.expressions import is_green
+from lapwise.functions.expressions import is_green, neutral_kind
 from lapwise.sources.schema import DRIVER_KEY, RACE_KEY
 
 # Reference pace uses the driver's normal laps from lap - BAND_BEFORE to lap + BAND_AFTER.
@@ -201,7 +201,13 @@ def paired_stops(usable: DataFrame) -> DataFrame:
             F.col("lap_time_seconds").alias("in_lap_time"),
             F.col("_next_time").alias("out_lap_time"),
             (~(is_green(F.col("track_status")) & is_green(F.col("_next_status")))).alias("neutral"),
+            F.coalesce(
+                neutral_kind(F.concat_ws("", F.col("track_status"), F.col("_next_status"))),
+                F.lit("unknown"),
+            ).alias("_kind"),
         )
+        .withColumn("kind", F.when(F.col("neutral"), F.col("_kind")))
+        .drop("_kind")
     )
 
 
@@ -219,6 +225,17 @@ def field_pace(usable: DataFrame, min_laps: int = MIN_FIELD_LAPS) -> DataFrame:
     )
 
 
+def _field_costs(stops: DataFrame, field: DataFrame) -> DataFrame:
+    """Each paired stop's in-lap plus out-lap time over the field's median on those laps."""
+    f_in = field.select(*RACE_KEY, F.col("lap_number").alias("lap"), F.col("field_time").alias("_f_in"))
+    f_out = field.select(*RACE_KEY, (F.col("lap_number") - 1).alias("lap"), F.col("field_time").alias("_f_out"))
+    return (
+        stops.join(f_in, RACE_KEY + ["lap"], "inner")
+        .join(f_out, RACE_KEY + ["lap"], "inner")
+        .withColumn("_cost", (F.col("in_lap_time") - F.col("_f_in")) + (F.col("out_lap_time") - F.col("_f_out")))
+    )
+
+
 def neutral_stop_gain(stops: DataFrame, field: DataFrame) -> DataFrame:
     """Per race with a priced neutral stop: green and neutral stop costs against the field, and the gain.
 
@@ -226,13 +243,7 @@ def neutral_stop_gain(stops: DataFrame, field: DataFrame) -> DataFrame:
     laps, so a neutralised lap, slow for everyone, is not counted as time lost. `gain`
     is the median green cost minus the median neutral cost (null without green stops).
     """
-    f_in = field.select(*RACE_KEY, F.col("lap_number").alias("lap"), F.col("field_time").alias("_f_in"))
-    f_out = field.select(*RACE_KEY, (F.col("lap_number") - 1).alias("lap"), F.col("field_time").alias("_f_out"))
-    costs = (
-        stops.join(f_in, RACE_KEY + ["lap"], "inner")
-        .join(f_out, RACE_KEY + ["lap"], "inner")
-        .withColumn("_cost", (F.col("in_lap_time") - F.col("_f_in")) + (F.col("out_lap_time") - F.col("_f_out")))
-    )
+    costs = _field_costs(stops, field)
     green_cost = F.when(~F.col("neutral"), F.col("_cost"))
     neutral_cost = F.when(F.col("neutral"), F.col("_cost"))
     per_race = costs.groupBy(*RACE_KEY).agg(
@@ -249,3 +260,28 @@ def neutral_stop_gain(stops: DataFrame, field: DataFrame) -> DataFrame:
         "neutral_cost",
         (F.col("green_cost") - F.col("neutral_cost")).alias("gain"),
     )
+
+
+def stop_gain_by_flag(stops: DataFrame, field: DataFrame) -> DataFrame:
+    """Per race and kind of neutralisation: stops, median field-relative cost, gain over green.
+
+    Kinds are the strongest flag across a stop's in-lap and out-lap (red flag, safety car,
+    virtual safety car, yellow; 'unknown' when a lap's code is missing or unrecognised). `gain` is the race's median green-stop cost minus the
+    kind's median cost; null when the race has no priced green stop.
+    """
+    costs = _field_costs(stops, field)
+    green = costs.filter(~F.col("neutral")).groupBy(*RACE_KEY).agg(
+        F.count(F.lit(1)).alias("green_stops"), F.median("_cost").alias("green_cost")
+    )
+    by_kind = costs.filter(F.col("neutral")).groupBy(*RACE_KEY, "kind").agg(
+        F.count(F.lit(1)).alias("stops"), F.median("_cost").alias("cost")
+    )
+    return by_kind.join(green, RACE_KEY, "left").select(
+        *RACE_KEY,
+        "kind",
+        F.col("stops").cast("long"),
+        "cost",
+        F.coalesce(F.col("green_stops"), F.lit(0)).cast("long").alias("green_stops"),
+        "green_cost",
+        (F.col("green_cost") - F.col("cost")).alias("gain"),
+    )

@@ -261,6 +261,13 @@ def neutral_stop_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     return pitloss.neutral_stop_gain(pitloss.paired_stops(usable), pitloss.field_pace(usable))
 
 
+def safety_car_stop_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per race and kind of neutralisation (red flag, safety car, virtual safety car, yellow),
+    how much cheaper a stop under it was than a green stop, both priced against the field."""
+    usable = _pricing_inputs(spark, base_dir)[0]
+    return pitloss.stop_gain_by_flag(pitloss.paired_stops(usable), pitloss.field_pace(usable))
+
+
 # ---------------------------------------------------------------- wear models
 
 

@@ -92,3 +92,53 @@ def test_neutral_stop_gain_on_built_laps(spark):
     assert got.loc[1, "green_cost"] is None or np.isnan(got.loc[1, "green_cost"])
     # The flagged stop in race A loses far less to the field than the green ones.
     assert got.loc[0, "gain"] > 10.0
+
+
+def kind_of(codes: str) -> str:
+    """The strongest neutralisation named by the digits of a lap's status codes."""
+    for digits, kind in [("5", "red_flag"), ("4", "safety_car"), ("67", "virtual_safety_car"), ("2", "yellow")]:
+        if any(d in codes for d in digits):
+            return kind
+    return "unknown"
+
+
+def test_stop_gain_by_flag_kind(spark):
+    rows = []
+    # One race, six drivers, twelve laps; a stop every other lap pair under a different flag.
+    flags = {3: "4", 4: "4", 6: "671", 7: "1", 9: "2", 10: None}
+    for i, drv in enumerate(["D1", "D2", "D3", "D4", "D5", "D6"]):
+        for lap in range(1, 13):
+            rows.append([2024, "A", drv, lap, 90.0 + i * 0.25 + (20.0 if flags.get(lap, "1") != "1" else 0.0),
+                         None, None, flags.get(lap, "1")])
+    by_key = {(r[2], r[3]): r for r in rows}
+    # D1: green stop (1-2). D2: safety car (3-4). D3: VSC in-lap, green out-lap (6-7).
+    # D4: yellow in-lap, null-status out-lap (9-10). D5: green stop (11-12).
+    for drv, lap in [("D1", 1), ("D2", 3), ("D3", 6), ("D4", 9), ("D5", 11)]:
+        by_key[(drv, lap)][4] += 11.0
+        by_key[(drv, lap)][5] = 1.0
+        by_key[(drv, lap + 1)][4] += 9.0
+        by_key[(drv, lap + 1)][6] = 2.0
+    laps = spark.createDataFrame([tuple(r) for r in rows], SCHEMA)
+    got = pitloss.stop_gain_by_flag(pitloss.paired_stops(laps), pitloss.field_pace(laps)).toPandas()
+    got = got.set_index("kind")
+
+    # Brute force: field median per lap over racing laps, then each stop's cost.
+    pdf = pd.DataFrame(rows, columns=COLS)
+    racing = pdf[pdf["pit_in_time"].isna() & pdf["pit_out_time"].isna()]
+    field = racing.groupby("lap_number")["lap_time_seconds"].median().to_dict()
+    t = pdf.set_index(["driver", "lap_number"])
+    stops = {}
+    for drv, lap in [("D1", 1), ("D2", 3), ("D3", 6), ("D4", 9), ("D5", 11)]:
+        s_in, s_out = t.loc[(drv, lap), "track_status"], t.loc[(drv, lap + 1), "track_status"]
+        cost = (t.loc[(drv, lap), "lap_time_seconds"] - field[lap]) + (
+            t.loc[(drv, lap + 1), "lap_time_seconds"] - field[lap + 1]
+        )
+        kind = "green" if s_in == "1" and s_out == "1" else kind_of("".join(c for c in (s_in, s_out) if c))
+        stops.setdefault(kind, []).append(cost)
+    green = float(np.median(stops.pop("green")))
+    assert sorted(got.index) == sorted(stops) == ["safety_car", "virtual_safety_car", "yellow"]
+    for kind, costs in stops.items():
+        assert got.loc[kind, "stops"] == len(costs)
+        assert got.loc[kind, "green_stops"] == 2
+        assert abs(got.loc[kind, "cost"] - float(np.median(costs))) < 1e-9
+        assert abs(got.loc[kind, "gain"] - (green - float(np.median(costs)))) < 1e-9
