@@ -10,19 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.sources.schema import LAP_COLUMNS, LAP_KEY
+from lapwise.sources.schema import DRIVER_KEY, LAP_COLUMNS, LAP_KEY
 
 
 def current_laps(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (year, gp, driver, lap_number): the latest received record.
 
-    A single hash exchange on the lap key plus a sort inside each partition; lap
-    keys are near-unique, so partial aggregation would not shrink the shuffle.
+    The records are hash-partitioned by (year, gp, driver), a prefix of the lap key:
+    that one exchange serves the version window here and every later window or
+    aggregate keyed by driver, stint or lap (cleaning, stints, pit-stop pairing), so
+    those run without another shuffle of the lap data. A driver's race is a few
+    hundred records at most, so partitions stay even.
     """
     cols = columns or LAP_COLUMNS
     w = Window.partitionBy(*LAP_KEY).orderBy(F.col("received_at").desc())
     return (
-        records.withColumn("_version", F.row_number().over(w))
+        records.repartition(*DRIVER_KEY)
+        .withColumn("_version", F.row_number().over(w))
         .filter(F.col("_version") == 1)
         .select(*cols)
     )
