@@ -211,7 +211,7 @@ def links(docs: DataFrame, described: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # 32 of the 64 bits tell the shingles of two texts apart; equal ones stay distinct.
+            # 32 of the 64 bits are enough to tell apart the shingles of the few texts that meet.
             packed = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in _sets(batch)]
             yield pa.RecordBatch.from_arrays([batch["set"], batch["centres"], pa.array(packed, pa.binary())], names=["set", "centres", "shingles"])
 
