@@ -65,9 +65,13 @@ def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
 
 
 def _same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The digests among `pairs` (`digest`, `keep_id`, `old_id`) whose two texts are equal."""
+    """The digests among `pairs` (`digest`, `keep_id`, `old_id`) whose two texts are equal.
+
+    Texts and ids meet by a sort-merge join at every size: the ids grow with the data, so
+    sending them to all executors would only work for small inputs.
+    """
     ends = pairs.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id"))
-    texts = docs.select("doc_id", _text().alias("text")).join(ends, "doc_id")
+    texts = docs.select("doc_id", _text().alias("text")).join(ends.hint("merge"), "doc_id")
     return texts.groupBy("digest").agg(F.countDistinct("text").alias("texts")).where("texts = 1").select("digest")
 
 
