@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.llm.tables import crc_remainder, read_table, same_columns
-from lapwise.llm.word_hash import blocks
+from lapwise.llm.word_hash import blocks, small_letters
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -29,19 +29,12 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
 FEATURES = 1 << 12
 UNKNOWN = "und"
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A feature for each byte that begins a trigram of its text (else FEATURES), and the
     number of trigrams of each text. A-Z and the capitals of Latin-1 count as small letters."""
-    low = _FOLD[data]
-    capital = np.zeros(len(low), bool)
-    capital[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
-    low[capital] += 32
-    wide = np.zeros(len(low) + 2, np.uint32)
-    wide[:-2] = low
+    wide = np.zeros(len(data) + 2, np.uint32)
+    wide[:-2] = small_letters(data)
     feature = (wide[:-2] * np.uint32(0x9E3779B1) ^ wide[1:-1] * np.uint32(0x85EBCA77) ^ wide[2:] * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F) >> np.uint32(20)
     lengths = np.diff(offsets)
     for back in (1, 2):

@@ -7,7 +7,7 @@ number, mixed at the end; equal words give equal hashes in every process and run
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,19 @@ def byte_values(separators: bytes, fold_ascii_case: bool = True) -> np.ndarray:
     return table
 
 
+_SMALL_ASCII = np.arange(256, dtype=np.uint8)
+_SMALL_ASCII[65:91] += 32
+
+
+def small_letters(data: np.ndarray) -> np.ndarray:
+    """A copy with the capitals of ASCII and Latin-1 as small letters, in UTF-8."""
+    small = _SMALL_ASCII[data]
+    capital = np.zeros(len(small), bool)
+    capital[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
+    small[capital] += 32
+    return small
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, offsets into them) of blocks; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -84,6 +97,34 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tu
     return mix(sums * _power_table(_INVERSE, len(data))[starts]), counts
 
 
+def word_beginnings(data: np.ndarray, offsets: np.ndarray, values: np.ndarray, lengths: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of words and of their first bytes, and the text that each belongs to.
+
+    A word gives one hash for itself and one for each of `lengths` that it reaches.
+    """
+    value = values[data]
+    words, counts = word_hashes(data, offsets, values)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(counts))
+    if not len(words):
+        return words, text
+    begins = value != 0
+    begins[1:] &= value[:-1] == 0
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    begins[edges] = value[edges] != 0
+    starts = np.flatnonzero(begins)
+    limits = np.append(starts[1:], len(data))
+    found, owners, total = [words], [text], np.zeros(len(starts), np.uint64)
+    within, powers = np.ones(len(starts), bool), _power_table(_ODD, max(lengths, default=0) + 1)
+    for n in range(max(lengths, default=0)):
+        at = np.minimum(starts + n, len(data) - 1)
+        within = within & (starts + n < limits) & (value[at] != 0)
+        total = total + value[at] * powers[n]
+        if n + 1 in lengths:
+            found.append(mix(total[within] + np.uint64(n + 1)))
+            owners.append(text[within])
+    return np.concatenate(found), np.concatenate(owners)
+
+
 def shingle_sets(texts: pa.Array, size: int, values: np.ndarray) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of `size` words.
 
