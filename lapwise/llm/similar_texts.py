@@ -9,8 +9,10 @@ one more, picked in an order common to all sets, and every similar pair shares o
 puts widespread signatures last, which keeps passages that many texts quote out of the way.
 
 Texts that share a signature meet at the bucket's member of least hash, its centre. Copies
-and near copies meet at few centres however many they are. Each centre's group is compared
-exactly, in blocks, and gives only the links that hold its members together, not every pair.
+and near copies meet at few centres however many they are. Each centre's group is looked at
+in blocks: first by a small profile of each set, which bounds how much two sets can share and
+clears out those that only quote the same passage, then exactly. It gives only the links that
+hold its members together, not every pair.
 """
 
 from __future__ import annotations
@@ -30,13 +32,16 @@ from lapwise.llm.word_hash import byte_values, mix, shingle_sets
 WORDS, SPACE = 5, b" \t\n\x0b\x0c\r"
 #: Widespread signatures that the common order knows; the rest count as rare. The order
 #: affects only how many texts are compared, never which links are found.
-KNOWN_WIDESPREAD = 1 << 17
+KNOWN_WIDESPREAD = 1 << 18
 #: Sets smaller than this have a partition for each possible shingle.
 SMALL = 64
 #: Members of a centre's group that meet in one task at most: two blocks of half as many.
 BLOCK = 512
-#: Texts whose signatures are counted together when looking for widespread ones.
-SLICE = 2000
+#: Signatures that are counted together when looking for widespread ones, and texts whose
+#: signatures are passed on together.
+COUNTED, SLICE = 1 << 22, 2000
+#: What is compared together: a centre's group, and two of its blocks.
+KEY = ["centre", "one", "other"]
 
 
 def partition_bits(n: int) -> int:
@@ -76,18 +81,25 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """How many of the set's hashes lie in each of 2**bits ranges, of two to four on average."""
+    bits = max(len(shingles).bit_length() - 2, 0)
+    ranges = (shingles >> np.uint64(32)).astype(np.int64) >> (32 - bits)
+    return np.minimum(np.bincount(ranges, minlength=1 << bits), 255).astype(np.uint8)
+
+
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     return shingle_sets(batch["text"], WORDS, byte_values(SPACE))
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `n_shingles` and `set` (null if empty) of each text, and rows without id that
+    """`doc_id`, `n_shingles`, `set` (null if empty) and `profile` of each text, and rows that
     hold `often`, signatures met more than once among neighbouring texts, with counts."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, near, counted = [], [], [], []
-            seen = set()
+            sizes, names, profiles, near, counted = [], [], [], [], []
+            seen, waiting = set(), 0
 
             def count() -> None:
                 if near:
@@ -98,18 +110,21 @@ def describe_sets(docs: DataFrame) -> DataFrame:
             for shingles in _sets(batch):
                 sizes.append(len(shingles))
                 names.append(set_hash(shingles) if len(shingles) else None)
+                profiles.append(profile(shingles).tobytes())
                 if len(shingles) and names[-1] not in seen:
                     seen.add(names[-1])
                     near += [partition_signatures(shingles, bits) for bits in bands(len(shingles))]
-                    if len(near) >= SLICE:
+                    waiting += len(near[-1])
+                    if waiting >= COUNTED:
                         count()
+                        waiting = 0
             count()
             ids = pa.concat_arrays([batch["doc_id"], pa.nulls(1, batch["doc_id"].type)])
             often = pa.array([None] * len(sizes) + [[{"signature": s, "times": t} for s, t in counted]], pa.list_(pa.struct([("signature", pa.int64()), ("times", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([ids, pa.array([*sizes, None], pa.int64()), pa.array([*names, None], pa.int64()), often], names=["doc_id", "n_shingles", "set", "often"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array([*sizes, None], pa.int64()), pa.array([*names, None], pa.int64()), pa.array([*profiles, None], pa.binary()), often], names=["doc_id", "n_shingles", "set", "profile", "often"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set long, often array<struct<signature: long, times: long>>")
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set long, profile binary, often array<struct<signature: long, times: long>>")
 
 
 def _widespread(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -177,25 +192,69 @@ def _links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return joins
 
 
+def _groups(batches: Iterator[pa.RecordBatch], value: str) -> Iterator[tuple[tuple, list[int], list[bytes]]]:
+    """Key, set names and values of each group of two or more; rows come sorted by key."""
+    group, names, values = None, [], []
+    for batch in batches:
+        keys = zip(*[batch[c].to_pylist() for c in KEY], strict=True)
+        for key, name, packed in zip(keys, batch["set"].to_pylist(), batch[value].to_pylist(), strict=True):
+            if key != group:
+                if len(names) > 1:
+                    yield group, names, values
+                group, names, values = key, [], []
+            names.append(name)
+            values.append(packed)
+    if len(names) > 1:
+        yield group, names, values
+
+
+def _possible(profiles: list[np.ndarray]) -> np.ndarray:
+    """Which sets may be similar to another one, as far as the profiles tell.
+
+    Two sets share at most the smaller count of each range. Similar sets differ in size by a
+    third at most, so their profiles have as many ranges, or one has twice as many.
+    """
+    sizes = np.array([p.sum(dtype=np.int64) for p in profiles])
+    lengths = np.array([len(p) for p in profiles])
+    by_length = {n: (np.flatnonzero(lengths == n), np.stack([profiles[i] for i in np.flatnonzero(lengths == n)])) for n in set(lengths.tolist())}
+    halves = lambda p: p.reshape(*p.shape[:-1], -1, 2).sum(-1, dtype=np.uint16)
+    halved = {n: halves(rows) for n, (_, rows) in by_length.items() if n > 1}
+    possible = np.zeros(len(profiles), bool)
+    for i, own in enumerate(profiles):
+        if possible[i]:
+            continue
+        for n, mine, theirs in ((len(own), own, by_length), (2 * len(own), own, halved), (len(own) // 2, halves(own) if len(own) > 1 else own, by_length)):
+            if n not in theirs:
+                continue
+            others = by_length[n][0]
+            rows = theirs[n] if theirs is halved else theirs[n][1]
+            shared = np.minimum(rows, mine).sum(1, dtype=np.int64)
+            alike = others[(100 * shared >= 75 * (sizes[others] + sizes[i] - shared)) & (others != i)]
+            if len(alike):
+                possible[alike] = possible[i] = True
+    return possible
+
+
+def _screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each group that may be similar to another member."""
+    for key, names, values in _groups(batches, "profile"):
+        kept = np.array(names, np.int64)[_possible([np.frombuffer(v, np.uint8) for v in values])]
+        if len(kept):
+            yield pa.RecordBatch.from_arrays([*[pa.array([k] * len(kept), t) for k, t in zip(key, (pa.int64(), pa.int32(), pa.int32()), strict=True)], pa.array(kept)], names=[*KEY, "set"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each group; rows come sorted by group, a group may span batches."""
-    group, names, sets = None, [], []
+    """Links within each group."""
+    for _, names, values in _groups(batches, "shingles"):
+        joins = _links([np.frombuffer(v, np.uint32) for v in values])
+        yield pa.RecordBatch.from_arrays([pa.array([names[a] for a, _ in joins], pa.int64()), pa.array([names[b] for _, b in joins], pa.int64())], names=["a", "b"])
 
-    def finish() -> pa.RecordBatch:
-        joins = _links(sets) if len(sets) > 1 else []
-        return pa.RecordBatch.from_arrays([pa.array([names[a] for a, _ in joins], pa.int64()), pa.array([names[b] for _, b in joins], pa.int64())], names=["a", "b"])
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = zip(batch["centre"].to_pylist(), batch["one"].to_pylist(), batch["other"].to_pylist(), strict=True)
-        for key, name, packed in zip(keys, batch["set"].to_pylist(), batch["shingles"], strict=True):
-            if key != group:
-                if len(sets) > 1:
-                    yield finish()
-                group, names, sets = key, [], []
-            names.append(name)
-            sets.append(np.frombuffer(packed.as_buffer(), np.uint32))
-    if len(sets) > 1:
-        yield finish()
+        # 32 of the 64 bits are enough to tell apart the shingles of the few texts that meet.
+        packed = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in _sets(batch)]
+        yield pa.RecordBatch.from_arrays([batch["set"], batch["groups"], pa.array(packed, pa.binary())], names=["set", "groups", "shingles"])
 
 
 def links(docs: DataFrame, described: DataFrame) -> DataFrame:
@@ -203,27 +262,21 @@ def links(docs: DataFrame, described: DataFrame) -> DataFrame:
     every group that similarity joins."""
     meetings = stored(meeting_points(docs, _widespread(described)), "meeting-points")
     sizes = meetings.groupBy("centre").agg(F.count("*").alias("members"))
+    chosen = described.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile"))
+    # Every two blocks of a group meet once; a group of one block is looked at as it is.
     blocks = F.ceil(F.col("members") / (BLOCK // 2)).cast("int")
-    by_set = meetings.join(sizes, "centre").groupBy("set").agg(F.collect_list(F.struct("centre", blocks.alias("blocks"))).alias("centres"))
-    chosen = described.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(by_set.join(chosen, "set"), "compared-sets")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # 32 of the 64 bits are enough to tell apart the shingles of the few texts that meet.
-            packed = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in _sets(batch)]
-            yield pa.RecordBatch.from_arrays([batch["set"], batch["centres"], pa.array(packed, pa.binary())], names=["set", "centres", "shingles"])
-
-    centres = "array<struct<centre: long, blocks: int>>"
-    packed = texts.select("set", "centres", "text").mapInArrow(pack, f"set long, centres {centres}, shingles binary")
-    each = packed.select("set", "shingles", F.inline("centres"))
-    # Every two blocks of a group meet once; a group of one block is compared as it is.
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    met = each.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("centre", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "set", "shingles")
-    key = ["centre", "one", "other"]
-    return met.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare, "a long, b long")
+    dealt = meetings.join(sizes, "centre").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = dealt.select("centre", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "set")
+    profiled = met.join(chosen.select("set", "profile"), "set").repartition(*KEY).sortWithinPartitions(*KEY)
+    possible = stored(profiled.mapInArrow(_screen, "centre long, one int, other int, set long"), "possible-links")
+
+    wanted = possible.groupBy("set").agg(F.collect_list(F.struct(*KEY)).alias("groups")).join(chosen.select("set", "doc_id"), "set")
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
+    groups = "array<struct<centre: long, one: int, other: int>>"
+    packed = texts.select("set", "groups", "text").mapInArrow(_pack, f"set long, groups {groups}, shingles binary")
+    each = packed.select("set", "shingles", F.inline("groups"))
+    return each.repartition(*KEY).sortWithinPartitions(*KEY).mapInArrow(_compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
