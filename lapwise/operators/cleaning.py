@@ -48,10 +48,9 @@ def _step_flags(laps: DataFrame) -> DataFrame:
     after = F.col("lap_number") > OPENING_LAPS
     green = is_green(F.col("track_status"))
     dry = F.col("onset").isNull() | (F.col("lap_number") < F.col("onset") - RAIN_BUFFER)
-    # One row per race that turned wet: bounded by the race calendar, never by laps,
-    # so it is broadcast and the laps keep their driver partitioning.
+    # Races grow with the data, so the join is left to Spark's own check of the size.
     return (
-        laps.join(F.broadcast(onset), RACE_KEY, "left")
+        laps.join(onset, RACE_KEY, "left")
         .withColumn("_timed", timed)
         .withColumn("_not_pit", F.col("_timed") & not_pit)
         .withColumn("_after_lap_2", F.col("_not_pit") & after)

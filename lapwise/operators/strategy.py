@@ -21,6 +21,8 @@ is still available (`strategy_costs`) for the one- and two-stop plan tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from lapwise.functions.expressions import DRY_COMPOUNDS, compound_rank
 from lapwise.sources.schema import RACE_KEY
 
 MIN_STINT = 8
+# Stop counts up to which the search keeps the best plan of every compound sequence.
+SEQUENCE_STOPS = 3
 DEFAULT_COUNTS = (1, 2)
 WINDOW_TOLERANCE_S = 1.0
 PLAN_COLUMNS = RACE_KEY + ["n_stops", "stops", "compounds", "lengths", "cost"]
@@ -236,16 +240,19 @@ def best_stint_plans(setup: DataFrame, n: int, min_stint: int = MIN_STINT) -> Da
         if k == 1 and n > 0:
             state = _spread(state, *RACE_KEY, "_m")
         if 1 < k < n + 1:
-            kept_stops = stops[: k - 1]
+            kept_stops, kept_ranks = stops[: k - 1], ranks[:k]
+            # Up to three stops there are few compound sequences, and each keeps its own best
+            # plan. Beyond, what a plan may still do depends only on which compounds it has
+            # used, so the sequence rides along and the state stops growing with the stops.
+            if n <= SEQUENCE_STOPS:
+                key = [F.col(r) for r in kept_ranks]
+            else:
+                key = [reduce(lambda a, b: a.bitwiseOR(b), [F.pow(F.lit(2), F.col(r)).cast("int") for r in kept_ranks]).alias("_used")]
             best = F.min_by(
-                F.struct(*kept_stops, *totals, "n_laps", *coef),
-                F.struct(cost(), *kept_stops),
-            )
-            state = (
-                state.groupBy(*RACE_KEY, *ranks[:k], "_m")
-                .agg(best.alias("_p"))
-                .select(*RACE_KEY, *ranks[:k], "_m", "_p.*")
+                F.struct(*kept_stops, *kept_ranks, *totals, "n_laps", *coef),
+                F.struct(cost(), *kept_stops, *kept_ranks),
             )
+            state = state.groupBy(*RACE_KEY, *key, "_m").agg(best.alias("_p")).select(*RACE_KEY, "_m", "_p.*")
             state = _spread(state, *RACE_KEY, "_m")
     distinct = F.greatest(*[F.col(r) for r in ranks]) != F.least(*[F.col(r) for r in ranks])
     final = state.filter(distinct).withColumn("_cost", cost())
@@ -394,24 +401,23 @@ def two_stop_gap(best: DataFrame, curve: DataFrame) -> DataFrame:
     return two.join(one, RACE_KEY, "inner").select(*RACE_KEY, (F.col("_c2") - F.col("_c1")).alias("gap"))
 
 
-def strategy_what_if(scenarios: DataFrame, setup: DataFrame, measured_pit: DataFrame, max_stops: int = 3, min_stint: int = MIN_STINT) -> DataFrame:
+def strategy_what_if(scenarios: DataFrame, setup: DataFrame, measured_pit: DataFrame, min_stint: int = MIN_STINT) -> DataFrame:
     """Best plan for each requested scenario under its pit loss (requested, else measured).
 
     The best stint plan for n stops does not depend on the pit loss, which only adds
     n * pit to every plan, so each stop count is searched once per race and shared by
-    all scenarios of that race.
+    all scenarios of that race. Any stop count that fits in the race can be asked for.
     """
     reqs = scenarios.join(measured_pit.select(*RACE_KEY, F.col("pit").alias("_measured")), RACE_KEY, "left").select(
         "scenario_id", *RACE_KEY, "n_stops", F.coalesce(F.col("pit_loss_s"), F.col("_measured")).alias("pit_used")
     ).filter(F.col("pit_used").isNotNull() & (F.col("n_stops") >= 1))
-    asked = reqs.select(*RACE_KEY).distinct()
-    wanted = setup.join(asked, RACE_KEY, "left_semi")
-    counts = reqs.select("n_stops").distinct()
-    plans = None
-    for n in range(1, max_stops + 1):
-        p = best_stint_plans(wanted, n, min_stint)
-        plans = p if plans is None else plans.unionByName(p)
-    plans = plans.join(counts, "n_stops", "left_semi")
+    fits = (F.col("n_stops") + 1) * min_stint <= F.col("n_laps")
+    asked = reqs.join(setup.select(*RACE_KEY, "n_laps"), RACE_KEY).filter(fits).select(*RACE_KEY, "n_stops").distinct()
+    # A race has room for a few dozen stops at most, so this list is short at any size.
+    counts = sorted(r["n_stops"] for r in asked.select("n_stops").distinct().collect())
+    plans = best_stint_plans(setup.limit(0), 1, min_stint)
+    for n in counts:
+        plans = plans.unionByName(best_stint_plans(setup.join(asked.filter(F.col("n_stops") == n), RACE_KEY, "left_semi"), n, min_stint))
     return reqs.join(plans, RACE_KEY + ["n_stops"], "inner").select(
         "scenario_id",
         *RACE_KEY,

@@ -105,9 +105,13 @@ def sql_pit_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def driver_strategy_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-driver strategy summary of one race: the earliest race (by year, then name) with stints."""
+def driver_strategy_summary(spark: SparkSession, base_dir: str, year: int | None = None, gp: str | None = None) -> DataFrame:
+    """Per-driver strategy summary of one race: by default the earliest (by year, then name)
+    with stints, of those in `year` or named `gp` if given."""
     laps = laps_of(spark, base_dir)
+    for column, value in (("year", year), ("gp", gp)):
+        if value is not None:
+            laps = laps.filter(F.col(column) == value)
     stints = tables.stints_table(cleaning.clean_laps(laps))
     return tables.driver_strategy_summary(
         stints, tables.pit_stops_table(laps), tables.first_race(stints)
@@ -300,11 +304,17 @@ def degradation_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return degradation_rates_of(spark, base_dir)
 
 
-def degradation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Race by compound table of unrounded-fit wear slopes rounded to 3 dp, every fitted compound."""
+def degradation_matrix(spark: SparkSession, base_dir: str, view: str = "all") -> DataFrame:
+    """Race by compound table of wear slopes rounded to 3 dp: of `all` fitted compounds, or only
+    of those `supported` by enough stints."""
     dry = dry_of(spark, base_dir)
     fit = degradation.race_progress_fit(dry).filter(F.col("term").isin(DRY_COMPOUNDS))
     slopes = fit.select(*RACE_KEY, F.col("term").alias("compound"), F.round("estimate", 3).alias("slope"))
+    if view == "supported":
+        supported = degradation.stint_support(dry).filter("supported").select(*RACE_KEY, "compound")
+        slopes = slopes.join(supported, [*RACE_KEY, "compound"], "left_semi")
+    elif view != "all":
+        raise ValueError(f"view must be 'all' or 'supported', not {view!r}")
     return degradation.degradation_matrix(degradation.dry_races(dry), slopes)
 
 
@@ -472,10 +482,10 @@ def best_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_strategies_of(spark, base_dir)[4]
 
 
-def many_stop_strategies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cheapest plan per race for every stop count from one to three."""
+def many_stop_strategies(spark: SparkSession, base_dir: str, max_stops: int = 3) -> DataFrame:
+    """Cheapest plan per race for every stop count from one to `max_stops`."""
     _, _, setup, pit = _strategy_inputs(spark, base_dir)
-    return strategy.best_strategies(setup, pit, counts=(1, 2, 3))
+    return strategy.best_strategies(setup, pit, counts=range(1, max_stops + 1))
 
 
 def strategy_with_pace_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -582,10 +592,10 @@ def incremental_lap_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     quarantine = path + "_quarantine"
     before = records.filter(F.col("received_at") < F.lit(cut))
     batch = records.filter(F.col("received_at") >= F.lit(cut))
-    landing.quarantined(before).write.mode("overwrite").parquet(quarantine)
+    landing.write_quarantine(landing.with_rejection_reason(before), quarantine)
     landing.write_lap_table(landing.latest_versions(landing.valid_records(before)), path)
     landing.merge_batch(spark, batch, path, quarantine)
-    landing.merge_batch(spark, batch, path)
+    landing.merge_batch(spark, batch, path, quarantine)
     return landing.read_lap_table(spark, path).select(*LANDED_COLUMNS)
 
 

@@ -21,6 +21,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An unquoted empty field comes in as a mark that no text holds, and so as null, while a
+# quoted one stays an empty text.
+READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": ""}
+
 
 def write_laps_csv(laps: DataFrame, path: str) -> None:
     """Write laps as a headed CSV folder, replacing earlier output."""
@@ -31,7 +35,7 @@ def read_laps_csv(spark: SparkSession, path: str, schema: T.StructType = LAP_SCH
     """Read a headed lap CSV folder with the declared schema (never inferred)."""
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS)
+        .options(**CSV_OPTIONS | READ_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

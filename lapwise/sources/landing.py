@@ -8,21 +8,21 @@ merging idempotent: re-applying a batch adds no new times, so counts never doubl
 Records whose duration text does not parse, or disagrees with `lap_time_seconds`, are
 quarantined with a reason and take no further part.
 
-The table is partitioned by year. A merge rewrites only the year partitions a batch
-touches: the merged rows are staged first and then swapped in with dynamic partition
-overwrite, so a failed merge leaves the table as it was and a retried merge produces
-the same result.
+Tables are kept as commits of whole races. A merge reads and writes only the races that a
+batch touches, and takes effect in one step at its end (see `commit_races`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from lapwise.functions.expressions import DURATION_PATTERN, duration_seconds
-from lapwise.sources.schema import LANDED_COLUMNS, LAP_KEY, LAP_RECORD_SCHEMA
+from lapwise.sources.schema import LANDED_COLUMNS, LAP_KEY, LAP_RECORD_SCHEMA, RACE_KEY
 
 # Largest allowed difference between the duration text and lap_time_seconds.
 TIME_TOLERANCE_S = 0.0005
@@ -47,15 +47,13 @@ def with_rejection_reason(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", reason)
 
 
-def quarantined(records: DataFrame) -> DataFrame:
-    """Records that fail validation, with the reason."""
-    return with_rejection_reason(records).filter(F.col("reason").isNotNull())
-
-
 def valid_records(records: DataFrame) -> DataFrame:
     return with_rejection_reason(records).filter(F.col("reason").isNull()).drop("reason")
 
 
+COMMIT_SCHEMA = "year int, gp string, version long, commit string"
+
+
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One stored row per lap from valid records: the latest version, with all version times.
 
@@ -97,51 +95,78 @@ def merge_laps(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select(*STORED_COLUMNS)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a readable parquet table has been written at `path`."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def commit_races(spark: SparkSession, rows: DataFrame, races: DataFrame, path: str) -> None:
+    """Replace the rows of `races` in the table at `path`; races without `rows` become empty.
+
+    A table keeps every commit's rows in a folder of their own, and a list of the races that
+    each commit replaced. Readers take a race from the last commit that lists it. The list is
+    one file and is written last: until then readers see the table as it was, and a commit
+    that is broken off leaves nothing that they would read. Other races are not rewritten.
+    """
+    commit = uuid.uuid4().hex
+    before = 0
+    if table_exists(spark, f"{path}/races"):
+        before = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/races").agg(F.max("version")).first()[0] or 0
+    listed = races.select(*RACE_KEY).distinct().select(*RACE_KEY, F.lit(before + 1).cast("long").alias("version"), F.lit(commit).alias("commit"))
+    rows.write.partitionBy("year").parquet(f"{path}/rows/commit={commit}")
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/races")
+
+
+def read_races(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table that `commit_races` wrote; empty if there is none."""
+    if not table_exists(spark, f"{path}/races"):
+        return spark.createDataFrame([], schema)
+    listed = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/races")
+    current = listed.groupBy(*RACE_KEY).agg(F.max_by("commit", "version").alias("commit"))
+    stored = T.StructType([*schema.fields, T.StructField("commit", T.StringType())])
+    rows = spark.read.schema(stored).option("basePath", f"{path}/rows").parquet(f"{path}/rows")
+    return rows.join(current, [*RACE_KEY, "commit"], "left_semi").select(*schema.names)
+
+
 def read_lap_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored lap table at `path`, columns in stored order."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_COLUMNS)
+    return read_races(spark, path, STORED_SCHEMA)
 
 
 def write_lap_table(stored: DataFrame, path: str) -> None:
     """Replace the whole lap table at `path`."""
-    stored.write.mode("overwrite").partitionBy("year").parquet(path)
-
-
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> None:
-    """Stage `rows`, then overwrite only the year partitions they contain at `path`."""
-    staging = path.rstrip("/") + "_staging"
-    rows.write.mode("overwrite").parquet(staging)
-    (
-        spark.read.schema(schema).parquet(staging).select(*[f.name for f in schema.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
-    )
+    spark, races = stored.sparkSession, stored.select(*RACE_KEY)
+    if table_exists(spark, f"{path}/races"):
+        races = races.union(spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/races").select(*RACE_KEY))
+    commit_races(spark, stored, races, path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable parquet table has been written at `path`."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+def merge_records(spark: SparkSession, records: DataFrame, path: str) -> None:
+    """Merge delivered records, as they are, into the lap table at `path`."""
+    races = records.select(*RACE_KEY).distinct()
+    # A batch holds a few seasons: as plain values they prune the table's year partitions.
+    years = [r["year"] for r in races.select("year").distinct().collect()]
+    existing = read_lap_table(spark, path).filter(F.col("year").isin(years)).join(races, RACE_KEY, "left_semi")
+    commit_races(spark, merge_laps(existing, latest_versions(records)), races, path)
+
+
+def write_quarantine(checked: DataFrame, path: str) -> None:
+    """Keep a batch's rejected records under a name made from them: a repeat replaces itself."""
+    rejected = checked.filter(F.col("reason").isNotNull())
+    total = rejected.agg(F.count("*"), F.sum(F.xxhash64(*rejected.columns).cast("decimal(38,0)"))).first()
+    rejected.write.mode("overwrite").parquet(f"{path}/batch={total[0]}_{total[1] or 0}")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str | None = None) -> None:
-    """Merge delivered records into the lap table at `path`; creates the table if absent.
+    """Merge the valid ones of delivered records into the lap table at `path`.
 
-    Rejected records are appended to `quarantine_path` when given. Only the years in the
-    batch are read and rewritten (the semi-join on year prunes the other partitions).
+    Rejected records go to `quarantine_path` if given. Merging a batch again changes nothing.
     """
     checked = with_rejection_reason(batch.select(*RECORD_COLUMNS))
     if quarantine_path:
-        checked.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    incoming = latest_versions(checked.filter(F.col("reason").isNull()).drop("reason"))
-    if not table_exists(spark, path):
-        write_lap_table(incoming, path)
-        return
-    years = batch.select("year").distinct()
-    existing = read_lap_table(spark, path).join(years, "year", "left_semi")
-    replace_partitions(spark, merge_laps(existing, incoming), path, STORED_SCHEMA)
+        write_quarantine(checked, quarantine_path)
+    merge_records(spark, checked.filter(F.col("reason").isNull()).drop("reason"), path)

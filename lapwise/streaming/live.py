@@ -7,8 +7,9 @@
 2. the valid records are merged into the year-partitioned lap table by lap key,
    keeping the latest received version and the set of version times, so records of
    any lateness are applied and replays change nothing;
-3. every live result registered with the stream is recomputed for the races the
-   batch touched, from the merged lap table, and swapped in for those races only.
+3. if live results are registered, all records, rejected ones too, are merged into a
+   table of current laps, as the batch analyses see them. Each result is recomputed from
+   it for the races the batch touched, and swapped in for those races only.
 
 All derived results here are race-local (wet onset, cleaning, stints, pit stops,
 pit loss), so recomputing the touched races gives exactly the batch result on all
@@ -41,22 +42,13 @@ class LiveResult:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current result rows (empty when nothing has been derived yet)."""
-        schema = self.schema(spark)
-        if not landing.table_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return landing.read_races(spark, self.path, self.schema(spark))
 
 
 def refresh_races(spark: SparkSession, laps: DataFrame, races: DataFrame, result: LiveResult) -> None:
     """Recompute `result` for `races` from current `laps` and replace those races' rows."""
     touched = races.select(*RACE_KEY).distinct()
-    fresh = result.derive(laps.join(touched, RACE_KEY, "left_semi"))
-    if landing.table_exists(spark, result.path):
-        old = spark.read.schema(fresh.schema).parquet(result.path).select(*fresh.columns)
-        kept = old.join(touched.select("year").distinct(), "year", "left_semi").join(touched, RACE_KEY, "left_anti")
-        landing.replace_partitions(spark, kept.unionByName(fresh), result.path, fresh.schema)
-    else:
-        fresh.write.mode("overwrite").partitionBy("year").parquet(result.path)
+    landing.commit_races(spark, result.derive(laps.join(touched, RACE_KEY, "left_semi")), touched, result.path)
 
 
 def run_lap_stream(
@@ -75,7 +67,7 @@ def run_lap_stream(
     from the checkpoint.
     """
     results = results or []
-    quarantine = table_path.rstrip("/") + "_quarantine"
+    quarantine, current = table_path.rstrip("/") + "_quarantine", table_path.rstrip("/") + "_current"
     reader = spark.readStream.schema(LAP_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -88,7 +80,8 @@ def run_lap_stream(
         checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         landing.merge_batch(spark, checked.filter(F.col("reason").isNull()).drop("reason"), table_path)
         if results:
-            laps = landing.read_lap_table(spark, table_path).select(*LAP_COLUMNS)
+            landing.merge_records(spark, batch, current)
+            laps = landing.read_lap_table(spark, current).select(*LAP_COLUMNS)
             races = batch.select(*RACE_KEY).distinct()
             for result in results:
                 refresh_races(spark, laps, races, result)

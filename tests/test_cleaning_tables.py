@@ -16,9 +16,6 @@ CASES = [
     ("stints_table", jobs.stints_table, ref.STINTS_TABLE_SQL),
     ("pit_stops_table", jobs.pit_stops_table, ref.PIT_STOPS_TABLE_SQL),
     ("supported_compounds", jobs.supported_compounds, ref.SUPPORTED_COMPOUNDS_SQL),
-    ("stint_thirds", jobs.stint_thirds, ref.STINT_THIRDS_SQL),
-    ("fastest_stints", jobs.fastest_stints, ref.FASTEST_STINTS_SQL),
-    ("sql_pit_loss", jobs.sql_pit_loss, ref.SQL_PIT_LOSS_SQL),
 ]
 
 

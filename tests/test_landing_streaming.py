@@ -129,3 +129,44 @@ def test_stream_survives_restart_and_matches_batch(spark, sf001, tmp_path):
     for result, batch in zip(results, [tables.pit_stops_table(laps), tables.stints_table(cleaning.clean_laps(laps)), cleaning.wet_onset(laps)]):
         streamed = result.read(spark).select(*batch.columns)
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_repeated_merge_keeps_one_copy_of_rejected_records(spark, tmp_path):
+    path, quarantine = str(tmp_path / "laps"), str(tmp_path / "quarantine")
+    batch = spark.createDataFrame([record(3, 5, 80.5), record(4, 5, 80.5, text="garbage")], LAP_RECORD_SCHEMA)
+    for _ in range(2):
+        landing.merge_batch(spark, batch, path, quarantine)
+    assert spark.read.parquet(quarantine).count() == 1
+    assert landing.read_lap_table(spark, path).count() == 1
+
+
+def test_live_result_follows_a_revision_and_counts_rejected_records(spark, tmp_path):
+    def wet(lap, minute, compound, secs=80.5, text=None):
+        row = list(record(lap, minute, secs, text))
+        row[4] = compound
+        return tuple(row)
+
+    source = str(tmp_path / "incoming")
+    os.makedirs(source)
+    result = live.LiveResult(str(tmp_path / "onset"), cleaning.wet_onset)
+    # The wet lap has a time that does not parse: only the landed table leaves it out.
+    steps = [([wet(5, 1, "WET", text="garbage"), wet(6, 1, "SOFT")], [5]), ([wet(5, 2, "SOFT")], [])]
+    for i, (rows, onset) in enumerate(steps):
+        _write_chunk(spark.createDataFrame(rows, LAP_RECORD_SCHEMA), source, i)
+        live.run_lap_stream(spark, source, str(tmp_path / "table"), str(tmp_path / "ckpt"), [result], file_glob="batch_*.parquet")
+        assert [r.onset for r in result.read(spark).collect()] == onset
+
+
+def test_commit_that_is_broken_off_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "laps")
+    landing.merge_batch(spark, spark.createDataFrame([record(3, 5, 80.5)], LAP_RECORD_SCHEMA), path)
+    # As after a stop between writing the rows and listing their races.
+    landing.latest_versions(spark.createDataFrame([record(3, 9, 99.0)], LAP_RECORD_SCHEMA)).write.partitionBy("year").parquet(f"{path}/rows/commit=unlisted")
+    assert [r.lap_time_seconds for r in landing.read_lap_table(spark, path).collect()] == [80.5]
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    row = list(record(3, 1, 80.5, status=""))
+    laps = spark.createDataFrame([tuple(row)], LAP_RECORD_SCHEMA).select(*LAP_COLUMNS)
+    export.write_laps_csv(laps, str(tmp_path / "csv"))
+    assert export.read_laps_csv(spark, str(tmp_path / "csv")).first().track_status == ""
