@@ -42,46 +42,53 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return feature, np.maximum(lengths - 2, 0)
 
 
-def _train_pair(x: np.ndarray, y: np.ndarray, steps: int = 100) -> tuple[np.ndarray, float]:
-    """A linear support vector machine (squared hinge, accelerated gradient); y is -1 or 1."""
-    share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(np.float32)
-    rate = 1 / (2 * float((share * (x**2).sum(1)).sum()) + 2 + 1e-3)
-    w, b = np.zeros(x.shape[1], np.float32), np.float32(0)
+def _train_pair(one: np.ndarray, other: np.ndarray, steps: int = 100) -> tuple[np.ndarray, float]:
+    """A linear support vector machine (squared hinge, accelerated gradient), positive for the
+    rows of `one` and negative for those of `other`."""
+    length = sum(0.5 * float(np.einsum("ij,ij->", x, x)) / len(x) for x in (one, other))
+    rate = 1 / (2 * length + 2 + 1e-3)
+    w, b = np.zeros(one.shape[1], np.float32), np.float32(0)
     ahead_w, ahead_b = w, b
     for step in range(steps):
-        slack = share * np.maximum(0, 1 - y * (x @ ahead_w + ahead_b)) * y
-        new_w = ahead_w + rate * (2 * x.T @ slack - 1e-3 * ahead_w)
-        new_b = ahead_b + rate * 2 * slack.sum()
-        ahead_w, ahead_b = new_w + step / (step + 3) * (new_w - w), new_b + step / (step + 3) * (new_b - b)
+        up = np.maximum(0, 1 - (one @ ahead_w + ahead_b)) * np.float32(0.5 / len(one))
+        down = np.maximum(0, 1 + (other @ ahead_w + ahead_b)) * np.float32(0.5 / len(other))
+        new_w = ahead_w + np.float32(rate) * (2 * (up @ one - down @ other) - np.float32(1e-3) * ahead_w)
+        new_b = ahead_b + np.float32(rate) * 2 * (up.sum() - down.sum())
+        onward = np.float32(step / (step + 3))
+        ahead_w, ahead_b = new_w + onward * (new_w - w), new_b + onward * (new_b - b)
         w, b = new_w, new_b
     return w, float(b)
 
 
 def _train_pairs(x: np.ndarray, names: np.ndarray) -> dict:
-    """The classes among `names` and one machine for each pair of them."""
-    classes = sorted(set(names.tolist()))
-    pairs = []
-    for one, other in combinations(range(len(classes)), 2):
-        of = np.isin(names, [classes[one], classes[other]])
-        pairs.append((one, other, *_train_pair(x[of], np.where(names[of] == classes[one], 1, -1).astype(np.float32))))
-    return {"classes": classes, "pairs": pairs}
+    """The classes among the sorted `names` and one machine for each pair of them."""
+    classes, begins = np.unique(names, return_index=True)
+    parts = np.split(x, begins[1:])
+    pairs = [(i, j, *_train_pair(parts[i], parts[j])) for i, j in combinations(range(len(classes)), 2)]
+    return {"classes": classes.tolist(), "pairs": pairs}
 
 
 def train(texts: list[str], langs: list[str]) -> dict:
-    """The family machines and, by family, the language machines."""
+    """The family machines and, by family, the language machines.
+
+    Texts are sorted by family and language, so that every class is a slice of one matrix
+    and no machine needs a copy of its rows.
+    """
     if not texts:
         return {"scale": np.ones(FEATURES + 1, np.float32), "families": {"classes": [], "pairs": []}, "languages": {}}
-    x = []
-    for _, data, offsets in blocks(pa.array(texts, pa.large_string())):
+    family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
+    order = sorted(range(len(texts)), key=lambda i: (family_of.get(langs[i], f"={langs[i]}"), langs[i]))
+    names = np.array([langs[i] for i in order], object)
+    families = np.array([family_of.get(lang, f"={lang}") for lang in names], object)
+    x = np.zeros((len(texts), FEATURES), np.float32)
+    for first, data, offsets in blocks(pa.array([texts[i] for i in order], pa.large_string())):
         feature, counts = _trigrams(data, offsets)
-        for a, b, n in zip(offsets[:-1], offsets[1:], counts, strict=True):
-            x.append(np.bincount(feature[a:b], minlength=FEATURES + 1)[:FEATURES].astype(np.float32) / max(n, 1))
-    x = np.stack(x)
-    scale = (1 / np.sqrt((x**2).mean(0) * FEATURES + 1e-6)).astype(np.float32)
+        for i, (a, b, n) in enumerate(zip(offsets[:-1], offsets[1:], counts, strict=True), first):
+            x[i] = np.bincount(feature[a:b], minlength=FEATURES + 1)[:FEATURES] / max(n, 1)
+    scale = (1 / np.sqrt(np.einsum("ij,ij->j", x, x) / len(x) * FEATURES + 1e-6)).astype(np.float32)
     x *= scale
-    family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
-    langs_, families = np.array(langs, object), np.array([family_of.get(lang, f"={lang}") for lang in langs], object)
-    within = {f: _train_pairs(x[families == f], langs_[families == f]) for f in sorted(set(families.tolist()))}
+    found, begins = np.unique(families, return_index=True)
+    within = {f: _train_pairs(rows, own) for f, rows, own in zip(found.tolist(), np.split(x, begins[1:]), np.split(names, begins[1:]), strict=True)}
     return {"scale": np.append(scale, np.float32(0)), "families": _train_pairs(x, families), "languages": within}
 
 
