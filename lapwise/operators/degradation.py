@@ -45,7 +45,6 @@ def _age(c: str):
 def per_compound_fit(dry: DataFrame, min_laps: int = MIN_FIT_LAPS) -> DataFrame:
     """Naive fit per race and compound: time = a + b_fuel * lap + b_deg * age, uncentred, 3 dp."""
     features = {"one": F.lit(1.0), "lap": F.col("lap_number"), "age": F.col("tyre_life")}
-    stats = reg.driver_statistics(dry, RC, "driver", "lap_time_seconds", features)
     size = dry.groupBy(*RC).agg(
         F.count(F.lit(1)).alias("laps"),
         F.count_distinct("driver", "stint").alias("stints"),
@@ -54,8 +53,8 @@ def per_compound_fit(dry: DataFrame, min_laps: int = MIN_FIT_LAPS) -> DataFrame:
             F.sqrt(F.regr_sxx("tyre_life", "lap_number") * F.regr_syy("tyre_life", "lap_number")),
         ).alias("_corr"),
     ).filter(F.col("laps") >= min_laps)
-    gathered = reg.gather_groups(stats, RC, 3).join(size.select(*RC), RC, "left_semi")
-    coef = reg.solve_groups(gathered, RC, list(features), absorb=False, drop_constant=False)
+    sums = reg.group_sums(dry, RC, "lap_time_seconds", features).join(size.select(*RC), RC, "left_semi")
+    coef = reg.solve_groups(sums, RC, list(features), drop_constant=False)
     wide = coef.groupBy(*RC).agg(
         F.max(F.when(F.col("term") == "lap", F.col("estimate"))).alias("_fuel"),
         F.max(F.when(F.col("term") == "age", F.col("estimate"))).alias("_deg"),
@@ -72,13 +71,48 @@ def per_compound_fit(dry: DataFrame, min_laps: int = MIN_FIT_LAPS) -> DataFrame:
     )
 
 
-def race_progress_fit(dry: DataFrame) -> DataFrame:
-    """Joint fit per race with driver effects: one 'fuel' term and a wear slope per dry compound."""
+#: Terms of the race progress fit, in the order of its covariances.
+PROGRESS_TERMS = ["fuel", *DRY_COMPOUNDS]
+
+
+def race_progress_solution(dry: DataFrame) -> DataFrame:
+    """The race progress fit with the covariances of each term with all PROGRESS_TERMS."""
     features = {"fuel": F.col("lap_number")}
     features.update({c: _age(c) for c in DRY_COMPOUNDS})
-    stats = reg.driver_statistics(dry, RACE_KEY, "driver", "lap_time_seconds", features)
-    gathered = reg.gather_groups(stats, RACE_KEY, len(features))
-    return reg.solve_groups(gathered, RACE_KEY, list(features), absorb=True)
+    sums = reg.group_sums(dry, RACE_KEY, "lap_time_seconds", features, unit="driver")
+    return reg.solve_groups(sums, RACE_KEY, PROGRESS_TERMS)
+
+
+def race_progress_fit(dry: DataFrame) -> DataFrame:
+    """Joint fit per race with driver effects: one 'fuel' term and a wear slope per dry compound."""
+    return race_progress_solution(dry).drop("covariance")
+
+
+def compound_separation(solution: DataFrame, support: DataFrame, min_stints: int = MIN_STINTS) -> DataFrame:
+    """Per race and pair of well-supported compounds, whether their wear slopes really differ.
+
+    Both slopes share the fuel term of one fit, so the error of their difference takes their
+    covariance into account. They count as separated beyond two standard errors; without
+    spare observations the error is null, and so is the verdict.
+    """
+    enough = support.filter(F.col("n_stints") >= min_stints).select(*RACE_KEY, F.col("compound").alias("term"))
+    slope = F.struct(F.array_position(F.lit(PROGRESS_TERMS), F.col("term")).cast("int").alias("at"), "term", "estimate", "covariance")
+    # A race has one entry for each dry compound at most.
+    races = solution.join(enough, [*RACE_KEY, "term"]).groupBy(*RACE_KEY).agg(F.sort_array(F.collect_list(slope)).alias("_all"))
+    pairs = races.select(*RACE_KEY, "_all", F.explode("_all").alias("a")).select(*RACE_KEY, "a", F.explode("_all").alias("b"))
+    a, b = F.col("a"), F.col("b")
+    variance = a["covariance"][a["at"] - 1] + b["covariance"][b["at"] - 1] - 2 * a["covariance"][b["at"] - 1]
+    return (
+        pairs.filter(a["at"] < b["at"])
+        .select(
+            *RACE_KEY,
+            a["term"].alias("compound_a"),
+            b["term"].alias("compound_b"),
+            (a["estimate"] - b["estimate"]).alias("difference"),
+            F.when(variance.isNotNull(), F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("se"),
+        )
+        .withColumn("separated", F.abs("difference") > 2 * F.col("se"))
+    )
 
 
 def degradation_rates(fit: DataFrame, support: DataFrame, min_stints: int = MIN_STINTS) -> DataFrame:
@@ -131,13 +165,12 @@ def compound_pace_fit(dry: DataFrame, support: DataFrame) -> DataFrame:
         ]
     )
     active = ["_on"] + [f"_sup_{c}" for c in DRY_COMPOUNDS] + [f"_sup_{c}" for c in offsets]
-    stats = reg.driver_statistics(dry, RACE_KEY, "driver", "lap_time_seconds", features)
-    gathered = (
-        reg.gather_groups(stats, RACE_KEY, len(features))
+    sums = (
+        reg.group_sums(dry, RACE_KEY, "lap_time_seconds", features, unit="driver")
         .join(flags, RACE_KEY, "inner")
         .withColumn("_on", F.lit(True))
     )
-    coef = reg.solve_groups(gathered, RACE_KEY, list(features), absorb=True, active_cols=active)
+    coef = reg.solve_groups(sums, RACE_KEY, list(features), active_cols=active)
     per_race = coef.groupBy(*RACE_KEY).agg(
         F.bool_or("rank_deficient").alias("rank_deficient"),
         *[F.max(F.when(F.col("term") == name, F.col("estimate"))).alias(f"_e_{name}") for name in features],

@@ -1,16 +1,15 @@
 """Many small least-squares fits in one Spark job, with standard errors.
 
-Each group (a race, or a race and compound) is one regression. Spark computes
-per-driver sufficient statistics with its numerically stable `avg`/`covar_pop`
-aggregates (partial aggregation, one shuffle), gathers them into one row per
-group, and a vectorised solve in `mapInPandas` turns each row into coefficients.
-The per-group row holds one entry per driver, never per lap.
-
-Driver effects (one 0/1 column per driver) are absorbed by demeaning within driver
-(Frisch-Waugh-Lovell), which gives the exact coefficients and standard errors of
-the dummy-variable fit when the design has full rank. A rank-deficient design is
-solved on the full dummy cross-product matrix rebuilt from the per-driver sums, so
-the answer is the minimum-norm solution of the full design.
+Each group (a race, or a race and compound) is one regression. Spark sums what a fit needs
+with its built-in aggregates: first per driver (means and covariances, numerically stable),
+then per group. Both steps aggregate partially before they shuffle, and a group ends up as
+one row of a few small matrices however many drivers and laps it has. A solve in
+`mapInPandas` turns each row into coefficients.
+
+Driver effects (one 0/1 column per driver) never appear as columns. The slopes come from the
+variation within drivers. Where that leaves a direction open, the minimum-norm solution of the
+full design is the one that keeps slopes and driver effects smallest together, which takes only
+sums of the drivers' means.
 """
 
 from __future__ import annotations
@@ -38,143 +37,122 @@ COEF_FIELDS = [
     T.StructField("se", T.DoubleType()),
     T.StructField("n", T.LongType()),
     T.StructField("rank_deficient", T.BooleanType()),
+    T.StructField("covariance", T.ArrayType(T.DoubleType())),
 ]
 
 
-def driver_statistics(df: DataFrame, keys: list[str], unit: str, y: str, features: dict[str, Column]) -> DataFrame:
-    """Per (keys, unit): count, means, covariances, and extremes of the features and response."""
-    names = list(features)
-    base = df.select(*keys, unit, F.col(y).cast("double").alias("_y"), *[c.cast("double").alias(n) for n, c in features.items()])
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("_y").alias("my"), F.var_pop("_y").alias("vy")]
-    for i, a in enumerate(names):
-        aggs += [F.avg(a).alias(f"m_{i}"), F.min(a).alias(f"lo_{i}"), F.max(a).alias(f"hi_{i}")]
-        aggs.append(F.covar_pop(a, "_y").alias(f"cy_{i}"))
-        for j in range(i, len(names)):
-            aggs.append(F.covar_pop(a, names[j]).alias(f"c_{i}_{j}"))
-    return base.groupBy(*keys, unit).agg(*aggs)
-
-
-def gather_groups(stats: DataFrame, keys: list[str], k: int, extra: list[Column] | None = None) -> DataFrame:
-    """One row per group with the per-unit statistics as parallel arrays."""
-    cols = ["n", "my", "vy"] + [f"m_{i}" for i in range(k)] + [f"lo_{i}" for i in range(k)]
-    cols += [f"hi_{i}" for i in range(k)] + [f"cy_{i}" for i in range(k)]
-    cols += [f"c_{i}_{j}" for i in range(k) for j in range(i, k)]
-    return stats.groupBy(*keys).agg(
-        *[F.collect_list(F.col(c).cast("double")).alias(c) for c in cols], *(extra or [])
+def group_sums(
+    df: DataFrame, keys: list[str], y: str, features: dict[str, Column], unit: str | None = None
+) -> DataFrame:
+    """One row per group with the sums that `solve_groups` needs.
+
+    With `unit`, every value of that column (a driver) gets an effect of its own in the fit.
+    """
+    k = range(len(features))
+    base = df.select(
+        *keys,
+        *([unit] if unit else []),
+        F.col(y).cast("double").alias("_y"),
+        *[c.cast("double").alias(f"_x{i}") for i, c in enumerate(features.values())],
+    )
+    aggs = [F.count(F.lit(1)).alias("_n"), F.avg("_y").alias("_my"), F.var_pop("_y").alias("_vy")]
+    for i in k:
+        aggs += [F.avg(f"_x{i}").alias(f"_m{i}"), F.min(f"_x{i}").alias(f"_lo{i}"), F.max(f"_x{i}").alias(f"_hi{i}")]
+        aggs.append(F.covar_pop(f"_x{i}", "_y").alias(f"_cy{i}"))
+        aggs += [F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_c{i}_{j}") for j in k if j >= i]
+    per_unit = base.groupBy(*keys, *([unit] if unit else [])).agg(*aggs)
+
+    n = F.col("_n")
+    mean = [F.col(f"_m{i}") for i in k]
+    pairs = [(min(i, j), max(i, j)) for i in k for j in k]
+    return per_unit.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("units"),
+        F.sum(n).alias("n"),
+        F.array(*[F.max(f"_hi{i}") > F.min(f"_lo{i}") for i in k]).alias("varies"),
+        F.sum(n * F.col("_vy")).alias("within_yy"),
+        F.array(*[F.sum(n * F.col(f"_cy{i}")) for i in k]).alias("within_y"),
+        F.array(*[F.sum(n * F.col(f"_c{i}_{j}")) for i, j in pairs]).alias("within"),
+        F.sum("_my").alias("mean_y"),
+        F.array(*[F.sum(mean[i]) for i in k]).alias("mean"),
+        F.array(*[F.sum(mean[i] * F.col("_my")) for i in k]).alias("means_y"),
+        F.array(*[F.sum(mean[i] * mean[j]) for i, j in pairs]).alias("means"),
+        F.array(*[F.sum(mean[i] * mean[j] / n) for i, j in pairs]).alias("means_by_n"),
     )
 
 
-def _solve_row(row: pd.Series, names: list[str], absorb: bool, drop_constant: bool, active: np.ndarray) -> list[tuple]:
-    k = len(names)
-    n = np.asarray(row["n"], dtype=float)
-    d = len(n)
-    means = np.column_stack([np.asarray(row[f"m_{i}"], dtype=float) for i in range(k)]) if k else np.zeros((d, 0))
-    lo = np.array([np.min(row[f"lo_{i}"]) for i in range(k)])
-    hi = np.array([np.max(row[f"hi_{i}"]) for i in range(k)])
-    ybar = np.asarray(row["my"], dtype=float)
-    cov = np.zeros((d, k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = np.asarray(row[f"c_{i}_{j}"], dtype=float)
-            cov[:, i, j] = v
-            cov[:, j, i] = v
-    covy = np.column_stack([np.asarray(row[f"cy_{i}"], dtype=float) for i in range(k)]) if k else np.zeros((d, 0))
-    vy = np.asarray(row["vy"], dtype=float)
-
-    keep = active.copy()
-    if drop_constant:
-        keep &= hi > lo
-    idx = np.flatnonzero(keep)
-    if len(idx) == 0:
+def _with_effects(
+    within: np.ndarray, within_y: np.ndarray, means: np.ndarray, means_y: np.ndarray, means_by_n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Slopes next to unit effects, their covariance over the error variance, and their rank."""
+    values, vectors = np.linalg.eigh(within)
+    known = values > RCOND * max(values.max(), 0.0)
+    inverse = (vectors[:, known] / values[known]) @ vectors[:, known].T
+    beta = inverse @ within_y
+    if known.all():
+        return beta, inverse, len(beta)
+    # Along the open directions, minimise the squares of slopes and unit effects together.
+    still_open = vectors[:, ~known]
+    weight = means + np.eye(len(beta))
+    pull = still_open @ np.linalg.inv(still_open.T @ weight @ still_open) @ still_open.T
+    rest = np.eye(len(beta)) - pull @ weight
+    return rest @ beta + pull @ means_y, rest @ inverse @ rest.T + pull @ means_by_n @ pull.T, int(known.sum())
+
+
+def _solve_row(row: pd.Series, names: list[str], drop_constant: bool, active: np.ndarray) -> list[tuple]:
+    """The rows of COEF_FIELDS of one group."""
+    k, n, units = len(names), int(row["n"]), int(row["units"])
+    kept = np.flatnonzero(active & (np.asarray(row["varies"], bool) | (not drop_constant)))
+    if not len(kept):
         return []
-    total = int(n.sum())
-    g_within = np.einsum("d,dij->ij", n, cov)[np.ix_(idx, idx)]
-    v_within = (n[:, None] * covy).sum(axis=0)[idx]
-    yy_within = float((n * vy).sum())
-    sums = n[:, None] * means
-    g_total = g_within + np.einsum("d,di,dj->ij", n, means, means)[np.ix_(idx, idx)]
-    v_total = v_within + (sums * ybar[:, None]).sum(axis=0)[idx]
-
-    dummies = absorb and d >= 2
-    ka = len(idx)
-    xbar = means[:, idx]
-    alpha = np.zeros(d)
-    solved = False
-    if dummies:
-        s = np.linalg.eigvalsh(g_within)
-        if s.max() > 0 and s.min() > RCOND * s.max():
-            inv = np.linalg.inv(g_within)
-            beta = inv @ v_within
-            alpha = ybar - xbar @ beta
-            rank = d + ka
-            diag = np.diag(inv)
-            deficient = False
-            solved = True
-        if not solved:
-            m = np.zeros((d + ka, d + ka))
-            m[:d, :d] = np.diag(n)
-            m[:d, d:] = sums[:, idx]
-            m[d:, :d] = sums[:, idx].T
-            m[d:, d:] = g_total
-            rhs = np.concatenate([n * ybar, v_total])
-            p = np.linalg.pinv(m, rcond=RCOND, hermitian=True)
-            full = p @ rhs
-            alpha, beta = full[:d], full[d:]
-            ev = np.abs(np.linalg.eigvalsh(m))
-            rank = int((ev > RCOND * ev.max()).sum())
-            diag = np.diag(p)[d:]
-            deficient = rank < d + ka
+    vector = lambda column: np.asarray(row[column], float)[kept]
+    matrix = lambda column: np.asarray(row[column], float).reshape(k, k)[np.ix_(kept, kept)]
+    within, within_y = matrix("within"), vector("within_y")
+    if units > 1:
+        beta, spread, rank = _with_effects(within, within_y, matrix("means"), vector("means_y"), matrix("means_by_n"))
+        parameters, between = units + rank, 0.0
     else:
-        p = np.linalg.pinv(g_total, rcond=RCOND, hermitian=True)
-        beta = p @ v_total
-        ev = np.abs(np.linalg.eigvalsh(g_total))
-        rank = int((ev > RCOND * ev.max()).sum()) if ev.max() > 0 else 0
-        diag = np.diag(p)
-        deficient = rank < ka
-    # Residual sum of squares split into within-driver and between-driver parts,
-    # which avoids the cancellation of uncentred sums.
-    between = ybar - alpha - xbar @ beta
-    rss = (
-        yy_within
-        - 2.0 * float(beta @ v_within)
-        + float(beta @ g_within @ beta)
-        + float((n * between * between).sum())
-    )
-    rss = max(rss, 0.0)
-    dof = total - rank
+        # A single unit: its effect would be a constant column, so the fit has none.
+        mean, mean_y = vector("mean"), float(row["mean_y"])
+        total = within + n * np.outer(mean, mean)
+        spread = np.linalg.pinv(total, rcond=RCOND, hermitian=True)
+        beta = spread @ (within_y + n * mean * mean_y)
+        parameters = rank = int(np.linalg.matrix_rank(total, tol=RCOND * np.linalg.norm(total, 2), hermitian=True))
+        between = n * (mean_y - float(mean @ beta)) ** 2
+    rss = max(float(row["within_yy"]) - 2 * float(beta @ within_y) + float(beta @ within @ beta) + between, 0.0)
+    free = n - parameters
     out = []
-    for pos, i in enumerate(idx):
-        se = float(np.sqrt(max(diag[pos], 0.0) * rss / dof)) if dof > 0 else None
-        out.append((names[i], float(beta[pos]), se, total, bool(deficient)))
+    for at, i in enumerate(kept):
+        se, covariance = None, None
+        if free > 0:
+            se = float(np.sqrt(max(spread[at, at], 0.0) * rss / free))
+            covariance = np.full(k, np.nan)
+            covariance[kept] = spread[at] * rss / free
+        out.append((names[i], float(beta[at]), se, n, rank < len(kept), covariance))
     return out
 
 
 def solve_groups(
-    gathered: DataFrame,
+    sums: DataFrame,
     keys: list[str],
     names: list[str],
-    absorb: bool,
     drop_constant: bool = True,
     active_cols: list[str] | None = None,
 ) -> DataFrame:
-    """Least-squares coefficients per group row; one output row per kept term.
+    """Least-squares coefficients per row of `group_sums`; one output row per kept term.
 
-    `active_cols`, when given, are boolean columns (one per feature) that switch
+    `covariance` holds a term's covariances with all terms in the order of `names`, NaN for
+    dropped ones. `active_cols`, when given, are boolean columns (one per feature) that switch
     features on or off per group before constant columns are dropped.
     """
-    key_fields = [gathered.schema[k] for k in keys]
-    schema = T.StructType(key_fields + COEF_FIELDS)
+    schema = T.StructType([sums.schema[k] for k in keys] + COEF_FIELDS)
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
             for _, row in pdf.iterrows():
-                if active_cols:
-                    active = np.array([bool(row[c]) for c in active_cols])
-                else:
-                    active = np.ones(len(names), dtype=bool)
-                for term in _solve_row(row, names, absorb, drop_constant, active):
+                active = np.array([bool(row[c]) for c in active_cols] if active_cols else [True] * len(names))
+                for term in _solve_row(row, names, drop_constant, active):
                     rows.append(tuple(row[k] for k in keys) + term)
             yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    return gathered.mapInPandas(solve, schema)
+    return sums.mapInPandas(solve, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS
-from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, strategy, tables
+from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, strategy, tables, traffic
 from lapwise.operators.laps import current_laps
 from lapwise.sources import export, landing
 from lapwise.sources.schema import LANDED_COLUMNS, LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
@@ -294,6 +294,19 @@ def race_progress_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return degradation.race_progress_fit(dry_of(spark, base_dir))
 
 
+def compound_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a race's compounds wear at different rates, beyond the error of the fit."""
+    dry = dry_of(spark, base_dir)
+    return degradation.compound_separation(degradation.race_progress_solution(dry), degradation.stint_support(dry))
+
+
+def undercut_gain(spark: SparkSession, base_dir: str, max_gap_s: float = traffic.MAX_GAP_S) -> DataFrame:
+    """Time gained by the earlier of two close drivers who stopped on different laps."""
+    laps = current_laps(read_lap_records(spark, base_dir), [*LAP_COLUMNS, "lap_start_date"])
+    stops = tables.pit_stops_table(laps).filter(F.col("clean_for_pace") == 1)
+    return traffic.undercut_gain(laps, stops, max_gap_s)
+
+
 def degradation_rates_of(spark: SparkSession, base_dir: str, dry: DataFrame | None = None) -> DataFrame:
     dry = dry if dry is not None else dry_of(spark, base_dir)
     return degradation.degradation_rates(degradation.race_progress_fit(dry), degradation.stint_support(dry))

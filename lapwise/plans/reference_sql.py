@@ -171,3 +171,34 @@ FROM s LEFT JOIN p USING (driver)
 GROUP BY s.driver
 ORDER BY n_stints DESC, clean_laps_run DESC, s.driver"""
 )
+
+UNDERCUT_GAIN_SQL = (
+    "WITH"
+    + _CLEAN
+    + """,
+lap_starts AS (
+  SELECT year, gp, driver, lap_number AS lap, pit_in_time, epoch_us(lap_start_date) AS t FROM lap_records
+  QUALIFY row_number() OVER (PARTITION BY year, gp, driver, lap_number ORDER BY received_at DESC) = 1
+),
+placed AS (
+  SELECT *, rank() OVER (PARTITION BY year, gp, lap ORDER BY t) AS place FROM lap_starts WHERE t IS NOT NULL
+),
+stop AS (SELECT year, gp, driver, lap FROM pit_stops WHERE clean_for_pace = 1),
+duel AS (
+  SELECT e.year, e.gp, e.driver AS early, l.driver AS late, e.lap AS a, l.lap AS b
+  FROM stop e JOIN stop l ON e.year = l.year AND e.gp = l.gp AND e.driver <> l.driver AND e.lap < l.lap
+),
+other AS (
+  SELECT DISTINCT d.year, d.gp, d.early, d.late, d.a, d.b FROM duel d JOIN lap_starts o
+    ON o.year = d.year AND o.gp = d.gp AND o.pit_in_time IS NOT NULL AND o.lap BETWEEN d.a AND d.b + 1
+   AND ((o.driver = d.early AND o.lap <> d.a) OR (o.driver = d.late AND o.lap <> d.b))
+)
+SELECT d.year, d.gp, d.early, d.late, d.a, d.b, (ea.t - la.t) / 1e6, (eb.t - lb.t) / 1e6,
+       ((ea.t - la.t) - (eb.t - lb.t)) / 1e6, ea.place, eb.place
+FROM (SELECT * FROM duel EXCEPT SELECT * FROM other) d
+JOIN placed ea ON (ea.year, ea.gp, ea.driver, ea.lap) = (d.year, d.gp, d.early, d.a)
+JOIN placed la ON (la.year, la.gp, la.driver, la.lap) = (d.year, d.gp, d.late, d.a)
+JOIN placed eb ON (eb.year, eb.gp, eb.driver, eb.lap) = (d.year, d.gp, d.early, d.b + 2)
+JOIN placed lb ON (lb.year, lb.gp, lb.driver, lb.lap) = (d.year, d.gp, d.late, d.b + 2)
+WHERE abs(ea.t - la.t) <= 3000000"""
+)

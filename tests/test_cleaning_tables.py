@@ -16,6 +16,7 @@ CASES = [
     ("stints_table", jobs.stints_table, ref.STINTS_TABLE_SQL),
     ("pit_stops_table", jobs.pit_stops_table, ref.PIT_STOPS_TABLE_SQL),
     ("supported_compounds", jobs.supported_compounds, ref.SUPPORTED_COMPOUNDS_SQL),
+    ("undercut_gain", jobs.undercut_gain, ref.UNDERCUT_GAIN_SQL),
 ]
 
 

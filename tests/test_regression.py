@@ -144,3 +144,38 @@ def test_compound_pace_fit_matches_dense_solve(spark, sf01, dry_pdf):
             assert mine.loc[c, "base_se"] == pytest.approx(want_base[1], rel=1e-5, abs=1e-6)
         checked += 1
     assert checked > 10
+
+
+def test_thousands_of_drivers_in_one_race(spark):
+    # Each driver runs three laps on each of two tyre sets: pace 80 - 0.05 * lap + 0.03 * age.
+    laps = spark.range(5000 * 6).select(
+        F.lit(2024).alias("year"),
+        F.lit("Long GP").alias("gp"),
+        F.concat(F.lit("E"), F.floor(F.col("id") / 6).cast("string")).alias("driver"),
+        (F.col("id") % 6 + 3).cast("int").alias("lap_number"),
+        F.lit("HARD").alias("compound"),
+        (F.col("id") % 3 + 1).cast("int").alias("tyre_life"),
+    )
+    own = F.pmod(F.xxhash64("driver"), F.lit(1000)) / 1000
+    dry = laps.withColumn("lap_time_seconds", 80 + own - 0.05 * F.col("lap_number") + 0.03 * F.col("tyre_life"))
+    got = {r.term: r for r in degradation.race_progress_fit(dry).collect()}
+    assert got["fuel"].estimate == pytest.approx(-0.05, abs=1e-9)
+    assert got["HARD"].estimate == pytest.approx(0.03, abs=1e-9)
+    assert got["HARD"].n == 30000 and not got["HARD"].rank_deficient
+
+
+def test_compound_separation_uses_the_covariance_of_the_slopes(spark, sf01, dry_pdf):
+    got = jobs.compound_separation(spark, sf01).toPandas()
+    assert len(got) > 10
+    for row in got.head(10).itertuples():
+        x = dry_pdf[(dry_pdf.year == row.year) & (dry_pdf.gp == row.gp)].copy()
+        # Refit with one slope for both compounds and one for how much the first wears more.
+        age = {c: np.where(x["compound"] == c, x["tyre_life"], 0) for c in DRY_COMPOUNDS}
+        x["fuel"], x["more"] = x["lap_number"], age[row.compound_a]
+        x["both"] = age[row.compound_a] + age[row.compound_b]
+        x["third"] = next(age[c] for c in DRY_COMPOUNDS if c not in (row.compound_a, row.compound_b))
+        coef, deficient = dense_fit(x, ["fuel", "more", "both", "third"], dummies=True)
+        if not deficient:
+            assert row.difference == pytest.approx(coef["more"][0], rel=1e-6, abs=1e-6)
+            assert row.se == pytest.approx(coef["more"][1], rel=1e-5, abs=1e-6)
+            assert row.separated == (abs(row.difference) > 2 * row.se)
