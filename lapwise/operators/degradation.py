@@ -11,11 +11,12 @@ Three specifications are fitted for every race in one job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS
 from lapwise.operators import regression as reg
+from lapwise.operators.ordering import group_medians, join_groups, ranked
 from lapwise.sources.schema import DRIVER_KEY, RACE_KEY
 
 MIN_STINTS = 5
@@ -225,7 +226,8 @@ def fuel_corrected_laps(dry: DataFrame, progress: DataFrame, extra: list[str] |
     c = dry.join(fuel, RACE_KEY, "left").withColumn(
         "_c", F.col("lap_time_seconds") - F.coalesce(F.col("_b"), F.lit(0.0)) * F.col("lap_number")
     )
-    race_med = c.groupBy(*RACE_KEY).agg(F.median("_c").alias("_race_med"))
+    # Corrected times hardly ever repeat, so a median that keeps all values would grow with the race.
+    race_med = group_medians(c, RACE_KEY, "_c", "_race_med")
     driver_med = c.groupBy(*DRIVER_KEY).agg(F.median("_c").alias("_drv_med"))
     return (
         c.join(race_med, RACE_KEY, "inner")
@@ -250,8 +252,7 @@ def stint_pace_drift(corrected: DataFrame, min_laps: int = MIN_DRIFT_LAPS) -> Da
     alive longer. `corrected` holds (year, gp, driver, stint, compound, tyre_life,
     corrected). The slope is Spark's `regr_slope` aggregate (partial aggregation, one
     shuffle on the stint key); stints with fewer than `min_laps` laps or a single tyre
-    age have no slope and are left out. The ranking window spans one race and compound,
-    so its size is bounded by the stints run on that compound, not by laps.
+    age have no slope and are left out.
     """
     per_stint = (
         corrected.filter(F.col("tyre_life").isNotNull() & F.col("corrected").isNotNull())
@@ -265,8 +266,7 @@ def stint_pace_drift(corrected: DataFrame, min_laps: int = MIN_DRIFT_LAPS) -> Da
         )
         .filter((F.col("laps") >= min_laps) & F.col("drift").isNotNull())
     )
-    w = Window.partitionBy(*RC)
-    return per_stint.select(
+    return ranked(per_stint, RC, "drift", "drift_rank", "stints_ranked").select(
         *DRIVER_KEY,
         "stint",
         "compound",
@@ -275,20 +275,20 @@ def stint_pace_drift(corrected: DataFrame, min_laps: int = MIN_DRIFT_LAPS) -> Da
         "last_age",
         "drift",
         "mean_corrected",
-        F.rank().over(w.orderBy(F.col("drift").asc())).cast("int").alias("drift_rank"),
-        F.count(F.lit(1)).over(w).cast("long").alias("stints_ranked"),
+        "drift_rank",
+        "stints_ranked",
     )
 
 
 def age_curve(
     dry: DataFrame,
-    col: str = "lap_time_seconds",
     min_laps: int = CURVE_MIN_LAPS,
     min_drivers: int = CURVE_MIN_DRIVERS,
     approximate: bool = False,
 ) -> DataFrame:
     """Median time per race, dry compound and tyre age, where enough laps and drivers support it."""
-    med = F.percentile_approx(col, 0.5, 10000) if approximate else F.median(col)
+    times = "lap_time_seconds"
+    med = F.percentile_approx(times, 0.5, 10000) if approximate else F.median(times)
     return (
         dry.groupBy(*RC, "tyre_life")
         .agg(
@@ -300,6 +300,18 @@ def age_curve(
     )
 
 
+def corrected_age_curve(corrected: DataFrame, min_laps: int = CURVE_MIN_LAPS, min_drivers: int = CURVE_MIN_DRIVERS) -> DataFrame:
+    """The age curve of fuel-corrected times, with the same support rules."""
+    ages = RC + ["tyre_life"]
+    support = (
+        corrected.groupBy(*ages)
+        .agg(F.count(F.lit(1)).alias("laps"), F.count_distinct("driver").alias("drivers"))
+        .filter((F.col("laps") >= min_laps) & (F.col("drivers") >= min_drivers))
+    )
+    medians = group_medians(corrected, ages, "corrected", "median_time")
+    return join_groups(support, medians, ages, "left").select(*ages, "median_time", "laps", "drivers")
+
+
 def raw_age_curve(laps: DataFrame, min_laps: int = CURVE_MIN_LAPS, min_points: int = RAW_CURVE_MIN_POINTS) -> DataFrame:
     """Median uncleaned time per race, dry compound and age; support counts untimed laps too."""
     points = (

@@ -21,7 +21,7 @@ from lapwise.sources import export, landing
 from lapwise.sources.schema import LANDED_COLUMNS, LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
 from lapwise.sources.tables import read_lap_records, read_race_events, read_strategy_scenarios, table_path
 from lapwise.streaming import live
-from lapwise.sources.workspace import output_path, shared_root
+from lapwise.sources.workspace import output_path, shared_root, stored
 
 
 STINT_COLUMNS = [
@@ -367,14 +367,24 @@ def fuel_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     return degradation.fuel_spread(degradation.per_compound_fit(dry), degradation.race_progress_fit(dry))
 
 
-def fuel_corrected_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    dry = dry_of(spark, base_dir)
-    return degradation.fuel_corrected_laps(dry, degradation.race_progress_fit(dry))
+def _fuel_corrected(dry: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    # The fit is a few rows per race; stored, it is solved once for all that read it.
+    return degradation.fuel_corrected_laps(dry, stored(degradation.race_progress_fit(dry), "progress-fit"), extra)
+
+
+def fuel_corrected_of(dry: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Fuel-corrected laps, stored: medians and curves read them more than once."""
+    return stored(_fuel_corrected(dry, extra), "corrected-laps")
+
+
+def stored_dry_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dry clean laps for jobs that read them several times."""
+    return stored(dry_of(spark, base_dir), "dry-laps")
 
 
 def fuel_corrected_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dry laps with fuel burn removed and drivers on a common baseline."""
-    return fuel_corrected_of(spark, base_dir)
+    return _fuel_corrected(stored_dry_of(spark, base_dir))
 
 
 def stint_pace_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,9 +393,7 @@ def stint_pace_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     Ranks drivers by tyre management: with fuel burn and driver pace removed, a flatter
     stint means the driver lost less time to wear.
     """
-    dry = dry_of(spark, base_dir)
-    corrected = degradation.fuel_corrected_laps(dry, degradation.race_progress_fit(dry), extra=["stint"])
-    return degradation.stint_pace_drift(corrected)
+    return degradation.stint_pace_drift(fuel_corrected_of(stored_dry_of(spark, base_dir), extra=["stint"]))
 
 
 def raw_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,14 +413,13 @@ def approx_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def corrected_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median fuel-corrected lap time by tyre age, where supported."""
-    return degradation.age_curve(fuel_corrected_of(spark, base_dir), "corrected")
+    return degradation.corrected_age_curve(fuel_corrected_of(stored_dry_of(spark, base_dir)))
 
 
 def _curve_slopes(spark: SparkSession, base_dir: str) -> DataFrame:
-    dry = dry_of(spark, base_dir)
-    corrected = degradation.fuel_corrected_laps(dry, degradation.race_progress_fit(dry))
+    dry = stored_dry_of(spark, base_dir)
     curves = degradation.age_curve(dry).withColumn("view", F.lit("raw")).unionByName(
-        degradation.age_curve(corrected, "corrected").withColumn("view", F.lit("corrected"))
+        degradation.corrected_age_curve(fuel_corrected_of(dry)).withColumn("view", F.lit("corrected"))
     )
     return degradation.curve_slopes(curves)
 
@@ -450,9 +457,8 @@ def degradation_vs_thirds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _strategy_inputs(spark: SparkSession, base_dir: str, keep_offsets: bool = False):
     """Race setup (N, compounds, coefficients) and measured pit loss per race."""
-    laps = laps_of(spark, base_dir)
-    clean = cleaning.clean_laps(laps)
-    dry = cleaning.dry_laps(clean)
+    laps = stored(laps_of(spark, base_dir), "current-laps")
+    dry = stored(cleaning.dry_laps(cleaning.clean_laps(laps)), "dry-laps")
     pace = degradation.compound_pace_fit(dry, degradation.stint_support(dry))
     params = pace.select(*RACE_KEY, "compound", "deg", "base") if keep_offsets else degradation.strategy_params(pace)
     setup = strategy.race_setup(pitloss.race_length(laps), params)

@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,6 +34,17 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to a new folder of the shared root and read it back.
+
+    Analyses that use one table several times then share its work, still read only the
+    columns they need, and restart from files when executors are lost.
+    """
+    path = f"{shared_root(df.sparkSession)}/lapwise/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_path(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for `job`'s output from input `source`; reruns replace it."""
     tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
