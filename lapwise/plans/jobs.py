@@ -99,7 +99,10 @@ def fastest_stints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sql_pit_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     """Simple per-race pit loss against drivers' mean clean laps."""
-    laps = laps_of(spark, base_dir)
+    return _sql_pit_loss_of(laps_of(spark, base_dir))
+
+
+def _sql_pit_loss_of(laps: DataFrame) -> DataFrame:
     return tables.sql_pit_loss(
         tables.pit_stops_table(laps), tables.laps_table(cleaning.clean_laps(laps))
     )
@@ -186,8 +189,8 @@ def approx_pace_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- pit loss
 
 
-def _pricing_inputs(spark: SparkSession, base_dir: str):
-    laps = laps_of(spark, base_dir)
+def _pricing_inputs(spark: SparkSession, base_dir: str, laps: DataFrame | None = None):
+    laps = laps if laps is not None else laps_of(spark, base_dir)
     usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events_of(spark, base_dir)))
     return usable, pitloss.green_stops(usable), pitloss.normal_laps(usable)
 
@@ -203,8 +206,8 @@ def stop_reference_pace(spark: SparkSession, base_dir: str) -> DataFrame:
     return pitloss.stop_reference_pace(stops, normal)
 
 
-def stop_losses_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, stops, normal = _pricing_inputs(spark, base_dir)
+def stop_losses_of(spark: SparkSession, base_dir: str, laps: DataFrame | None = None) -> DataFrame:
+    _, stops, normal = _pricing_inputs(spark, base_dir, laps)
     return pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, normal))
 
 
@@ -252,7 +255,8 @@ def median_stop_laps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pit_loss_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL pit-loss estimate beside the priced-stop median per race."""
-    return pitloss.pit_loss_comparison(sql_pit_loss(spark, base_dir), pit_loss_of(spark, base_dir))
+    laps = stored(laps_of(spark, base_dir), "current-laps")
+    return pitloss.pit_loss_comparison(_sql_pit_loss_of(laps), pitloss.pit_loss(stop_losses_of(spark, base_dir, laps)))
 
 
 def neutral_stop_gain(spark: SparkSession, base_dir: str) -> DataFrame:
