@@ -176,10 +176,14 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """`docs` without the rows in which no language can be identified; all columns stay.
 
-    The model learns from the rows' own language tags. Rows are rejected by their own text,
-    so repeated ids do not matter.
+    The model learns from the rows' own language tags. Where they name no language to learn,
+    every text with a letter stays. Rows are rejected by their own text, so repeated ids do
+    not matter.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train(*training_sample(docs, ~is_held_out())))
+    texts, langs = training_sample(docs, ~is_held_out())
+    if not set(langs) - {UNKNOWN}:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(train(texts, langs))
 
     @F.pandas_udf("string")
     def language(texts):
