@@ -31,7 +31,19 @@ _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+
+#: Length of account numbers by country, with countries that use them but have not registered.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# The match is only the country and the check digits; the rest is looked at, as long as the
+# country has it. So words after a number do not matter, nor does what only looks like the
+# beginning of one before it.
+_IBAN_REST = "|".join(rf"(?<=(?:{countries.replace(' ', '|')})[0-9]{{2}})(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
+_IBAN = rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?=({_IBAN_REST})(?![A-Za-z0-9]))"
 
 
 def _digits(text: Column) -> Column:
@@ -55,6 +67,11 @@ def passes_mod_97(code: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), add) == 1
 
 
+def _account_numbers(text: Column) -> Column:
+    whole = F.transform(matches(text, _IBAN, _IBAN, 1), lambda m: F.struct(m["start"].alias("start"), (m["end"] + F.length(m["part"])).alias("end"), F.concat(m["match"], m["part"]).alias("match")))
+    return F.filter(whole, lambda m: passes_mod_97(F.replace(m["match"], F.lit(" "), F.lit(""))))
+
+
 def personal_spans(text: Column) -> Column:
     """Spans `kind`, `start`, `end` and `score` (0 to 1), by kind as in KINDS, then start."""
     text = F.coalesce(text, F.lit(""))
@@ -64,7 +81,7 @@ def personal_spans(text: Column) -> Column:
         "ip": F.filter(matches(text, _IP, _IP), lambda m: m["match"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
         "card": F.filter(matches(text, _CARD, r"[0-9](?:[\x20-]?[0-9]){12}"), lambda m: length(m).between(13, 19) & F.when(length(m).between(13, 19), passes_luhn(_digits(m["match"])))),
         "phone": F.filter(matches(text, _PHONE, _PHONE), lambda m: length(m).between(9, 15)),
-        "iban": F.filter(matches(text, _IBAN, _IBAN), lambda m: passes_mod_97(F.replace(m["match"], F.lit(" "), F.lit("")))),
+        "iban": _account_numbers(text),
     }
 
     def scored(kind: str) -> Column:
