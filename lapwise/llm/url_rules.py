@@ -18,6 +18,7 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 
 _CANONICAL = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
+_BASE = r"""(?i)<base\b[^>]*\bhref\b[^>]*>"""
 
 
 def url_host(url: Column) -> Column:
@@ -45,21 +46,49 @@ def rule_verdict(rule: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(rule == r, F.lit(verdict)) for r, verdict in rules.items()], F.lit(None).cast("string"))
 
 
-def _address(host: Column, path: Column) -> Column:
-    """One name for spellings of an address that servers treat alike; null without a host."""
-    return F.when(host != "", F.concat(host, F.regexp_replace(path, "/+$", "")))
+def url_query(url: Column) -> Column:
+    """The ? after the path and what follows it up to # or the end; empty without any."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^(?>.*?://)[^?#]*(\?[^#]+)", 1), F.lit(""))
+
 
+def _without_dots(path: Column) -> Column:
+    """The path with its . and .. steps taken."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.array_append(done, step))
+    ))
+    return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
 
-def alias_target(url: Column, html: Column) -> Column:
-    """The url that the page names as its canonical one, or else sends its readers on to."""
-    href = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
-    onward = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    target = F.replace(F.when(href != "", href).otherwise(onward), F.lit("&amp;"), F.lit("&"))
-    return F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(F.lit("http://"), url_host(url), target)
+
+def _address(url: Column) -> Column:
+    """One name for spellings of an address that servers treat alike; null without a host."""
+    host = url_host(url)
+    return F.when(host != "", F.concat(host, F.regexp_replace(_without_dots(url_path(url)), "/+$", ""), url_query(url)))
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The full url that `target` means on the page `url`; null if it leads to no other page."""
+    origin, path = F.concat(F.lit("http://"), url_host(url)), url_path(url)
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike("^(#|$|[A-Za-z][A-Za-z0-9+.-]*:)"), F.lit(None))
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(origin, target))
+        .when(target.startswith("?"), F.concat(origin, path, target))
+        .otherwise(F.concat(origin, F.regexp_replace(path, "[^/]*$", ""), F.when(path == "", F.lit("/")).otherwise(F.lit("")), target))
     )
 
 
+def alias_targets(url: Column, html: Column) -> Column:
+    """All urls that the page names as its canonical one or sends its readers on to."""
+    def named(element: str, attribute: str) -> Column:
+        value = rf"""(?i)\b{attribute}\s*=\s*["']?([^"'\s>]+)"""
+        return F.transform(F.regexp_extract_all(html, F.lit(element), F.lit(0)), lambda found: F.replace(F.regexp_extract(found, value, 1), F.lit("&amp;"), F.lit("&")))
+
+    base = F.coalesce(resolved(url, F.get(named(_BASE, "href"), F.lit(0))), url)
+    return F.transform(F.concat(named(_CANONICAL, "href"), named(_REFRESH, "url")), lambda target: resolved(base, target))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """One row per row of `pages` (`page_id`, `url`, `html`): `page_id`, `host`, `path`,
     `rule` and `verdict`.
@@ -69,15 +98,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     and path and no aliases.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
-    target = alias_target(F.col("url"), F.col("html"))
-    read = pages.select("page_id", host.alias("host"), path.alias("path"), url_host(target).alias("to_host"), url_path(target).alias("to_path"))
-    judged = stored(read.select(
-        "page_id", "host", "path", fitting_rule(F.col("host"), F.col("path"), rules).alias("rule"), _address(F.col("host"), F.col("path")).alias("address"),
-        _address(F.col("to_host"), F.col("to_path")).alias("target"), fitting_rule(F.col("to_host"), F.col("to_path"), rules).alias("target_rule"),
-    ), "judged-urls")
-    aliases = connected_components(judged.where("address is not null and target is not null").select(F.col("address").alias("a"), F.col("target").alias("b")))
+    read = pages.select("page_id", "url", host.alias("host"), path.alias("path"), alias_targets(F.col("url"), F.col("html")).alias("targets"))
+    judged = stored(read.select("page_id", "host", "path", fitting_rule(F.col("host"), F.col("path"), rules).alias("rule"), _address(F.col("url")).alias("address"), "targets"), "judged-urls")
+    links = judged.where("address is not null").select("address", F.explode("targets").alias("to"))
+    links = stored(links.select("address", _address(F.col("to")).alias("target"), fitting_rule(url_host(F.col("to")), _without_dots(url_path(F.col("to"))), rules).alias("target_rule")), "links")
+    aliases = connected_components(links.select(F.col("address").alias("a"), F.col("target").alias("b")))
     aliases = stored(aliases.select(F.col("node").alias("address"), "component"), "aliases")
-    ruled = judged.select("address", "rule").union(judged.select("target", "target_rule")).where("address is not null and rule is not null").distinct()
+    ruled = judged.select("address", "rule").union(links.select("target", "target_rule")).where("address is not null and rule is not null").distinct()
     verdict = rule_verdict(F.col("rule"), rules)
     # "allow" sorts before "block", so the least verdict gives an allow precedence.
     carried = ruled.join(aliases, "address", "left").groupBy(F.coalesce("component", "address").alias("page")).agg(F.min(verdict).alias("carried"))
