@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.llm.tables import crc_remainder, read_table
+from lapwise.llm.tables import crc_remainder, read_table, stored
 from lapwise.llm.word_hash import blocks
 
 #: Training texts of each label, about: half go into the dictionaries, half set the curve.
@@ -120,18 +120,21 @@ def _dictionary(texts: DataFrame) -> bytes:
         return whole[:DICTIONARY_BYTES]
 
 
-def train(labelled: DataFrame) -> QualityModel | None:
-    """Learn from rows with `doc_id`, `text` and `label` (1 good, 0 bad, others ignored).
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Learn from `docs` (doc_id, text) and `labels` (doc_id, label: 1 good, 0 bad, else ignored).
 
     About SAMPLE_TEXTS whole texts of each label are used, picked by a hash of the id. Without
     texts of both labels on either side of the split there is nothing to tell apart: None.
     """
-    labelled = labelled.where("label in (0, 1) and text is not null")
-    counts = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    counts = {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
     share = {label: min(1.0, SAMPLE_TEXTS / n) for label, n in counts.items()}
-    picked = labelled.where(_share("doc_id", 1) < F.when(F.col("label") == 1, share[1]).otherwise(share[0]))
+    picked = labels.where(_share("doc_id", 1) < F.when(F.col("label") == 1, share[1]).otherwise(share[0]))
+    # As few labels as were asked for, so they go to the texts and no other text is moved.
+    texts = docs.where("text is not null").select("doc_id", "text")
+    picked = stored(texts.join(F.broadcast(picked), "doc_id"), "labelled-texts")
     seen, unseen = picked.where(_share("doc_id", 2) < 0.5), picked.where(_share("doc_id", 2) >= 0.5)
     bad, good = [_dictionary(seen.where(F.col("label") == label)) for label in (0, 1)]
     if not bad or not good:
@@ -143,7 +146,7 @@ def train(labelled: DataFrame) -> QualityModel | None:
             sizes = measure(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["label"], *map(pa.array, sizes.T)], ["label", "length", "bad", "good"])
 
-    rows = unseen.select("text", F.col("label").cast("int")).mapInArrow(measured, "label int, length double, bad double, good double").toPandas()
+    rows = unseen.select("text", "label").mapInArrow(measured, "label int, length double, bad double, good double").toPandas()
     if rows["label"].nunique() < 2:
         return None
     rows = rows.sort_values(list(rows.columns))
@@ -178,8 +181,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     known = labels.where(crc_remainder("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    model = train(docs.select("doc_id", "text").join(known, "doc_id"))
-    scored = score(docs, model, ["doc_id"])
+    scored = score(docs, train(docs, known), ["doc_id"])
     return scored.select(
         "doc_id",
         (crc_remainder("doc_id", 5) == 0).alias("held_out"),

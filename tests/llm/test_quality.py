@@ -24,7 +24,7 @@ def labelled(spark, n=120):
 
 
 def test_held_out_texts_are_told_apart(spark):
-    model = quality.train(labelled(spark))
+    model = quality.train(labelled(spark), labelled(spark))
     texts = [good_text(1000 + i) for i in range(20)] + [bad_text(2000 + i) for i in range(20)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
     found = {r.doc_id: r.score for r in quality.score(docs, model, ["doc_id"]).collect()}
@@ -32,7 +32,7 @@ def test_held_out_texts_are_told_apart(spark):
 
 
 def test_odd_texts_get_a_score(spark):
-    model = quality.train(labelled(spark))
+    model = quality.train(labelled(spark), labelled(spark))
     texts = [None, "", " ", "é", "a" * 300_000, good_text(5, 40_000), bad_text(5, 40_000)]
     docs = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
     scores = [r.score for r in quality.score(docs, model, ["text"]).collect()]
@@ -43,7 +43,7 @@ def test_odd_texts_get_a_score(spark):
 
 def test_without_both_labels_nothing_is_learned(spark):
     one_sided = labelled(spark).where("label = 1")
-    assert quality.train(one_sided) is None and quality.train(one_sided.limit(0)) is None
+    assert quality.train(one_sided, one_sided) is None and quality.train(one_sided, one_sided.limit(0)) is None
     assert [r.score for r in quality.score(one_sided.limit(2), None, ["doc_id"]).collect()] == [0.5, 0.5]
 
 
