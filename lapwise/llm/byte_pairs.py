@@ -23,9 +23,11 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from lapwise.llm.tables import read_table
 
@@ -35,10 +37,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _LATIN_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+")
 _NOT_LATIN = re.compile("[^\\x00-\\x1b\\x20-\\x7f\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]")
-#: Distinct pieces whose tokens a worker remembers from batch to batch.
-REMEMBERED = 400_000
-#: Characters of text that are encoded together, and the pieces taken at once from one text.
-BATCH_CHARS, CHUNK = 1 << 25, 1 << 18
+#: Bytes for pieces and their tokens that a worker remembers, and what each takes besides.
+REMEMBERED_BYTES, PIECE_OVERHEAD = 48 << 20, 200
+#: Bytes of text that are encoded together, and the pieces taken at once from one text.
+SLICE_BYTES, CHUNK = 1 << 21, 1 << 18
 LONG_PIECE = 256
 
 _LEAF = 8
@@ -191,8 +193,11 @@ def merge_many(pieces: list[bytes], byte_tokens: np.ndarray, pair_ranks: PairRan
 class Encoder:
     """Encodes texts with one vocabulary; remembers the tokens of pieces it has met."""
 
-    def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> None:
-        """`vocabulary` has a line for each token: its bytes in base 64, a space, its rank."""
+    def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN, pair_ranks: PairRanks | None = None) -> None:
+        """`vocabulary` has a line for each token: its bytes in base 64, a space, its rank.
+
+        `pair_ranks` is that of an encoder with the same vocabulary, to save making it again.
+        """
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in vocabulary.splitlines() if line)}
         tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
@@ -201,13 +206,13 @@ class Encoder:
         self.token_lengths = np.array([len(t) for t in tokens], np.int64)
         self.token_begins = np.cumsum(self.token_lengths) - self.token_lengths
         self.byte_tokens = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
-        self.pair_ranks = PairRanks(self.ranks)
+        self.pair_ranks = pair_ranks or PairRanks(self.ranks)
         self.split = regex.compile(pattern)
         self.latin = pattern == SPLIT_PATTERN
         self.forget()
 
     def forget(self) -> None:
-        self.places, self.packed = _Places(), []
+        self.places, self.packed, self.remembered = _Places(), [], 0
 
     def _pieces(self, text: str) -> Iterator[list[str]]:
         split = _LATIN_SPLIT if self.latin and not _NOT_LATIN.search(text) else self.split
@@ -228,27 +233,25 @@ class Encoder:
             flat, ends = tokens.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
             for i, a, b in zip(short, [0, *ends], ends, strict=False):
                 done[i] = flat[a:b]
-        self.packed += [np.array(merge_long(p, self.ranks), "<u4").tobytes() if d is None else d for p, d in zip(fresh, done, strict=True)]
+        fresh_packed = [np.array(merge_long(p, self.ranks), "<u4").tobytes() if d is None else d for p, d in zip(fresh, done, strict=True)]
+        self.packed += fresh_packed
+        self.remembered += PIECE_OVERHEAD * len(fresh) + sum(map(len, fresh)) + sum(map(len, fresh_packed))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The tokens of each text as little-endian 32-bit numbers; a null text has none."""
-        waiting, size = [], 0
+        """The tokens of each text as little-endian 32-bit numbers; a null text has none.
+
+        New pieces of all the texts are merged together, so callers pass them in slices.
+        """
+        waiting = []
         for text in texts:
             of_text = array("I")
             for pieces in self._pieces(text or ""):
                 of_text.extend(map(self.places.__getitem__, pieces))
             waiting.append(of_text)
-            size += len(text or "")
-            if size >= BATCH_CHARS:
-                yield from self._finish(waiting)
-                waiting, size = [], 0
-        yield from self._finish(waiting)
-
-    def _finish(self, waiting: list[array]) -> Iterator[bytes]:
         self._learn()
         for of_text in waiting:
             yield b"".join(map(self.packed.__getitem__, of_text))
-        if len(self.packed) > REMEMBERED:
+        if self.remembered > REMEMBERED_BYTES:
             self.forget()
 
     def decode(self, packed: bytes) -> bytes:
@@ -280,26 +283,44 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
 _encoders: dict[int, Encoder] = {}
 
 
-def _encoder(shared) -> Encoder:
+def _share(spark: SparkSession, vocabulary: bytes) -> Broadcast:
+    """The vocabulary and its pair ranks, worked out once for all workers."""
+    return spark.sparkContext.broadcast((vocabulary, Encoder(vocabulary).pair_ranks))
+
+
+def _encoder(shared: Broadcast) -> Encoder:
     """One encoder per worker and vocabulary, kept from task to task."""
-    key = hash(shared.value)
+    vocabulary, pair_ranks = shared.value
+    key = hash(vocabulary)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = Encoder(shared.value)
+        _encoders[key] = Encoder(vocabulary, pair_ranks=pair_ranks)
     return _encoders[key]
 
 
+def _slices(batches: Iterable[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SLICE_BYTES of text; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), first + 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """`doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256` for every row.
 
     The second digest is that of the bytes decoded from the tokens, so it equals the text's
     own. A null text counts as empty: no tokens, and the digests of nothing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _share(docs.sparkSession, vocabulary)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        for batch in batches:
+        for batch in _slices(batches, 1):
             counts, ids, decoded = [], [], []
             for packed in encoder.encode(text.as_py() for text in batch["text"]):
                 counts.append(len(packed) // 4)
@@ -316,16 +337,20 @@ def with_tokens(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     A null text has no tokens; ids keep the order of the text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _share(docs.sparkSession, vocabulary)
+    docs = docs.drop("token_ids")
+    text = docs.columns.index("text")
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        packed = list(encoder.encode(text.as_py() for text in texts))
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        for batch in _slices(batches, text):
+            packed = list(encoder.encode(value.as_py() for value in batch.column(text)))
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=schema.names)
 
-    return docs.withColumn("token_ids", encode("text"))
+    return docs.mapInArrow(encode, schema)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
