@@ -14,7 +14,7 @@ from lapwise.llm.tables import read_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified."""
+    """Tag documents with the language of their text; drop those in which none can be identified."""
     return language.keep_identified(docs)
 
 

@@ -2,7 +2,7 @@
 
 Features are byte trigrams, hashed. Linear support vector machines, one for each pair of
 classes, vote: a first set on families, then a set for each family on its languages.
-Training takes a bounded sample; every text is scored whole.
+Training takes a bounded number of texts; these, like all texts to be scored, are read whole.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ FAMILIES = {
     "romance": ["ca", "es", "fr", "gl", "it", "pt", "ro"],
     "slavic": ["be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"],
 }
-#: Training texts per language at most, and the characters of each that training reads.
-SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 4000
+#: Training texts of one language and of all together, about.
+SAMPLE_TEXTS, ALL_SAMPLE_TEXTS = 1000, 6000
 FEATURES = 1 << 12
 UNKNOWN = "und"
 
@@ -68,23 +68,31 @@ def _train_pairs(x: np.ndarray, names: np.ndarray) -> dict:
     return {"classes": classes.tolist(), "pairs": pairs}
 
 
-def train(texts: list[str], langs: list[str]) -> dict:
-    """The family machines and, by family, the language machines.
+def trigram_shares(texts: pa.Array) -> np.ndarray:
+    """One row per text: which share of its trigrams each feature has."""
+    x = np.zeros((len(texts), FEATURES), np.float32)
+    for first, data, offsets in blocks(texts):
+        feature, counts = _trigrams(data, offsets)
+        for i, (a, b, n) in enumerate(zip(offsets[:-1], offsets[1:], counts, strict=True), first):
+            x[i] = np.bincount(feature[a:b], minlength=FEATURES + 1)[:FEATURES] / max(n, 1)
+    return x
+
+
+def train(shares: list[bytes], langs: list[str]) -> dict:
+    """The family machines and, by family, the language machines, from texts' trigram shares.
 
     Texts are sorted by family and language, so that every class is a slice of one matrix
     and no machine needs a copy of its rows.
     """
-    if not texts:
+    if not shares:
         return {"scale": np.ones(FEATURES + 1, np.float32), "families": {"classes": [], "pairs": []}, "languages": {}}
     family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
-    order = sorted(range(len(texts)), key=lambda i: (family_of.get(langs[i], f"={langs[i]}"), langs[i]))
+    order = sorted(range(len(shares)), key=lambda i: (family_of.get(langs[i], f"={langs[i]}"), langs[i]))
     names = np.array([langs[i] for i in order], object)
     families = np.array([family_of.get(lang, f"={lang}") for lang in names], object)
-    x = np.zeros((len(texts), FEATURES), np.float32)
-    for first, data, offsets in blocks(pa.array([texts[i] for i in order], pa.large_string())):
-        feature, counts = _trigrams(data, offsets)
-        for i, (a, b, n) in enumerate(zip(offsets[:-1], offsets[1:], counts, strict=True), first):
-            x[i] = np.bincount(feature[a:b], minlength=FEATURES + 1)[:FEATURES] / max(n, 1)
+    x = np.empty((len(shares), FEATURES), np.float32)
+    for row, i in enumerate(order):
+        x[row] = np.frombuffer(shares[i], np.float16)
     scale = (1 / np.sqrt(np.einsum("ij,ij->j", x, x) / len(x) * FEATURES + 1e-6)).astype(np.float32)
     x *= scale
     found, begins = np.unique(families, return_index=True)
@@ -129,17 +137,27 @@ def predict(model: dict, texts: pa.Array) -> tuple[list[str], list[float]]:
     return names, scores.tolist()
 
 
-def training_sample(docs: DataFrame, may_learn: Column) -> tuple[list[str], list[str]]:
-    """Up to about SAMPLE_TEXTS texts of each language, picked by a hash of their id."""
+def training_sample(docs: DataFrame, may_learn: Column) -> tuple[list[bytes], list[str]]:
+    """Trigram shares (as 16-bit floats) and language of up to about SAMPLE_TEXTS texts of each
+    language, fewer where there are many languages, picked by a hash of their id."""
     known = docs.where(may_learn & F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    each = min(SAMPLE_TEXTS, ALL_SAMPLE_TEXTS / max(len(sizes), 1))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
     picked = F.lit(False)
     for lang, n in sizes.items():
-        picked |= (F.col("lang") == lang) & (place < int(min(1, SAMPLE_TEXTS / n) * (1 << 20)))
-    rows = known.where(picked).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").toArrow()
-    rows = rows.sort_by("doc_id")
-    return rows["text"].to_pylist(), rows["lang"].to_pylist()
+        picked |= (F.col("lang") == lang) & (place < int(min(1, each / n) * (1 << 20)))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 256):
+                part = batch.slice(first, 256)
+                shares = pa.array([row.tobytes() for row in trigram_shares(part["text"]).astype(np.float16)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["lang"], shares], names=["lang", "shares"])
+
+    rows = known.where(picked).select("text", "lang").mapInArrow(measure, "lang string, shares binary").toArrow()
+    rows = rows.sort_by([("lang", "ascending"), ("shares", "ascending")])
+    return rows["shares"].to_pylist(), rows["lang"].to_pylist()
 
 
 def with_language(docs: DataFrame, model: dict) -> DataFrame:
@@ -174,22 +192,22 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """`docs` without the rows in which no language can be identified; all columns stay.
+    """`docs` without the rows in which no language can be identified, and with the identified
+    language as `lang`; all other columns stay as they are.
 
     The model learns from the rows' own language tags. Where they name no language to learn,
-    every text with a letter stays. Rows are rejected by their own text, so repeated ids do
-    not matter.
+    every text with a letter stays with its tag. Rows are judged by their own text, so repeated
+    ids do not matter.
     """
-    texts, langs = training_sample(docs, ~is_held_out())
+    shares, langs = training_sample(docs, ~is_held_out())
     if not set(langs) - {UNKNOWN}:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    shared = docs.sparkSession.sparkContext.broadcast(train(texts, langs))
-
-    @F.pandas_udf("string")
-    def language(texts):
-        import pandas as pd
+    shared = docs.sparkSession.sparkContext.broadcast(train(shares, langs))
 
-        return pd.Series(predict(shared.value, pa.Array.from_pandas(texts, type=pa.large_string()))[0])
+    @F.arrow_udf("string")
+    def language(texts: pa.Array) -> pa.Array:
+        return pa.array(predict(shared.value, texts)[0], pa.string())
 
     letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return same_columns(docs.where(language(letters) != UNKNOWN), docs.columns)
+    found = docs.withColumn("lang", language(letters))
+    return same_columns(found.where(F.col("lang") != UNKNOWN), docs.columns)

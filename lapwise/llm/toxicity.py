@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lapwise.llm.tables import crc_remainder, read_table
 from lapwise.llm.word_hash import blocks, byte_values, small_letters, word_beginnings
 
-#: Training texts at most: toxic, other and unlabelled ones, and the characters read of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = {"1": 2000, "0": 3000, "": 1000}, 8000
+#: Training texts at most: toxic, other and unlabelled ones.
+SAMPLE_TEXTS = {"1": 2000, "0": 3000, "": 1000}
 #: Lexicon voters at most, and the words and word beginnings that the classifier weighs.
 VOTERS, FEATURES = 300, 4000
 #: Bytes of the word beginnings; languages that inflect or compound vary the rest.
@@ -159,7 +159,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, may_learn: Column) -> tu
         picked |= (F.col("mark") == mark) & (place < int(min(1, SAMPLE_TEXTS[mark] / n) * (1 << 20)))
     # The sample has a bounded number of ids, so it may go to every executor.
     chosen = F.broadcast(ids.where(picked))
-    rows = docs.join(chosen, "doc_id").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "mark").toArrow().sort_by("doc_id")
+    rows = docs.join(chosen, "doc_id").select("doc_id", "text", "mark").toArrow().sort_by("doc_id")
     return rows["text"].to_pylist(), np.array([float(m) if m else np.nan for m in rows["mark"].to_pylist()])
 
 
