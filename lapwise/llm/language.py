@@ -12,10 +12,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.llm.tables import crc_remainder, read_table, same_columns
+from lapwise.llm.tables import crc_remainder, read_table
 from lapwise.llm.word_hash import blocks, small_letters
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
@@ -203,11 +204,14 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     if not set(langs) - {UNKNOWN}:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(train(shares, langs))
+    names, text, lang = docs.columns, docs.columns.index("text"), docs.columns.index("lang")
 
-    @F.arrow_udf("string")
-    def language(texts: pa.Array) -> pa.Array:
-        return pa.array(predict(shared.value, texts)[0], pa.string())
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, has_letter = batch.columns
+            found = predict(shared.value, pc.if_else(has_letter, columns[text], None))[0]
+            columns[lang] = pa.array(found, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pc.not_equal(columns[lang], UNKNOWN))
 
-    letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    found = docs.withColumn("lang", language(letters))
-    return same_columns(found.where(F.col("lang") != UNKNOWN), docs.columns)
+    # The letters are looked for by Spark, so the Python side needs no table of them.
+    return docs.select("*", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(judge, docs.schema)
