@@ -184,7 +184,8 @@ def compound_pace_fit(dry: DataFrame, support: DataFrame) -> DataFrame:
         F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_e_age_{c}")) for c in DRY_COMPOUNDS]).alias("_deg"),
         F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_s_age_{c}")) for c in DRY_COMPOUNDS]).alias("deg_se"),
         F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_e_base_{c}")) for c in offsets], F.lit(0.0)).alias("base"),
-        F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_s_base_{c}")) for c in offsets], F.lit(0.0)).alias("base_se"),
+        # Without an offset in the fit there is no error; without spare laps it is unknown.
+        F.coalesce(*[F.when((F.col("compound") == c) & F.col(f"_e_base_{c}").isNotNull(), F.struct(F.col(f"_s_base_{c}").alias("se"))) for c in offsets], F.struct(F.lit(0.0).alias("se")))["se"].alias("base_se"),
         "rank_deficient",
     )
     return rows.select(*RC, deg.alias("deg"), "deg_se", "base", "base_se", "rank_deficient")

@@ -11,30 +11,21 @@ each compound) in a fixed compound order, so plans that are permutations of each
 other get bit-identical costs and tie exactly. Ties go to the smallest stop list,
 position by position, then to compounds in SOFT < MEDIUM < HARD order.
 
-The best plan is found by dynamic programming over stints, written as Spark steps:
-each step explodes the next stint's compound and length for every partial plan and
-keeps the cheapest partial plan per (race, compound sequence, laps covered). Work
-grows as C^k * N^2 instead of the N^k * C^(k+1) plans of full enumeration, which is
-what makes many-stop searches over long endurance races feasible. Full enumeration
-is still available (`strategy_costs`) for the one- and two-stop plan tables.
+Best plans come from the search in `planning`, whose work does not grow with the number
+of stops. Full enumeration (`strategy_costs`) is there for the one- and two-stop plan tables.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions.expressions import DRY_COMPOUNDS, compound_rank
-from lapwise.sources.schema import RACE_KEY
+from lapwise.functions.expressions import DRY_COMPOUNDS, WET_COMPOUNDS, compound_rank
+from lapwise.operators.planning import MIN_STINT, best_calls, cheapest_plans, plans_by_stops
+from lapwise.sources.schema import DRIVER_KEY, RACE_KEY
 
-MIN_STINT = 8
-# Stop counts up to which the search keeps the best plan of every compound sequence.
-SEQUENCE_STOPS = 3
 DEFAULT_COUNTS = (1, 2)
 WINDOW_TOLERANCE_S = 1.0
-PLAN_COLUMNS = RACE_KEY + ["n_stops", "stops", "compounds", "lengths", "cost"]
 
 
 def _spread(df: DataFrame, *cols) -> DataFrame:
@@ -184,104 +175,11 @@ def strategy_costs(setup: DataFrame, pit: DataFrame, counts=DEFAULT_COUNTS, min_
     )
 
 
-def best_stint_plans(setup: DataFrame, n: int, min_stint: int = MIN_STINT) -> DataFrame:
-    """Cheapest stint plan (pit cost excluded) per race for exactly n stops, by dynamic programming.
-
-    A partial plan is held as fixed-width scalars only: its stop laps, compound ranks,
-    laps covered, and per-compound lap and triangular totals, from which its cost
-    follows. Each step explodes the next stint's length and compound, then keeps the
-    cheapest partial plan (ties: smaller stop laps) per (race, compound ranks, laps
-    covered). Returns (year, gp, n_stops, stops, compounds, lengths, stint_cost).
-    """
-    zero = F.lit(0).cast("long")
-    coef = [f"_d{i}" for i in range(3)] + [f"_b{i}" for i in range(3)] + [f"_h{i}" for i in range(3)]
-    state = setup.select(
-        *RACE_KEY,
-        "n_laps",
-        *[F.col("degs")[i].alias(f"_d{i}") for i in range(3)],
-        *[F.col("bases")[i].alias(f"_b{i}") for i in range(3)],
-        *[F.array_contains("race_compounds", c).alias(f"_h{i}") for i, c in enumerate(DRY_COMPOUNDS)],
-        F.lit(0).alias("_m"),
-        *[zero.alias(f"_a{i}") for i in range(3)],
-        *[zero.alias(f"_t{i}") for i in range(3)],
-    )
-    stops = [f"_s{j}" for j in range(1, n + 1)]
-    ranks = [f"_r{j}" for j in range(1, n + 2)]
-    totals = [f"_a{i}" for i in range(3)] + [f"_t{i}" for i in range(3)]
-
-    def cost() -> Column:
-        terms = [F.col(f"_b{i}") * F.col(f"_a{i}").cast("double") + F.col(f"_d{i}") * F.col(f"_t{i}").cast("double") for i in range(3)]
-        return (terms[0] + terms[1]) + terms[2]
-
-    for k in range(1, n + 2):
-        last = k == n + 1
-        if last:
-            state = state.withColumn("_l", F.col("n_laps") - F.col("_m")).filter(F.col("_l") >= min_stint)
-        else:
-            hi = F.col("n_laps") - min_stint * (n - k + 1) - F.col("_m")
-            state = state.filter(hi >= min_stint).select("*", F.explode(F.sequence(F.lit(min_stint), hi)).alias("_l"))
-        usable = (F.col("_r") == 0) & F.col("_h0") | (F.col("_r") == 1) & F.col("_h1") | (F.col("_r") == 2) & F.col("_h2")
-        state = state.select("*", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_r")).filter(usable)
-        prev_stops = stops[: k - 1]
-        prev_ranks = ranks[: k - 1]
-        new_stop = [F.col("_m").alias(stops[k - 2])] if k > 1 else []
-        state = state.select(
-            *RACE_KEY,
-            "n_laps",
-            *coef,
-            *prev_stops[: k - 2] if k > 1 else [],
-            *new_stop,
-            *prev_ranks,
-            F.col("_r").alias(ranks[k - 1]),
-            (F.col("_m") + F.col("_l")).alias("_m"),
-            *[(F.col(f"_a{i}") + F.when(F.col("_r") == i, F.col("_l").cast("long")).otherwise(zero)).alias(f"_a{i}") for i in range(3)],
-            *[(F.col(f"_t{i}") + F.when(F.col("_r") == i, _tri(F.col("_l")).cast("long")).otherwise(zero)).alias(f"_t{i}") for i in range(3)],
-        )
-        if k == 1 and n > 0:
-            state = _spread(state, *RACE_KEY, "_m")
-        if 1 < k < n + 1:
-            kept_stops, kept_ranks = stops[: k - 1], ranks[:k]
-            # Up to three stops there are few compound sequences, and each keeps its own best
-            # plan. Beyond, what a plan may still do depends only on which compounds it has
-            # used, so the sequence rides along and the state stops growing with the stops.
-            if n <= SEQUENCE_STOPS:
-                key = [F.col(r) for r in kept_ranks]
-            else:
-                key = [reduce(lambda a, b: a.bitwiseOR(b), [F.pow(F.lit(2), F.col(r)).cast("int") for r in kept_ranks]).alias("_used")]
-            best = F.min_by(
-                F.struct(*kept_stops, *kept_ranks, *totals, "n_laps", *coef),
-                F.struct(cost(), *kept_stops, *kept_ranks),
-            )
-            state = state.groupBy(*RACE_KEY, *key, "_m").agg(best.alias("_p")).select(*RACE_KEY, "_m", "_p.*")
-            state = _spread(state, *RACE_KEY, "_m")
-    distinct = F.greatest(*[F.col(r) for r in ranks]) != F.least(*[F.col(r) for r in ranks])
-    final = state.filter(distinct).withColumn("_cost", cost())
-    pick = F.min_by(F.struct(*stops, *ranks, "_cost", "n_laps"), F.struct("_cost", *stops, *ranks))
-    names = F.array(*[F.lit(c) for c in DRY_COMPOUNDS])
-    stop_arr = F.array(*[F.col(f"_p.{x}") for x in stops])
-    bounds = F.concat(F.array(F.lit(0)), stop_arr, F.array(F.col("_p.n_laps")))
-    return (
-        final.groupBy(*RACE_KEY)
-        .agg(pick.alias("_p"))
-        .select(
-            *RACE_KEY,
-            F.lit(n).alias("n_stops"),
-            stop_arr.alias("stops"),
-            F.array(*[names[F.col(f"_p.{r}")] for r in ranks]).alias("compounds"),
-            F.transform(F.sequence(F.lit(1), F.lit(n + 1)), lambda i: bounds[i] - bounds[i - 1]).alias("lengths"),
-            F.col("_p._cost").alias("stint_cost"),
-        )
-    )
-
-
 def best_strategies(setup: DataFrame, pit: DataFrame, counts=DEFAULT_COUNTS, min_stint: int = MIN_STINT) -> DataFrame:
     """Cheapest plan per race and stop count, for races with a measured pit loss."""
     priced = setup.join(pit.filter(F.col("pit").isNotNull()).select(*RACE_KEY, "pit"), RACE_KEY, "left_semi")
-    out = None
-    for n in counts:
-        plans = best_stint_plans(priced, n, min_stint)
-        out = plans if out is None else out.unionByName(plans)
-    return with_pit_cost(out, pit)
+    wanted = F.array(*[F.lit(int(n)) for n in counts])
+    return with_pit_cost(plans_by_stops(priced.withColumn("counts", wanted), min_stint), pit)
 
 
 def with_pit_cost(plans: DataFrame, pit: DataFrame) -> DataFrame:
@@ -411,13 +309,8 @@ def strategy_what_if(scenarios: DataFrame, setup: DataFrame, measured_pit: DataF
     reqs = scenarios.join(measured_pit.select(*RACE_KEY, F.col("pit").alias("_measured")), RACE_KEY, "left").select(
         "scenario_id", *RACE_KEY, "n_stops", F.coalesce(F.col("pit_loss_s"), F.col("_measured")).alias("pit_used")
     ).filter(F.col("pit_used").isNotNull() & (F.col("n_stops") >= 1))
-    fits = (F.col("n_stops") + 1) * min_stint <= F.col("n_laps")
-    asked = reqs.join(setup.select(*RACE_KEY, "n_laps"), RACE_KEY).filter(fits).select(*RACE_KEY, "n_stops").distinct()
-    # A race has room for a few dozen stops at most, so this list is short at any size.
-    counts = sorted(r["n_stops"] for r in asked.select("n_stops").distinct().collect())
-    plans = best_stint_plans(setup.limit(0), 1, min_stint)
-    for n in counts:
-        plans = plans.unionByName(best_stint_plans(setup.join(asked.filter(F.col("n_stops") == n), RACE_KEY, "left_semi"), n, min_stint))
+    asked = reqs.groupBy(*RACE_KEY).agg(F.collect_set("n_stops").alias("counts"))
+    plans = plans_by_stops(setup.join(asked, RACE_KEY), min_stint)
     return reqs.join(plans, RACE_KEY + ["n_stops"], "inner").select(
         "scenario_id",
         *RACE_KEY,
@@ -443,3 +336,104 @@ def race_strategy_report(priced: DataFrame, break_even: DataFrame, best: DataFra
             "optimal_lap", "window_start", "window_end", "gap",
         )
     )
+
+
+def pit_calls(laps: DataFrame, setup: DataFrame, pit: DataFrame, min_stint: int = MIN_STINT) -> DataFrame:
+    """For every car after every lap, the cheapest way to finish from there.
+
+    `laps` are current laps. A lap has no call if the car pits on it, if its tyre has no wear
+    rate or age, or if no legal plan is left.
+    """
+    onward = Window.partitionBy(*DRIVER_KEY).orderBy("lap_number")
+    used = [F.coalesce(F.max((F.col("compound") == c).cast("int")).over(onward), F.lit(0)) * 2**i for i, c in enumerate(DRY_COMPOUNDS)]
+    priced = setup.join(pit.filter(F.col("pit").isNotNull()).select(*RACE_KEY, "pit"), RACE_KEY)
+    lengths = priced.select(*RACE_KEY, "n_laps", "race_compounds")
+    states = (
+        laps.select(*DRIVER_KEY, "lap_number", "compound", "pit_in_time", F.col("tyre_life").alias("age"), (used[0] + used[1] + used[2]).alias("used"))
+        .filter(F.col("pit_in_time").isNull() & F.col("age").isNotNull())
+        .join(lengths, RACE_KEY)
+        .filter((F.col("lap_number") < F.col("n_laps")) & F.array_contains("race_compounds", F.col("compound")))
+        .select(*DRIVER_KEY, "lap_number", "used", compound_rank(F.col("compound")).alias("tyre"), "age")
+    )
+    calls = best_calls(states, priced, min_stint)
+    return states.join(calls, [*RACE_KEY, "lap_number", "used", "tyre", "age"]).select(
+        *DRIVER_KEY, "lap_number", "stops_left", "next_stop", "next_compound", "cost"
+    )
+
+
+def _slopes() -> Column:
+    """Map from compound to wear slope, without those that have none."""
+    return F.map_from_arrays("race_compounds", F.transform("race_compounds", lambda c: F.element_at("degs", compound_rank(c) + 1)))
+
+
+def _priced_stints(compounds: Column, lengths: Column, slopes: Column, pit: Column) -> Column:
+    """Cost of any list of stints; null if a compound has no slope or there is no pit loss."""
+    stints = F.zip_with(compounds, lengths, lambda c, n: slopes[c] * _tri(n))
+    wear = F.aggregate(stints, F.lit(0.0), lambda total, x: total + x)
+    return (F.size(lengths) - 1) * pit + wear
+
+
+def driver_strategy_loss(laps: DataFrame, actual: DataFrame, setup: DataFrame, pit: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """What each driver's own stops and tyres cost under the model, beside the race's best plan.
+
+    Drivers count whose last timed lap is at least `min_share` of the race; the last stint of a
+    lapped car is taken to the finish. A stint's compound is the one most of its laps were on.
+    """
+    priced = setup.join(pit.filter(F.col("pit").isNotNull()).select(*RACE_KEY, "pit"), RACE_KEY)
+    best = cheapest_plans(priced).select(*RACE_KEY, F.col("cost").alias("best_cost"))
+    last = laps.groupBy(*DRIVER_KEY).agg(F.max(F.when(F.col("lap_time_seconds").isNotNull(), F.col("lap_number"))).alias("last"))
+    own = (
+        last.join(priced.join(best, RACE_KEY).withColumn("slopes", _slopes()), RACE_KEY)
+        .filter(F.col("last") >= min_share * F.col("n_laps"))
+        .join(actual, DRIVER_KEY, "left")
+        .withColumn("stops", F.filter(F.coalesce("stops", F.array().cast("array<int>")), lambda s: s < F.col("last")))
+    )
+    # The stint of a lap is the number of stops before it: a join by driver, not by ranges.
+    on_stint = laps.join(own.select(*DRIVER_KEY, "stops"), DRIVER_KEY).select(
+        *DRIVER_KEY, F.size(F.filter("stops", lambda s: s < F.col("lap_number"))).alias("part"), "compound"
+    )
+    names = [*DRY_COMPOUNDS, *WET_COMPOUNDS]
+    counts = [F.struct(F.count_if(F.col("compound") == c).alias("laps"), F.lit(-i).alias("order"), F.lit(c).alias("compound")) for i, c in enumerate(names)]
+    mode = on_stint.groupBy(*DRIVER_KEY, "part").agg(F.greatest(*counts).alias("most")).filter("most.laps > 0")
+    tyres = mode.groupBy(*DRIVER_KEY).agg(F.transform(F.sort_array(F.collect_list(F.struct("part", "most.compound"))), lambda x: x["compound"]).alias("compounds"))
+    bounds = F.concat(F.array(F.lit(0)), "stops", F.array("n_laps"))
+    lengths = F.transform(F.sequence(F.lit(1), F.size("stops") + 1), lambda i: bounds[i] - bounds[i - 1])
+    cost = _priced_stints(F.col("compounds"), lengths, F.col("slopes"), F.col("pit"))
+    return (
+        own.join(tyres, DRIVER_KEY)
+        .filter(F.size("compounds") == F.size("stops") + 1)
+        .withColumn("cost", cost)
+        .filter(F.col("cost").isNotNull())
+        .select(*DRIVER_KEY, "stops", "compounds", "cost", "best_cost", F.round(F.col("cost") - F.col("best_cost"), 3).alias("lost"))
+    )
+
+
+def preseason_plans(listings: DataFrame, setup: DataFrame, pit: DataFrame) -> DataFrame:
+    """A plan for each listed race from the latest earlier season of the same event, and what it
+    cost under the race's own wear and pit loss once these are known.
+
+    `listings` has (year, gp, scheduled_laps). An earlier race serves if it has a pit loss and
+    wear slopes of two compounds, whether it is listed or not.
+    """
+    known = setup.join(pit.filter(F.col("pit").isNotNull()).select(*RACE_KEY, "pit"), RACE_KEY)
+    serves = F.when(F.size("race_compounds") >= 2, F.struct(F.col("year").alias("base_year"), "race_compounds", "degs", "bases", "pit"))
+    model = known.select(*RACE_KEY, serves.alias("model"), F.struct(_slopes().alias("slopes"), "race_compounds", "degs", "bases", "pit").alias("own"))
+    earlier = Window.partitionBy("gp").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    races = (
+        listings.select(*RACE_KEY, F.col("scheduled_laps").alias("n_laps"), F.lit(True).alias("listed"))
+        .join(model, RACE_KEY, "full_outer")
+        .withColumn("base", F.last("model", ignorenulls=True).over(earlier))
+        .filter(F.col("listed") & F.col("n_laps").isNotNull() & F.col("base").isNotNull())
+    )
+    planned = cheapest_plans(races.select(*RACE_KEY, "n_laps", "base.*"))
+    own_best = cheapest_plans(races.filter("own is not null").select(*RACE_KEY, "n_laps", "own.*")).select(*RACE_KEY, F.col("cost").alias("own_cost"))
+    actual = _priced_stints(F.col("compounds"), F.col("lengths"), F.col("own.slopes"), F.col("own.pit"))
+    return (
+        planned.join(races.select(*RACE_KEY, "base.base_year", "own"), RACE_KEY)
+        .join(own_best, RACE_KEY, "left")
+        .withColumn("actual_cost", actual)
+        .select(
+            *RACE_KEY, "base_year", "stops", "compounds", F.col("cost").alias("planned_cost"), "actual_cost",
+            F.round(F.col("actual_cost") - F.col("own_cost"), 3).alias("regret"),
+        )
+    )

@@ -9,7 +9,7 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -574,6 +574,25 @@ def strategy_what_if(spark: SparkSession, base_dir: str) -> DataFrame:
     return strategy.strategy_what_if(read_strategy_scenarios(spark, base_dir), setup, pit)
 
 
+def pit_call(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every car after every lap, the cheapest way to finish: stops left, next stop and tyre."""
+    laps, _, setup, pit = _strategy_inputs(spark, base_dir)
+    return strategy.pit_calls(laps, setup, pit)
+
+
+def driver_strategy_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each driver's own stops and tyres cost, beside the race's best plan."""
+    laps, _, setup, pit = _strategy_inputs(spark, base_dir)
+    return strategy.driver_strategy_loss(laps, pitloss.actual_stops(laps), setup, pit)
+
+
+def preseason_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A plan for each listed race from the latest earlier season, and how good it turned out."""
+    _, _, setup, pit = _strategy_inputs(spark, base_dir)
+    listings = calendar.current_calendar(events_of(spark, base_dir))
+    return strategy.preseason_plans(listings.select(*RACE_KEY, "scheduled_laps"), setup, pit)
+
+
 def race_strategy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per race: pit loss, preferred stop count, best cost and pit window."""
     laps, dry, setup, pit = _strategy_inputs(spark, base_dir)
@@ -601,16 +620,17 @@ def land_lap_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     records = read_lap_records(spark, base_dir)
     path = output_path(spark, "lap_table", base_dir)
-    landing.quarantined(records).write.mode("overwrite").parquet(path + "_quarantine")
+    rejected = landing.with_rejection_reason(records).filter(F.col("reason").isNotNull())
+    rejected.write.mode("overwrite").parquet(path + "_quarantine")
     landing.write_lap_table(landing.latest_versions(landing.valid_records(records)), path)
     return landing.read_lap_table(spark, path).select(*LANDED_COLUMNS)
 
 
-def incremental_lap_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the records received before the median receive time, then merge the rest in as
-    a batch (twice, to show that a repeated merge changes nothing)."""
+def incremental_lap_merge(spark: SparkSession, base_dir: str, received_from: datetime | None = None) -> DataFrame:
+    """Land the records received before a time, by default the median receive time, then merge
+    the rest in as a batch (twice, to show that a repeated merge changes nothing)."""
     records = read_lap_records(spark, base_dir)
-    cut = records.agg(F.percentile_approx("received_at", 0.5).alias("t")).first()["t"]
+    cut = received_from or records.agg(F.percentile_approx("received_at", 0.5).alias("t")).first()["t"]
     path = output_path(spark, "merged_lap_table", base_dir)
     quarantine = path + "_quarantine"
     before = records.filter(F.col("received_at") < F.lit(cut))
@@ -651,10 +671,10 @@ def _stream(spark: SparkSession, base_dir: str, name: str, results: list[live.Li
     """Run the lap-record stream for job `name` to the end of the available input."""
     table = output_path(spark, f"{name}_lap_table", base_dir)
     source = table_path(base_dir, "lap_records")
-    if os.path.isfile(source):
-        folder, glob = os.path.dirname(source), os.path.basename(source)
-    else:
-        folder, glob = source, None
+    # A stream reads folders; whether the table is a single file, Spark's own file system knows.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    is_file = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
+    folder, glob = source.rsplit("/", 1) if is_file else (source, None)
     live.run_lap_stream(
         spark, folder, table, output_path(spark, f"{name}_checkpoint", base_dir), results, file_glob=glob
     )
