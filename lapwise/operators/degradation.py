@@ -11,7 +11,7 @@ Three specifications are fitted for every race in one job:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS
@@ -150,32 +150,47 @@ def excluded_compounds(races: DataFrame, rates: DataFrame) -> DataFrame:
     return grid.join(rates.select(*RC), RC, "left_anti")
 
 
-def compound_pace_fit(dry: DataFrame, support: DataFrame) -> DataFrame:
-    """Wear slopes and fresh-tyre offsets against HARD per race, for supported compounds only.
+#: Compounds with a fresh-tyre offset in the compound pace fit; HARD is what they compare with.
+OFFSET_COMPOUNDS = ["SOFT", "MEDIUM"]
+#: Terms of that fit, in the order of its covariances.
+PACE_TERMS = ["fuel", *[f"age_{c}" for c in DRY_COMPOUNDS], *[f"base_{c}" for c in OFFSET_COMPOUNDS]]
 
-    Unsupported compounds add no columns but keep their rows in the fit.
-    """
-    offsets = [c for c in DRY_COMPOUNDS if c != "HARD"]
-    features = {"fuel": F.col("lap_number")}
-    features.update({f"age_{c}": _age(c) for c in DRY_COMPOUNDS})
-    features.update({f"base_{c}": F.when(F.col("compound") == c, 1.0).otherwise(0.0) for c in offsets})
+
+def compound_pace_solution(dry: DataFrame, support: DataFrame) -> DataFrame:
+    """The compound pace fit with the covariances of each term with all PACE_TERMS."""
+    columns = [F.col("lap_number"), *[_age(c) for c in DRY_COMPOUNDS], *[F.when(F.col("compound") == c, 1.0).otherwise(0.0) for c in OFFSET_COMPOUNDS]]
     flags = support.groupBy(*RACE_KEY).agg(
         *[
             F.coalesce(F.bool_or(F.when(F.col("compound") == c, F.col("supported"))), F.lit(False)).alias(f"_sup_{c}")
             for c in DRY_COMPOUNDS
         ]
     )
-    active = ["_on"] + [f"_sup_{c}" for c in DRY_COMPOUNDS] + [f"_sup_{c}" for c in offsets]
+    active = ["_on"] + [f"_sup_{c}" for c in DRY_COMPOUNDS] + [f"_sup_{c}" for c in OFFSET_COMPOUNDS]
     sums = (
-        reg.group_sums(dry, RACE_KEY, "lap_time_seconds", features, unit="driver")
+        reg.group_sums(dry, RACE_KEY, "lap_time_seconds", dict(zip(PACE_TERMS, columns, strict=True)), unit="driver")
         .join(flags, RACE_KEY, "inner")
         .withColumn("_on", F.lit(True))
     )
-    coef = reg.solve_groups(sums, RACE_KEY, list(features), active_cols=active)
+    return reg.solve_groups(sums, RACE_KEY, PACE_TERMS, active_cols=active)
+
+
+def slope_covariances(solution: DataFrame) -> DataFrame:
+    """Per race and compound with a wear slope: its covariances with those of DRY_COMPOUNDS."""
+    slopes = solution.filter(F.col("term").startswith("age_"))
+    return slopes.select(*RACE_KEY, F.substring("term", 5, 9).alias("compound"), F.slice("covariance", 2, 3).alias("covariance"))
+
+
+def compound_pace_fit(dry: DataFrame, support: DataFrame, solution: DataFrame | None = None) -> DataFrame:
+    """Wear slopes and fresh-tyre offsets against HARD per race, for supported compounds only.
+
+    Unsupported compounds add no columns but keep their rows in the fit. `solution` is the
+    fit's own result where a caller has it already.
+    """
+    coef = solution if solution is not None else compound_pace_solution(dry, support)
     per_race = coef.groupBy(*RACE_KEY).agg(
         F.bool_or("rank_deficient").alias("rank_deficient"),
-        *[F.max(F.when(F.col("term") == name, F.col("estimate"))).alias(f"_e_{name}") for name in features],
-        *[F.max(F.when(F.col("term") == name, F.col("se"))).alias(f"_s_{name}") for name in features],
+        *[F.max(F.when(F.col("term") == name, F.col("estimate"))).alias(f"_e_{name}") for name in PACE_TERMS],
+        *[F.max(F.when(F.col("term") == name, F.col("se"))).alias(f"_s_{name}") for name in PACE_TERMS],
     )
     supported = support.filter(F.col("supported")).select(*RC)
     deg = F.col("_deg")
@@ -183,9 +198,9 @@ def compound_pace_fit(dry: DataFrame, support: DataFrame) -> DataFrame:
         *RC,
         F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_e_age_{c}")) for c in DRY_COMPOUNDS]).alias("_deg"),
         F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_s_age_{c}")) for c in DRY_COMPOUNDS]).alias("deg_se"),
-        F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_e_base_{c}")) for c in offsets], F.lit(0.0)).alias("base"),
+        F.coalesce(*[F.when(F.col("compound") == c, F.col(f"_e_base_{c}")) for c in OFFSET_COMPOUNDS], F.lit(0.0)).alias("base"),
         # Without an offset in the fit there is no error; without spare laps it is unknown.
-        F.coalesce(*[F.when((F.col("compound") == c) & F.col(f"_e_base_{c}").isNotNull(), F.struct(F.col(f"_s_base_{c}").alias("se"))) for c in offsets], F.struct(F.lit(0.0).alias("se")))["se"].alias("base_se"),
+        F.coalesce(*[F.when((F.col("compound") == c) & F.col(f"_e_base_{c}").isNotNull(), F.struct(F.col(f"_s_base_{c}").alias("se"))) for c in OFFSET_COMPOUNDS], F.struct(F.lit(0.0).alias("se")))["se"].alias("base_se"),
         "rank_deficient",
     )
     return rows.select(*RC, deg.alias("deg"), "deg_se", "base", "base_se", "rank_deficient")
@@ -371,3 +386,53 @@ def degradation_vs_thirds(rates: DataFrame, thirds: DataFrame) -> DataFrame:
     return rates.join(thirds, RC, "inner").select(
         *RC, "b_deg", "late_minus_early", F.coalesce(same, F.lit(False)).alias("same_sign")
     )
+
+
+def tyre_cliff(corrected: DataFrame, curve: DataFrame, support: DataFrame, min_ages: int = 3) -> DataFrame:
+    """Per race and well-supported compound, the tyre age from which on wear bends most, and
+    whether it really turns worse there.
+
+    `corrected` are fuel-corrected laps, `curve` their age curve, which says which ages count.
+    Two joined lines are fitted for a bend at every age that has `min_ages` ages on either side.
+    Laps are summed up by age once; what a fit needs follows from running sums over the ages,
+    so the number of bends tried costs nothing.
+    """
+    supported = support.filter("supported").select(*RC)
+    y, x = F.col("corrected"), F.col("tyre_life").cast("double")
+    ages = (
+        corrected.join(supported, RC, "left_semi")
+        .join(curve.select(*RC, "tyre_life"), [*RC, "tyre_life"], "left_semi")
+        .groupBy(*RC, "tyre_life")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"), F.var_pop(y).alias("var"))
+    )
+    # A group has one row for each tyre age at most.
+    group = Window.partitionBy(*RC)
+    older = group.orderBy("tyre_life").rowsBetween(1, Window.unboundedFollowing)
+    up_to = group.orderBy("tyre_life").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.col("n")
+    centred = (
+        ages.withColumn("laps", F.sum("n").over(group))
+        .withColumn("centre", F.sum(n * x).over(group) / F.col("laps"))
+        .withColumn("u", x - F.col("centre"))
+        .withColumn("v", F.col("mean") - F.sum(n * F.col("mean")).over(group) / F.col("laps"))
+    )
+    u, v = F.col("u"), F.col("v")
+    sums = centred.select(
+        *RC, "tyre_life", "laps", (F.col("tyre_life") - F.col("centre")).alias("k"),
+        F.count(F.lit(1)).over(up_to).alias("ages_before"), F.count(F.lit(1)).over(older).alias("ages_after"),
+        F.sum(n * u * u).over(group).alias("uu"), F.sum(n * u * v).over(group).alias("uv"), F.sum(n * (v * v + F.col("var"))).over(group).alias("vv"),
+        *[F.sum(n * value).over(older).alias(name) for name, value in {"s1": F.lit(1.0), "su": u, "suu": u * u, "sv": v, "suv": u * v}.items()],
+    ).filter((F.col("ages_before") >= min_ages) & (F.col("ages_after") >= min_ages))
+    # Sums with the bent term max(age - k, 0), centred like the others.
+    bent = sums.selectExpr(
+        *RC, "tyre_life", "laps", "uu", "uv", "vv", "suu - k * su AS uh", "suv - k * sv AS hv",
+        "suu - 2 * k * su + k * k * s1 - (su - k * s1) * (su - k * s1) / laps AS hh",
+    ).withColumn("det", F.col("uu") * F.col("hh") - F.col("uh") * F.col("uh"))
+    fits = bent.selectExpr(*RC, "tyre_life", "laps", "uu", "uv", "vv", "hv", "det", "(uv * hh - hv * uh) / det AS before", "(hv * uu - uv * uh) / det AS bend")
+    fits = fits.withColumn("rss", F.greatest(F.expr("vv - before * uv - bend * hv"), F.lit(0.0)))
+    # Sums of squares that differ only by rounding are equal; the lowest age then wins.
+    best = fits.groupBy(*RC).agg(F.min_by(F.struct("*"), F.struct(F.round("rss", 9), "tyre_life")).alias("f")).select("f.*")
+    return best.withColumn("bend_se", F.expr("sqrt(uu / det * rss / (laps - 3))")).select(
+        *RC, F.col("tyre_life").alias("cliff_age"), F.col("before").alias("slope_before"), (F.col("before") + F.col("bend")).alias("slope_after"),
+        "bend_se", F.col("laps").cast("long"), (F.col("bend") > 2 * F.col("bend_se")).alias("is_cliff"),
+    )

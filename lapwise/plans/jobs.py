@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS
-from lapwise.operators import audit, calendar, cleaning, degradation, pitloss, strategy, tables, traffic
+from lapwise.operators import audit, calendar, cleaning, confidence, degradation, pitloss, strategy, tables, traffic
 from lapwise.operators.laps import current_laps
 from lapwise.sources import export, landing
 from lapwise.sources.schema import LANDED_COLUMNS, LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
@@ -311,6 +311,13 @@ def undercut_gain(spark: SparkSession, base_dir: str, max_gap_s: float = traffic
     return traffic.undercut_gain(laps, stops, max_gap_s)
 
 
+def traffic_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What running close behind another car costs in lap time, per race and gap."""
+    laps = traffic.gap_ahead(current_laps(read_lap_records(spark, base_dir), [*LAP_COLUMNS, "lap_start_date"]))
+    scores = cleaning.stint_outlier_scores(cleaning.pre_outlier_laps(laps)).filter(F.col("lap_start_date").isNotNull())
+    return traffic.traffic_cost(stored(scores.select(*RACE_KEY, "gap", "residual"), "scored-laps"))
+
+
 def degradation_rates_of(spark: SparkSession, base_dir: str, dry: DataFrame | None = None) -> DataFrame:
     dry = dry if dry is not None else dry_of(spark, base_dir)
     return degradation.degradation_rates(degradation.race_progress_fit(dry), degradation.stint_support(dry))
@@ -438,6 +445,13 @@ def slope_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return degradation.slope_comparison(_curve_slopes(spark, base_dir))
 
 
+def tyre_cliff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tyre age from which on a compound's wear turns worse, per race."""
+    dry = stored_dry_of(spark, base_dir)
+    corrected = fuel_corrected_of(dry)
+    return degradation.tyre_cliff(corrected, degradation.corrected_age_curve(corrected), degradation.stint_support(dry))
+
+
 def observed_max_age_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return degradation.observed_max_age(dry_of(spark, base_dir))
 
@@ -523,6 +537,19 @@ def stop_break_even(spark: SparkSession, base_dir: str) -> DataFrame:
     return strategy.stop_break_even(best, pit)
 
 
+def strategy_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How sure the choice between one and two stops is, given the noise in pit loss and wear."""
+    laps = stored(laps_of(spark, base_dir), "current-laps")
+    dry = stored(cleaning.dry_laps(cleaning.clean_laps(laps)), "dry-laps")
+    support = degradation.stint_support(dry)
+    solution = stored(degradation.compound_pace_solution(dry, support), "pace-fit")
+    losses = stored(stop_losses_of(spark, base_dir, laps), "stop-losses")
+    setup = strategy.race_setup(pitloss.race_length(laps), degradation.strategy_params(degradation.compound_pace_fit(dry, support, solution)))
+    pit = pitloss.pit_loss(losses).select(*RACE_KEY, F.col("median_loss").alias("pit"))
+    break_even = strategy.stop_break_even(strategy.best_strategies(setup, pit), pit)
+    return confidence.strategy_confidence(break_even, setup, degradation.slope_covariances(solution), losses)
+
+
 def plan_extrapolation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each best plan runs a stint past the oldest tyre age seen."""
     _, dry, _, _, best = best_strategies_of(spark, base_dir)
