@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DRY_COMPOUNDS = ["SOFT", "MEDIUM", "HARD"]
 # Wet-weather compounds; the first lap on one marks the rain onset.
 WET_COMPOUNDS = ["INTERMEDIATE", "WET"]
+# What the feed writes when it does not know the compound.
+UNKNOWN_COMPOUNDS = ["UNKNOWN", "TEST_UNKNOWN"]
 # Track status code of a green-flag lap; any other code means the field was slowed.
 GREEN = "1"
 

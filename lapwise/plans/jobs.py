@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS
-from lapwise.operators import audit, calendar, cleaning, confidence, degradation, pitloss, strategy, tables, traffic
+from lapwise.operators import audit, calendar, cleaning, confidence, degradation, pace, phases, pitloss, repair, strategy, tables, traffic
 from lapwise.operators.laps import current_laps
 from lapwise.sources import export, landing
-from lapwise.sources.schema import LANDED_COLUMNS, LAP_COLUMNS, LAP_SCHEMA, RACE_KEY
+from lapwise.sources.schema import LANDED_COLUMNS, LAP_COLUMNS, LAP_KEY, LAP_SCHEMA, RACE_KEY
 from lapwise.sources.tables import read_lap_records, read_race_events, read_strategy_scenarios, table_path
 from lapwise.streaming import live
 from lapwise.sources.workspace import output_path, shared_root, stored
@@ -131,6 +131,15 @@ def clean_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(LAP_SCHEMA).parquet(path).select(*LAP_COLUMNS)
 
 
+def repaired_stints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All laps with missing tyre data filled in, and which of them cleaning then keeps."""
+    repaired = stored(repair.repaired_stints(laps_of(spark, base_dir)), "repaired-laps")
+    clean = cleaning.clean_laps(repaired.select(*LAP_COLUMNS)).select(*LAP_KEY, F.lit(True).alias("is_clean"))
+    return repaired.join(clean, LAP_KEY, "left").select(
+        *LAP_KEY, "stint", "compound", "tyre_life", "filled", F.coalesce("is_clean", F.lit(False)).alias("is_clean")
+    )
+
+
 # ---------------------------------------------------------------- calendar and audits
 
 
@@ -445,6 +454,18 @@ def slope_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return degradation.slope_comparison(_curve_slopes(spark, base_dir))
 
 
+def race_phases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each driver's race cut into phases of steady pace, fuel and tyre wear taken out."""
+    dry = stored_dry_of(spark, base_dir)
+    return phases.race_phases(phases.lap_pace(dry, degradation.race_progress_fit(dry)))
+
+
+def season_driver_pace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drivers ranked by pace over a season, fuel, tyre wear and the races themselves taken out."""
+    dry = stored_dry_of(spark, base_dir)
+    return pace.season_driver_pace(phases.lap_pace(dry, degradation.race_progress_fit(dry)))
+
+
 def tyre_cliff(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tyre age from which on a compound's wear turns worse, per race."""
     dry = stored_dry_of(spark, base_dir)
