@@ -14,7 +14,8 @@ KINDS = ["email", "ip", "card", "phone", "iban"]
 #: Score of a span by its form alone, and what a context word nearby adds.
 FORM_SCORE = {"email": 0.9, "ip": 0.5, "card": 0.7, "phone": 0.6, "iban": 0.8}
 CONTEXT_SCORE = 0.2
-#: Characters before a span in which context words count, and the words of each kind.
+#: Characters before a span in which context words count (reaching back over one earlier match
+#: of its pattern at most), and the words of each kind.
 NEARBY = 40
 CONTEXT = {
     "email": "mail|contact|kontakt|correo|courriel",
@@ -68,7 +69,7 @@ def passes_mod_97(code: Column) -> Column:
 
 
 def _account_numbers(text: Column) -> Column:
-    whole = F.transform(matches(text, _IBAN, _IBAN, 1), lambda m: F.struct(m["start"].alias("start"), (m["end"] + F.length(m["part"])).alias("end"), F.concat(m["match"], m["part"]).alias("match")))
+    whole = F.transform(matches(text, _IBAN, _IBAN, 1, NEARBY), lambda m: F.struct(m["start"].alias("start"), (m["end"] + F.length(m["part"])).alias("end"), F.concat(m["match"], m["part"]).alias("match"), m["before"].alias("before")))
     return F.filter(whole, lambda m: passes_mod_97(F.replace(m["match"], F.lit(" "), F.lit(""))))
 
 
@@ -77,17 +78,16 @@ def personal_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     length = lambda m: F.length(_digits(m["match"]))
     found = {
-        "email": matches(text, _EMAIL, _EMAIL),
-        "ip": F.filter(matches(text, _IP, _IP), lambda m: m["match"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
-        "card": F.filter(matches(text, _CARD, r"[0-9](?:[\x20-]?[0-9]){12}"), lambda m: length(m).between(13, 19) & F.when(length(m).between(13, 19), passes_luhn(_digits(m["match"])))),
-        "phone": F.filter(matches(text, _PHONE, _PHONE), lambda m: length(m).between(9, 15)),
+        "email": matches(text, _EMAIL, _EMAIL, context=NEARBY),
+        "ip": F.filter(matches(text, _IP, _IP, context=NEARBY), lambda m: m["match"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
+        "card": F.filter(matches(text, _CARD, r"[0-9](?:[\x20-]?[0-9]){12}", context=NEARBY), lambda m: length(m).between(13, 19) & F.when(length(m).between(13, 19), passes_luhn(_digits(m["match"])))),
+        "phone": F.filter(matches(text, _PHONE, _PHONE, context=NEARBY), lambda m: length(m).between(9, 15)),
         "iban": _account_numbers(text),
     }
 
     def scored(kind: str) -> Column:
         def score(m: Column) -> Column:
-            begin = F.greatest(m["start"] - NEARBY, F.lit(0))
-            near = F.lower(F.substring(text, begin + 1, m["start"] - begin)).rlike(CONTEXT[kind])
+            near = F.lower(m["before"]).rlike(CONTEXT[kind])
             return F.lit(FORM_SCORE[kind]) + F.when(near, F.lit(min(CONTEXT_SCORE, 1 - FORM_SCORE[kind]))).otherwise(F.lit(0.0))
 
         return F.transform(found[kind], lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), score(m).alias("score")))
