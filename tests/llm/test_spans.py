@@ -57,4 +57,4 @@ def test_a_text_with_very_many_matches_has_every_position(spark):
     text = "".join(f"mail a.b{i}@c.org é " for i in range(20_000))
     spans = spark.createDataFrame([(text,)], "text string").select(personal_data.personal_spans(F.col("text")).alias("s")).first().s
     assert [(s.kind, s.start, s.end) for s in spans] == plain_search(text, {"email": PERSONAL["email"]})
-    assert all(s.score == 1.0 for s in spans) or {round(s.score, 6) for s in spans} == {1.0}
+    assert {round(s.score, 6) for s in spans} == {1.0}
