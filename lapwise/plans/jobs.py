@@ -504,12 +504,12 @@ def _strategy_inputs(spark: SparkSession, base_dir: str, keep_offsets: bool = Fa
     usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events_of(spark, base_dir)))
     stops = pitloss.green_stops(usable)
     losses = pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, pitloss.normal_laps(usable)))
-    pit = pitloss.pit_loss(losses).select(*RACE_KEY, F.col("median_loss").alias("pit"))
+    pit = pitloss.pit_loss(losses).select(*RACE_KEY, F.col("median_loss").alias("pit"), F.col("n_stops").alias("priced_stops"))
     # One small row per race: materialise it once in the shared checkpoint folder so
     # the search stages do not re-run cleaning and model fitting.
     shared_root(spark)
     inputs = setup.join(pit, RACE_KEY, "left").checkpoint()
-    return laps, dry, inputs.drop("pit"), inputs.select(*RACE_KEY, "pit")
+    return laps, dry, inputs.drop("pit", "priced_stops"), inputs.select(*RACE_KEY, "pit", "priced_stops")
 
 
 def stop_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -519,8 +519,8 @@ def stop_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compound_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ordered compound choice per race for one and two stops."""
-    _, _, setup, _ = _strategy_inputs(spark, base_dir)
-    return strategy.compound_sequences(setup)
+    laps = laps_of(spark, base_dir)
+    return strategy.compound_sequences(strategy.race_setup(pitloss.race_length(laps), strategy_params_of(spark, base_dir)))
 
 
 def strategy_costs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -643,11 +643,8 @@ def preseason_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def race_strategy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per race: pit loss, preferred stop count, best cost and pit window."""
-    laps, dry, setup, pit = _strategy_inputs(spark, base_dir)
-    usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events_of(spark, base_dir)))
-    stops = pitloss.green_stops(usable)
-    priced = pitloss.pit_loss(pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, pitloss.normal_laps(usable))))
-    best = strategy.best_strategies(setup, pit)
+    _, _, setup, pit, best = best_strategies_of(spark, base_dir)
+    priced = pit.select(*RACE_KEY, F.col("pit").alias("median_loss"), F.col("priced_stops").alias("n_stops"))
     curve = strategy.one_stop_curve(setup, pit)
     return strategy.race_strategy_report(
         priced,
@@ -670,7 +667,7 @@ def land_lap_records(spark: SparkSession, base_dir: str) -> DataFrame:
     path = output_path(spark, "lap_table", base_dir)
     rejected = landing.with_rejection_reason(records).filter(F.col("reason").isNotNull())
     rejected.write.mode("overwrite").parquet(path + "_quarantine")
-    landing.write_lap_table(landing.latest_versions(landing.valid_records(records)), path)
+    landing.write_lap_table(landing.latest_versions(landing.valid_records(records)), path, records)
     return landing.read_lap_table(spark, path).select(*LANDED_COLUMNS)
 
 
@@ -684,7 +681,7 @@ def incremental_lap_merge(spark: SparkSession, base_dir: str, received_from: dat
     before = records.filter(F.col("received_at") < F.lit(cut))
     batch = records.filter(F.col("received_at") >= F.lit(cut))
     landing.write_quarantine(landing.with_rejection_reason(before), quarantine)
-    landing.write_lap_table(landing.latest_versions(landing.valid_records(before)), path)
+    landing.write_lap_table(landing.latest_versions(landing.valid_records(before)), path, before)
     landing.merge_batch(spark, batch, path, quarantine)
     landing.merge_batch(spark, batch, path, quarantine)
     return landing.read_lap_table(spark, path).select(*LANDED_COLUMNS)
@@ -699,8 +696,8 @@ def laps_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_race_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and register the laps, stints and pit_stops tables; report their row counts."""
-    laps = laps_of(spark, base_dir)
-    clean = cleaning.clean_laps(laps)
+    laps = stored(laps_of(spark, base_dir), "current-laps")
+    clean = stored(cleaning.clean_laps(laps), "clean-laps")
     return export.publish_tables(
         spark,
         {

@@ -137,9 +137,12 @@ def read_lap_table(spark: SparkSession, path: str) -> DataFrame:
     return read_races(spark, path, STORED_SCHEMA)
 
 
-def write_lap_table(stored: DataFrame, path: str) -> None:
-    """Replace the whole lap table at `path`."""
-    spark, races = stored.sparkSession, stored.select(*RACE_KEY)
+def write_lap_table(stored: DataFrame, path: str, records: DataFrame | None = None) -> None:
+    """Replace the whole lap table at `path`.
+
+    `records`, what the rows were made from, is cheaper to list the races from than the rows.
+    """
+    spark, races = stored.sparkSession, (stored if records is None else records).select(*RACE_KEY)
     if table_exists(spark, f"{path}/races"):
         races = races.union(spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/races").select(*RACE_KEY))
     commit_races(spark, stored, races, path)

@@ -76,6 +76,14 @@ def run_lap_stream(
     stream = reader.parquet(source)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # Read once for the tables and results below; blocks lost with an executor are read again.
+        batch.persist()
+        try:
+            apply_records(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def apply_records(batch: DataFrame, batch_id: int) -> None:
         checked = landing.with_rejection_reason(batch)
         checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         landing.merge_batch(spark, checked.filter(F.col("reason").isNull()).drop("reason"), table_path)
