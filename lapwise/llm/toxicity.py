@@ -4,8 +4,9 @@ Many simple voters each speak up for some texts: lexicon voters for a word or wo
 that toxic examples use far more often than others, pattern voters for shouting. The label
 that a person gave is one more voter. A generative model estimates, by expectation
 maximisation, how often each voter speaks up in toxic and in other texts, and how much voters
-repeat each other; it gives every training text a probability of being toxic. A logistic
-regression learns these probabilities from the texts' words, so it works for any text.
+repeat each other; how often they speak up, alone and together, is counted over the whole
+corpus. The model gives every training text a probability of being toxic. A logistic regression
+learns these probabilities from the texts' words, so it works for any text.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from lapwise.llm.tables import crc_remainder, read_table
 from lapwise.llm.word_hash import blocks, byte_values, small_letters, word_beginnings
 
-#: Training texts at most: toxic, other and unlabelled ones.
-SAMPLE_TEXTS = {"1": 2000, "0": 3000, "": 1000}
+#: Labelled training texts at most, by label.
+SAMPLE_TEXTS = {"1": 2000, "0": 3000}
 #: Lexicon voters at most, and the words and word beginnings that the classifier weighs.
 VOTERS, FEATURES = 300, 4000
 #: Bytes of the word beginnings; languages that inflect or compound vary the rest.
@@ -67,49 +68,85 @@ def _matrix(text: np.ndarray, feature: np.ndarray, chosen: np.ndarray, n: int) -
     return found
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 15) -> np.ndarray:
-    """The probability of each text being toxic, from votes (0 or 1) and labels (0, 1, nan)."""
-    labelled = ~np.isnan(labels)
-    share = labels[labelled].mean()
-    toxic = np.where(labelled, np.nan_to_num(labels), np.where(votes.any(1), 0.5, share * 0.5))
+def _pattern_votes(texts: list[str]) -> np.ndarray:
+    return np.array([[_shouts(t), _insists(t)] for t in texts], np.float32).reshape(-1, 2)
+
+
+def corpus_votes(docs: DataFrame, lexicon: np.ndarray) -> np.ndarray:
+    """How many texts of `docs` each pair of voters speaks up for, and each voter by itself on the
+    diagonal; the last line and column count texts. Whole texts of all rows are read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(lexicon) + 3,) * 2)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                texts = [t or "" for t in batch["text"].slice(at, 1000).to_pylist()]
+                found = [_matrix(*_presence(texts), lexicon, len(texts))] if len(lexicon) else []
+                votes = np.concatenate([*found, _pattern_votes(texts), np.ones((len(texts), 1), np.float32)], 1)
+                total += votes.T @ votes
+        one, other = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other), pa.array(total[one, other])], names=["one", "other", "n"])
+
+    # One row for each pair of voters comes back, however large the corpus is.
+    pairs = docs.select("text").mapInArrow(count, "one long, other long, n double").groupBy("one", "other").agg(F.sum("n").alias("n"))
+    together = np.zeros((len(lexicon) + 3,) * 2)
+    for one, other, n in pairs.collect():
+        together[one, other] = n
+    return together
+
+
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, together: np.ndarray, rounds: int = 15) -> np.ndarray:
+    """The probability of each labelled text being toxic, from votes and labels (0 or 1).
+
+    `together` is what `corpus_votes` counts. The corpus is a mixture of toxic and other texts,
+    so its votes tell how often voters are wrong, and how much they repeat each other.
+    """
+    n, spoken = together[-1, -1], together[:-1, -1] / max(together[-1, -1], 1)
+    toxic = labels.astype(float)
     for _ in range(rounds):
         n1, n0 = toxic.sum(), (1 - toxic).sum()
         in_toxic = (toxic @ votes + 0.5) / (n1 + 1)
         in_other = ((1 - toxic) @ votes + 0.5) / (n0 + 1)
-        expected = np.outer(toxic, in_toxic) + np.outer(1 - toxic, in_other)
-        rest = votes - expected
-        spread = np.sqrt((rest**2).mean(0)) + 1e-6
-        repeated = np.clip((rest.T @ rest) / len(votes) / np.outer(spread, spread), 0, 1)
+        apart = in_toxic - in_other
+        share = float(np.clip(apart @ (spoken - in_other) / max(apart @ apart, 1e-12), 0, 0.9))
+        others = n * np.maximum(spoken - share * in_toxic, 0)
+        in_other = np.minimum(((1 - toxic) @ votes + others + 0.5) / (n0 + n * (1 - share) + 1), 0.99)
+        # What two voters share beyond what the kind of text explains.
+        rest = together[:-1, :-1] / max(n, 1) - share * np.outer(in_toxic, in_toxic) - (1 - share) * np.outer(in_other, in_other)
+        spread = np.sqrt(np.maximum(np.diag(rest), 1e-12))
+        repeated = np.clip(rest / np.outer(spread, spread), 0, 1)
+        np.fill_diagonal(repeated, 1)
         repeated[repeated < 0.1] = 0
-        # Voters that say the same beyond what the class explains share one voice.
-        weight = 1 / np.maximum(repeated.sum(1), 1)
+        # Voters that say the same share one voice.
+        weight = 1 / repeated.sum(1)
         odds = votes @ (weight * np.log(in_toxic / in_other)) + (1 - votes) @ (weight * np.log((1 - in_toxic) / (1 - in_other)))
-        right = np.clip([(toxic * labelled * np.nan_to_num(labels)).sum() / max((toxic * labelled).sum(), 1), ((1 - toxic) * labelled * np.nan_to_num(labels)).sum() / max(((1 - toxic) * labelled).sum(), 1)], 0.02, 0.98)
-        odds += np.where(labelled, np.where(np.nan_to_num(labels) > 0, np.log(right[0] / right[1]), np.log((1 - right[0]) / (1 - right[1]))), 0)
+        right = np.clip([toxic @ labels / max(n1, 1), (1 - toxic) @ labels / max(n0, 1)], 0.02, 0.98)
+        odds += np.where(labels > 0, np.log(right[0] / right[1]), np.log((1 - right[0]) / (1 - right[1])))
         toxic = 1 / (1 + np.exp(-np.clip(odds + np.log(n1 / n0), -30, 30)))
     return toxic
 
 
-def train(texts: list[str], labels: np.ndarray) -> dict:
+def train(docs: DataFrame, labels: DataFrame, may_learn: Column) -> dict:
     """The classifier's features, sorted, with their weights, and its constant.
 
-    `labels` has 1, 0 or nan. Without both kinds of labels, every text scores 0.
+    `labels` has `doc_id` and `toxic` (1 or 0, others ignored); only labels of documents that
+    `may_learn` are used. Without both kinds of labels, every text scores 0.
     """
     nothing = {"features": np.zeros(1, np.uint64), "weights": np.zeros(1), "constant": -30.0}
-    if not (labels == 1).any() or not (labels == 0).any():
+    texts, marks = training_sample(docs, labels, may_learn)
+    if not (marks == 1).any() or not (marks == 0).any():
         return nothing
     text, feature = _presence(texts)
     known, column = np.unique(feature, return_inverse=True)
-    n1, n0 = (labels == 1).sum(), (labels == 0).sum()
-    in_toxic = np.bincount(column, labels[text] == 1, len(known))
-    in_other = np.bincount(column, labels[text] == 0, len(known))
+    n1, n0 = (marks == 1).sum(), (marks == 0).sum()
+    in_toxic = np.bincount(column, marks[text] == 1, len(known))
+    in_other = np.bincount(column, marks[text] == 0, len(known))
     contrast = np.log((in_toxic + 0.5) / (n1 + 1)) - np.log((in_other + 0.5) / (n0 + 1))
     telling = in_toxic * contrast
     speaks = np.flatnonzero((in_toxic >= 3) & (contrast > np.log(8)))
-    speaks = speaks[np.argsort(-telling[speaks], kind="stable")][:VOTERS]
-    votes = [_matrix(text, feature, np.sort(known[speaks]), len(texts))] if len(speaks) else []
-    votes.append(np.array([[_shouts(t), _insists(t)] for t in texts], np.float32))
-    goal = posterior_labels(np.concatenate(votes, 1).astype(np.float64), labels)
+    lexicon = np.sort(known[speaks[np.argsort(-telling[speaks], kind="stable")][:VOTERS]])
+    votes = [_matrix(text, feature, lexicon, len(texts))] if len(lexicon) else []
+    goal = posterior_labels(np.concatenate([*votes, _pattern_votes(texts)], 1).astype(np.float64), marks, corpus_votes(docs, lexicon))
 
     often = np.flatnonzero(in_toxic + in_other >= 3)
     chosen = np.sort(known[often[np.argsort(-np.abs(contrast[often]) * np.sqrt(in_toxic[often] + in_other[often]), kind="stable")][:FEATURES]])
@@ -150,17 +187,15 @@ def predict(model: dict, texts: pa.Array) -> np.ndarray:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, may_learn: Column) -> tuple[list[str], np.ndarray]:
-    """Up to about SAMPLE_TEXTS texts of each label, picked by a hash of their id."""
-    marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("string").alias("mark")).dropDuplicates(["doc_id"])
-    ids = docs.where(may_learn & F.col("text").isNotNull()).select("doc_id").join(marks, "doc_id", "left").select("doc_id", F.coalesce("mark", F.lit("")).alias("mark"))
-    sizes = {r["mark"]: r["n"] for r in ids.groupBy("mark").agg(F.count("*").alias("n")).collect()}
+    """Up to about SAMPLE_TEXTS whole texts of each label, picked by a hash of their id."""
+    marks = labels.where(F.col("toxic").isin(0, 1) & may_learn).groupBy("doc_id").agg(F.min("toxic").cast("string").alias("mark"))
+    sizes = {r["mark"]: r["n"] for r in marks.groupBy("mark").agg(F.count("*").alias("n")).collect()}
     place, picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)), F.lit(False)
     for mark, n in sizes.items():
         picked |= (F.col("mark") == mark) & (place < int(min(1, SAMPLE_TEXTS[mark] / n) * (1 << 20)))
     # The sample has a bounded number of ids, so it may go to every executor.
-    chosen = F.broadcast(ids.where(picked))
-    rows = docs.join(chosen, "doc_id").select("doc_id", "text", "mark").toArrow().sort_by("doc_id")
-    return rows["text"].to_pylist(), np.array([float(m) if m else np.nan for m in rows["mark"].to_pylist()])
+    rows = docs.where("text is not null").join(F.broadcast(marks.where(picked)), "doc_id").select("doc_id", "text", "mark").toArrow().sort_by("doc_id")
+    return rows["text"].to_pylist(), np.array([float(m) for m in rows["mark"].to_pylist()])
 
 
 def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
@@ -183,5 +218,5 @@ def is_held_out() -> Column:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     docs = read_table(spark, sf_dir, "documents")
-    scored = score_toxicity(docs, train(*training_sample(docs, read_table(spark, sf_dir, "labels"), ~is_held_out())))
+    scored = score_toxicity(docs, train(docs, read_table(spark, sf_dir, "labels"), ~is_held_out()))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
