@@ -72,6 +72,19 @@ def _pattern_votes(texts: list[str]) -> np.ndarray:
     return np.array([[_shouts(t), _insists(t)] for t in texts], np.float32).reshape(-1, 2)
 
 
+def _lexicon_votes(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
+    """Which of the texts has which of the sorted features of `lexicon`."""
+    votes, maybe = np.zeros((len(texts), len(lexicon)), np.float32), np.zeros(1 << 16, bool)
+    maybe[lexicon & np.uint64(0xFFFF)] = True
+    for first, _, owners, found in text_features(texts) if len(lexicon) else ():
+        likely = maybe[found & np.uint64(0xFFFF)]
+        owners, found = owners[likely], found[likely]
+        at = np.minimum(np.searchsorted(lexicon, found), len(lexicon) - 1)
+        held = lexicon[at] == found
+        votes[first + owners[held], at[held]] = 1
+    return votes
+
+
 def corpus_votes(docs: DataFrame, lexicon: np.ndarray) -> np.ndarray:
     """How many texts of `docs` each pair of voters speaks up for, and each voter by itself on the
     diagonal; the last line and column count texts. Whole texts of all rows are read."""
@@ -80,9 +93,9 @@ def corpus_votes(docs: DataFrame, lexicon: np.ndarray) -> np.ndarray:
         total = np.zeros((len(lexicon) + 3,) * 2)
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                texts = [t or "" for t in batch["text"].slice(at, 1000).to_pylist()]
-                found = [_matrix(*_presence(texts), lexicon, len(texts))] if len(lexicon) else []
-                votes = np.concatenate([*found, _pattern_votes(texts), np.ones((len(texts), 1), np.float32)], 1)
+                texts = batch["text"].slice(at, 1000)
+                patterns = _pattern_votes([t or "" for t in texts.to_pylist()])
+                votes = np.concatenate([_lexicon_votes(texts, lexicon), patterns, np.ones((len(texts), 1), np.float32)], 1)
                 total += votes.T @ votes
         one, other = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other), pa.array(total[one, other])], names=["one", "other", "n"])
