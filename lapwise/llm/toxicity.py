@@ -207,7 +207,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, may_learn: Column) -> tu
     for mark, n in sizes.items():
         picked |= (F.col("mark") == mark) & (place < int(min(1, SAMPLE_TEXTS[mark] / n) * (1 << 20)))
     # The sample has a bounded number of ids, so it may go to every executor.
-    rows = docs.where("text is not null").join(F.broadcast(marks.where(picked)), "doc_id").select("doc_id", "text", "mark").toArrow().sort_by("doc_id")
+    texts = docs.where("text is not null").select("doc_id", "text")
+    rows = texts.join(F.broadcast(marks.where(picked)), "doc_id").toArrow().sort_by("doc_id")
     return rows["text"].to_pylist(), np.array([float(m) for m in rows["mark"].to_pylist()])
 
 
