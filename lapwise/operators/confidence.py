@@ -62,35 +62,42 @@ def resampled_medians(losses: np.ndarray, places: np.ndarray, n: int, rng: np.ra
     return (at(low) + at(high)) / 2
 
 
-def _two_stints(total: np.ndarray, a: np.ndarray, b: np.ndarray, min_stint: int) -> np.ndarray:
-    """Least wear of `total` laps on two sets of tyres with slopes `a` and `b`.
+def _least_wear_on(tyres: tuple[int, ...], n_laps: int, slopes: np.ndarray, min_stint: int) -> np.ndarray:
+    """Least wear of `n_laps` laps with one stint on each of `tyres`, for each row of slopes.
 
-    The cost is a parabola in the length of the first stint: its least value is beside the
-    vertex or at an end.
+    Each further lap of a stint costs its slope times its number. If all slopes are positive,
+    laps are best given out from the cheapest one on: all that cost no more than some limit,
+    which follows from the number of laps, and then those few that are left. If one is not, no
+    stint but one is longer than it must be.
     """
-    with np.errstate(divide="ignore", invalid="ignore"):
-        vertex = np.nan_to_num((b * total + (b - a) / 2) / (a + b), nan=0, posinf=0, neginf=0)
-    ends = [np.full_like(vertex, min_stint), total - min_stint + np.zeros_like(vertex)]
-    inner = [np.clip(f(vertex), min_stint, total - min_stint) for f in (np.floor, np.ceil)]
-    wear = lambda n: a * n * (n + 1) / 2 + b * (total - n) * (total - n + 1) / 2
-    return np.min([wear(n) for n in ends + inner], axis=0)
+    own = slopes[:, tyres].T
+    ends = np.min([own[i] * triangle(n_laps - (len(tyres) - 1) * min_stint) + (own.sum(axis=0) - own[i]) * triangle(min_stint) for i in range(len(tyres))], axis=0)
+    rising = np.flatnonzero((own > 1e-12).all(axis=0))
+    if not len(rising):
+        return ends
+    own = own[:, rising]
+    by_slope = np.sort(own, axis=0)
+    # Stints on the steepest tyres may be as short as allowed, which lowers the limit for the rest.
+    limit = np.min([(n_laps - short * min_stint) / (1 / by_slope[: len(tyres) - short]).sum(axis=0) for short in range(len(tyres))], axis=0)
+    lengths = np.maximum(np.floor(limit / own), min_stint)
+    for _ in tyres:
+        left = lengths.sum(axis=0) < n_laps
+        cheapest = np.argmin(own * (lengths + 1), axis=0)
+        lengths[cheapest, np.arange(len(rising))] += left
+    ends[rising] = (own * lengths * (lengths + 1) / 2).sum(axis=0)
+    return ends
 
 
 def least_wear(n_laps: int, slopes: np.ndarray, min_stint: int = MIN_STINT) -> tuple[np.ndarray, np.ndarray]:
     """Wear of the best one-stop and the best two-stop plan, for each row of slopes by compound."""
-    count, tyres = len(slopes), range(slopes.shape[1])
-    one, two = np.full(count, np.inf), np.full(count, np.inf)
-    if n_laps >= 2 * min_stint:
-        for a, b in combinations(tyres, 2):
-            one = np.minimum(one, _two_stints(np.full(count, n_laps), slopes[:, a], slopes[:, b], min_stint))
-    # The order of stints does not matter: the last one may be on any tyre, and the two others
-    # on any that leave two compounds in the plan.
-    pairs = [(a, a, c) for a, c in permutations(tyres, 2)] + [(a, b, c) for a, b, c in combinations(tyres, 3)]
-    for last in range(min_stint, n_laps - 2 * min_stint + 1):
-        rest = np.full(count, n_laps - last)
-        for a, b, c in pairs:
-            two = np.minimum(two, slopes[:, c] * triangle(last) + _two_stints(rest, slopes[:, a], slopes[:, b], min_stint))
-    return one, two
+    tyres = range(slopes.shape[1])
+
+    def least(plans: list[tuple[int, ...]], stints: int) -> np.ndarray:
+        fits = plans if n_laps >= stints * min_stint else []
+        return np.min([np.full(len(slopes), np.inf), *[_least_wear_on(plan, n_laps, slopes, min_stint) for plan in fits]], axis=0)
+
+    # The order of stints does not matter.
+    return least(list(combinations(tyres, 2)), 2), least([(a, a, b) for a, b in permutations(tyres, 2)] + list(combinations(tyres, 3)), 3)
 
 
 def chance_of_one_stop(row: dict, draws: int = DRAWS) -> float:

@@ -1,6 +1,7 @@
 """Strategy confidence, tyre cliffs and traffic against simulations, dense fits and plain loops."""
 
 import datetime as dt
+import itertools
 import random
 import statistics
 
@@ -114,3 +115,12 @@ def test_traffic_cost_compares_with_clear_air(spark):
     assert got.keys() == want.keys()
     for key, (laps, median, cost) in want.items():
         assert got[key][0] == laps and got[key][1] == pytest.approx(median) and got[key][2] == (cost if cost is None else pytest.approx(cost))
+
+
+def test_least_wear_is_that_of_every_split_of_the_laps():
+    slopes = np.random.default_rng(4).normal(0.04, 0.05, (300, 3))
+    slopes[:3] = [[0, 0, 0], [0.05, 0.05, 0.05], [0.1, 0, 0.1]]
+    for tyres in [(0, 1), (0, 0, 2), (0, 1, 2)]:
+        splits = [s for s in itertools.product(range(8, 35), repeat=len(tyres)) if sum(s) == 37]
+        every = [sum(slopes[:, t] * n * (n + 1) / 2 for t, n in zip(tyres, split, strict=True)) for split in splits]
+        assert np.allclose(confidence._least_wear_on(tyres, 37, slopes, 8), np.min(every, axis=0), atol=1e-9)
