@@ -302,16 +302,23 @@ def age_curve(
     min_drivers: int = CURVE_MIN_DRIVERS,
     approximate: bool = False,
 ) -> DataFrame:
-    """Median time per race, dry compound and tyre age, where enough laps and drivers support it."""
-    times = "lap_time_seconds"
+    """Median time per race, dry compound and tyre age, where enough laps and drivers support it.
+
+    Medians are taken apart from the count of drivers: in one aggregate, Spark would keep the
+    values of every driver by themselves and merge them in the task that holds the group. So
+    `dry` is read twice and should be a stored table.
+    """
+    times, ages = "lap_time_seconds", RC + ["tyre_life"]
     med = F.percentile_approx(times, 0.5, 10000) if approximate else F.median(times)
+    medians = dry.groupBy(*ages).agg(med.cast("double").alias("median_time"))
+    return join_groups(_curve_support(dry, min_laps, min_drivers), medians, ages).select(*ages, "median_time", "laps", "drivers")
+
+
+def _curve_support(laps: DataFrame, min_laps: int, min_drivers: int) -> DataFrame:
+    """Laps and drivers of each point of an age curve that has enough of both."""
     return (
-        dry.groupBy(*RC, "tyre_life")
-        .agg(
-            med.cast("double").alias("median_time"),
-            F.count(F.lit(1)).alias("laps"),
-            F.count_distinct("driver").alias("drivers"),
-        )
+        laps.groupBy(*RC, "tyre_life")
+        .agg(F.count(F.lit(1)).alias("laps"), F.count_distinct("driver").alias("drivers"))
         .filter((F.col("laps") >= min_laps) & (F.col("drivers") >= min_drivers))
     )
 
@@ -319,11 +326,7 @@ def age_curve(
 def corrected_age_curve(corrected: DataFrame, min_laps: int = CURVE_MIN_LAPS, min_drivers: int = CURVE_MIN_DRIVERS) -> DataFrame:
     """The age curve of fuel-corrected times, with the same support rules."""
     ages = RC + ["tyre_life"]
-    support = (
-        corrected.groupBy(*ages)
-        .agg(F.count(F.lit(1)).alias("laps"), F.count_distinct("driver").alias("drivers"))
-        .filter((F.col("laps") >= min_laps) & (F.col("drivers") >= min_drivers))
-    )
+    support = _curve_support(corrected, min_laps, min_drivers)
     medians = group_medians(corrected, ages, "corrected", "median_time")
     return join_groups(support, medians, ages, "left").select(*ages, "median_time", "laps", "drivers")
 

@@ -423,12 +423,12 @@ def raw_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median clean lap time by tyre age, where supported."""
-    return degradation.age_curve(dry_of(spark, base_dir))
+    return degradation.age_curve(stored_dry_of(spark, base_dir))
 
 
 def approx_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median clean lap time by tyre age, same support rules."""
-    return degradation.age_curve(dry_of(spark, base_dir), approximate=True)
+    return degradation.age_curve(stored_dry_of(spark, base_dir), approximate=True)
 
 
 def corrected_age_curve(spark: SparkSession, base_dir: str) -> DataFrame:

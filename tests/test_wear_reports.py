@@ -47,3 +47,13 @@ def test_corrected_curve_needs_three_laps_and_drivers(spark):
     corrected = table(spark, laps, "compound string, tyre_life int, driver string, corrected double")
     found = [(r.tyre_life, r.median_time, r.laps, r.drivers) for r in degradation.corrected_age_curve(corrected).collect()]
     assert found == [(1, 81.0, 3, 3)]
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_medians_of_an_age_curve_are_not_kept_by_driver(spark, approximate):
+    laps = [(2023, "G", f"D{i % 4}", "SOFT", 5, 90.0 + i) for i in range(9)] + [(2023, "G", "D1", "SOFT", 6, 80.0)] * 4
+    curve = degradation.age_curve(spark.createDataFrame(laps, "year int, gp string, driver string, compound string, tyre_life int, lap_time_seconds double"), approximate=approximate)
+    assert [tuple(r) for r in curve.collect()] == [(2023, "G", "SOFT", 5, 94.0, 9, 4)]
+    plan = curve._jdf.queryExecution().optimizedPlan().toString()
+    medians = [line for line in plan.splitlines() if "Aggregate" in line and ("median(" in line or "percentile" in line)]
+    assert medians and not any("driver" in line for line in medians)
