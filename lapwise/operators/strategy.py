@@ -17,6 +17,10 @@ of stops. Full enumeration (`strategy_costs`) is there for the one- and two-stop
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,27 +70,17 @@ def _tri(length: Column) -> Column:
     return (length.cast("long") * (length.cast("long") + 1)) / 2
 
 
-def _laps_on(c: str):
-    def step(acc: Column, x: Column) -> Column:
-        return acc + F.when(x["c"] == c, x["l"].cast("long")).otherwise(F.lit(0).cast("long"))
-
-    return step
-
-
-def _tris_on(c: str):
-    def step(acc: Column, x: Column) -> Column:
-        return acc + F.when(x["c"] == c, _tri(x["l"]).cast("long")).otherwise(F.lit(0).cast("long"))
+def _totals(compounds: Column, lengths: Column, stints: int) -> tuple[list[Column], list[Column]]:
+    """Per compound rank: total laps and total triangular sums over a plan's stints, at most so many.
 
-    return step
+    Written out stint by stint, as tables of all plans have very many rows.
+    """
 
+    def total(compound: str, value: Callable[[Column], Column]) -> Column:
+        on = [F.when(F.get(compounds, F.lit(k)) == compound, value(F.get(lengths, F.lit(k))).cast("long")).otherwise(F.lit(0).cast("long")) for k in range(stints)]
+        return reduce(add, on)
 
-def _totals(compounds: Column, lengths: Column) -> tuple[list[Column], list[Column]]:
-    """Per compound rank: total laps and total triangular sums over the plan's stints."""
-    pairs = F.arrays_zip(compounds.alias("c"), lengths.alias("l"))
-    zero = F.lit(0).cast("long")
-    laps = [F.aggregate(pairs, zero, _laps_on(c)) for c in DRY_COMPOUNDS]
-    tris = [F.aggregate(pairs, zero, _tris_on(c)) for c in DRY_COMPOUNDS]
-    return laps, tris
+    return [total(c, lambda n: n) for c in DRY_COMPOUNDS], [total(c, _tri) for c in DRY_COMPOUNDS]
 
 
 def _stint_cost(laps: list[Column], tris: list[Column]) -> Column:
@@ -151,20 +145,16 @@ def compound_sequences(setup: DataFrame, counts=DEFAULT_COUNTS) -> DataFrame:
 def strategy_costs(setup: DataFrame, pit: DataFrame, counts=DEFAULT_COUNTS, min_stint: int = MIN_STINT) -> DataFrame:
     """Cost of every legal plan per race and stop count (full enumeration).
 
-    `pit` has (year, gp, pit). Sequences are attached as one array per race and count
-    and exploded after the join, so the join itself is many-to-one.
+    `pit` has (year, gp, pit). Sequences are attached as one array per race and count, together
+    with the race's coefficients, and exploded last, so that plans are never shuffled.
     """
     priced = setup.join(pit.filter(F.col("pit").isNotNull()), RACE_KEY, "inner")
     seqs = compound_sequences(priced, counts).groupBy(*RACE_KEY, "n_stops").agg(
         F.collect_list("compounds").alias("_seqs")
-    )
+    ).join(priced.select(*RACE_KEY, "degs", "bases", "pit"), RACE_KEY)
     cands = stop_candidates(priced.select(*RACE_KEY, "n_laps"), counts, min_stint)
-    plans = (
-        cands.join(seqs, RACE_KEY + ["n_stops"], "inner")
-        .select("*", F.explode("_seqs").alias("compounds"))
-        .join(priced.select(*RACE_KEY, "degs", "bases", "pit"), RACE_KEY, "inner")
-    )
-    laps, tris = _totals(F.col("compounds"), F.col("lengths"))
+    plans = cands.join(seqs, RACE_KEY + ["n_stops"], "inner").select("*", F.explode("_seqs").alias("compounds")).drop("_seqs")
+    laps, tris = _totals(F.col("compounds"), F.col("lengths"), max(counts) + 1)
     return plans.select(
         *RACE_KEY,
         F.col("n_stops").cast("int"),
