@@ -57,6 +57,13 @@ def test_phases_match_every_way_to_cut():
             assert phases.steady_phases(series, 3) == best_cuts(series, 3), seed
 
 
+def test_series_cut_together_keep_their_own_phases():
+    pace = np.round(np.random.default_rng(5).normal(90, 0.2, (40, 14)), 2)
+    pace[::2, 7:] += 2
+    begins = phases.phase_begins(pace, 3)
+    assert [np.flatnonzero(row).tolist() for row in begins] == [best_cuts(series, 3) for series in pace]
+
+
 def test_a_planted_change_is_found_and_steady_laps_stay_whole(spark):
     rng = random.Random(1)
     laps = [(2023, "G", d, n + 10, 90 + rng.gauss(0, 0.05) + (d == "CUT" and n > 12) * 0.8) for d in ("CUT", "EVE") for n in range(1, 31)]
