@@ -138,3 +138,13 @@ def test_preseason_plans_use_the_latest_earlier_season(spark):
         2022: (2021, [10], ["HARD", "SOFT"], 36.0, None, None),
         2023: (2021, [10], ["HARD", "SOFT"], 36.0, None, None),
     }
+
+
+def test_races_searched_together_keep_their_own_plans():
+    rng = random.Random(8)
+    costs = [planning.RaceCosts(41, ["SOFT", "MEDIUM", "HARD"][: 2 + i % 2], [rng.choice([0.05, 0.1, 0.2]) for _ in range(3)], [0.0] * 3, 5.0 * (i % 4)) for i in range(12)]
+    together = planning.plan_table(costs, 8)
+    for at, race in enumerate(costs):
+        alone = planning.plan_table([race], 8)
+        assert together.cost[at, 0, 0] == alone.cost[0, 0, 0]
+        assert planning.follow([together], at, 41) == planning.follow([alone], 0, 41)
