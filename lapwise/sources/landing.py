@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 
 from lapwise.functions.expressions import DURATION_PATTERN, duration_seconds
 from lapwise.sources.schema import LANDED_COLUMNS, LAP_KEY, LAP_RECORD_SCHEMA, RACE_KEY
+from lapwise.sources.workspace import stored
 
 # Largest allowed difference between the duration text and lap_time_seconds.
 TIME_TOLERANCE_S = 0.0005
@@ -57,12 +58,13 @@ COMMIT_SCHEMA = "year int, gp string, version long, commit string"
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One stored row per lap from valid records: the latest version, with all version times.
 
-    One exchange on the lap key; the version times of a lap are a handful of timestamps.
+    One exchange on the lap key and one sort, as both windows have the same order; the version
+    times of a lap are a handful of timestamps.
     """
-    w_all = Window.partitionBy(*LAP_KEY)
-    w = w_all.orderBy(F.col("received_at").desc())
+    w = Window.partitionBy(*LAP_KEY).orderBy(F.col("received_at").desc())
+    w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        valid.withColumn("version_times", F.array_sort(F.collect_set("received_at").over(w_all)))
+        valid.withColumn("version_times", F.sort_array(F.collect_set("received_at").over(w_all)))
         .withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
         .withColumn("n_versions", F.size("version_times").cast("long"))
@@ -148,13 +150,27 @@ def write_lap_table(stored: DataFrame, path: str, records: DataFrame | None = No
     commit_races(spark, stored, races, path)
 
 
-def merge_records(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Merge delivered records, as they are, into the lap table at `path`."""
-    races = records.select(*RACE_KEY).distinct()
-    # A batch holds a few seasons: as plain values they prune the table's year partitions.
-    years = [r["year"] for r in races.select("year").distinct().collect()]
-    existing = read_lap_table(spark, path).filter(F.col("year").isin(years)).join(races, RACE_KEY, "left_semi")
-    commit_races(spark, merge_laps(existing, latest_versions(records)), races, path)
+def touched_races(records: DataFrame) -> DataFrame:
+    """The races that `records` belong to, written as a small table.
+
+    Its size is then known, so joins with it need not shuffle the laps, and the records are
+    not read again for each use.
+    """
+    return stored(records.select(*RACE_KEY).distinct(), "touched-races")
+
+
+def merge_records(spark: SparkSession, records: DataFrame, races: DataFrame, path: str) -> None:
+    """Merge delivered records, as they are, into the lap table at `path`.
+
+    `races` are the records' races from `touched_races`; further ones keep their laps.
+    """
+    rows = latest_versions(records)
+    if table_exists(spark, f"{path}/races"):
+        # A batch holds a few seasons: as plain values they prune the table's year partitions.
+        years = [r["year"] for r in races.select("year").distinct().collect()]
+        existing = read_lap_table(spark, path).filter(F.col("year").isin(years)).join(races, RACE_KEY, "left_semi")
+        rows = merge_laps(existing, rows)
+    commit_races(spark, rows, races, path)
 
 
 def write_quarantine(checked: DataFrame, path: str) -> None:
@@ -172,4 +188,4 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine_pat
     checked = with_rejection_reason(batch.select(*RECORD_COLUMNS))
     if quarantine_path:
         write_quarantine(checked, quarantine_path)
-    merge_records(spark, checked.filter(F.col("reason").isNull()).drop("reason"), path)
+    merge_records(spark, checked.filter(F.col("reason").isNull()).drop("reason"), touched_races(batch), path)

@@ -47,8 +47,7 @@ class LiveResult:
 
 def refresh_races(spark: SparkSession, laps: DataFrame, races: DataFrame, result: LiveResult) -> None:
     """Recompute `result` for `races` from current `laps` and replace those races' rows."""
-    touched = races.select(*RACE_KEY).distinct()
-    landing.commit_races(spark, result.derive(laps.join(touched, RACE_KEY, "left_semi")), touched, result.path)
+    landing.commit_races(spark, result.derive(laps.join(races, RACE_KEY, "left_semi")), races, result.path)
 
 
 def run_lap_stream(
@@ -76,21 +75,21 @@ def run_lap_stream(
     stream = reader.parquet(source)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Read once for the tables and results below; blocks lost with an executor are read again.
-        batch.persist()
+        # Read and checked once for the tables and results below; blocks lost with an executor
+        # are made again.
+        checked = landing.with_rejection_reason(batch).persist()
         try:
-            apply_records(batch, batch_id)
+            apply_records(checked, batch_id)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
-    def apply_records(batch: DataFrame, batch_id: int) -> None:
-        checked = landing.with_rejection_reason(batch)
+    def apply_records(checked: DataFrame, batch_id: int) -> None:
         checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        landing.merge_batch(spark, checked.filter(F.col("reason").isNull()).drop("reason"), table_path)
+        races = landing.touched_races(checked)
+        landing.merge_records(spark, checked.filter(F.col("reason").isNull()).drop("reason"), races, table_path)
         if results:
-            landing.merge_records(spark, batch, current)
+            landing.merge_records(spark, checked.drop("reason"), races, current)
             laps = landing.read_lap_table(spark, current).select(*LAP_COLUMNS)
-            races = batch.select(*RACE_KEY).distinct()
             for result in results:
                 refresh_races(spark, laps, races, result)
 

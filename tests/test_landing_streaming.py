@@ -170,3 +170,15 @@ def test_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
     laps = spark.createDataFrame([tuple(row)], LAP_RECORD_SCHEMA).select(*LAP_COLUMNS)
     export.write_laps_csv(laps, str(tmp_path / "csv"))
     assert export.read_laps_csv(spark, str(tmp_path / "csv")).first().track_status == ""
+
+
+def test_stream_checks_each_batch_once(spark, tmp_path, monkeypatch):
+    source, checks, check = str(tmp_path / "incoming"), [], landing.with_rejection_reason
+    os.makedirs(source)
+    monkeypatch.setattr(landing, "with_rejection_reason", lambda records: checks.append(1) or check(records))
+    _write_chunk(spark.createDataFrame([record(3, 5, 80.5), record(4, 5, 80.5, text="garbage")], LAP_RECORD_SCHEMA), source, 0)
+    table, result = str(tmp_path / "table"), live.LiveResult(str(tmp_path / "onset"), cleaning.wet_onset)
+    live.run_lap_stream(spark, source, table, str(tmp_path / "ckpt"), [result], file_glob="batch_*.parquet")
+    assert len(checks) == 1
+    assert [r.lap_number for r in landing.read_lap_table(spark, table).collect()] == [3]
+    assert landing.read_lap_table(spark, table + "_current").count() == 2
