@@ -766,7 +766,8 @@ def live_pit_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def derive(laps: DataFrame) -> DataFrame:
         usable = pitloss.usable_laps(laps, calendar.pace_cutoffs(events))
-        stops = pitloss.green_stops(usable)
+        # A few rows per driver, read for the pace around each stop and for its price.
+        stops = stored(pitloss.green_stops(usable), "green-stops")
         return pitloss.pit_loss(
             pitloss.stop_losses(stops, pitloss.stop_reference_pace(stops, pitloss.normal_laps(usable)))
         )
