@@ -175,9 +175,13 @@ def merge_records(spark: SparkSession, records: DataFrame, races: DataFrame, pat
 
 def write_quarantine(checked: DataFrame, path: str) -> None:
     """Keep a batch's rejected records under a name made from them: a repeat replaces itself."""
-    rejected = checked.filter(F.col("reason").isNotNull())
-    total = rejected.agg(F.count("*"), F.sum(F.xxhash64(*rejected.columns).cast("decimal(38,0)"))).first()
-    rejected.write.mode("overwrite").parquet(f"{path}/batch={total[0]}_{total[1] or 0}")
+    # Kept for both uses, so that the whole batch is checked once; rejected records are few.
+    rejected = checked.filter(F.col("reason").isNotNull()).persist()
+    try:
+        total = rejected.agg(F.count("*"), F.sum(F.xxhash64(*rejected.columns).cast("decimal(38,0)"))).first()
+        rejected.write.mode("overwrite").parquet(f"{path}/batch={total[0]}_{total[1] or 0}")
+    finally:
+        rejected.unpersist()
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine_path: str | None = None) -> None:

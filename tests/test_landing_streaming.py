@@ -182,3 +182,17 @@ def test_stream_checks_each_batch_once(spark, tmp_path, monkeypatch):
     assert len(checks) == 1
     assert [r.lap_number for r in landing.read_lap_table(spark, table).collect()] == [3]
     assert landing.read_lap_table(spark, table + "_current").count() == 2
+
+
+def test_quarantine_reads_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def reason(lap):
+        read.add(1)
+        return "unparsable_lap_time" if lap == 4 else None
+
+    records = spark.createDataFrame([record(lap, 5, 80.5) for lap in (3, 4, 5)], LAP_RECORD_SCHEMA)
+    checked = records.withColumn("reason", F.udf(reason, "string").asNondeterministic()("lap_number"))
+    landing.write_quarantine(checked, str(tmp_path / "quarantine"))
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+    assert read.value == 3
