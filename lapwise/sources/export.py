@@ -26,9 +26,13 @@ CSV_OPTIONS = {
 READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": ""}
 
 
-def write_laps_csv(laps: DataFrame, path: str) -> None:
+# Text may hold line ends, so a file is read whole by one task: files stay below some 100 MB.
+ROWS_PER_FILE = 500_000
+
+
+def write_laps_csv(laps: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write laps as a headed CSV folder, replacing earlier output."""
-    laps.select(*LAP_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    laps.select(*LAP_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_laps_csv(spark: SparkSession, path: str, schema: T.StructType = LAP_SCHEMA) -> DataFrame:

@@ -196,3 +196,11 @@ def test_quarantine_reads_a_batch_once(spark, tmp_path):
     landing.write_quarantine(checked, str(tmp_path / "quarantine"))
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
     assert read.value == 3
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    laps = spark.createDataFrame([record(lap, 1, 80.5) for lap in range(3, 8)], LAP_RECORD_SCHEMA).select(*LAP_COLUMNS)
+    export.write_laps_csv(laps.coalesce(1), str(tmp_path / "csv"), rows_per_file=2)
+    back = export.read_laps_csv(spark, str(tmp_path / "csv"))
+    assert len(back.inputFiles()) == 3
+    assert sorted(r.lap_number for r in back.collect()) == [3, 4, 5, 6, 7]
