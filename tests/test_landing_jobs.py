@@ -48,3 +48,16 @@ def test_an_offset_without_spare_laps_has_no_known_error(spark):
     found = {r.compound: r for r in degradation.compound_pace_fit(dry, support).collect()}
     assert found["SOFT"].base != 0 and found["SOFT"].base_se is None and found["SOFT"].deg_se is None
     assert found["HARD"].base == 0 and found["HARD"].base_se == 0
+
+
+def test_live_pit_loss_pairs_stops_once_and_equals_the_batch_result(spark, sf001, monkeypatch):
+    derived, live = [], jobs._live
+    monkeypatch.setattr(jobs, "_live", lambda spark, base, name, derive: derived.append(derive) or live(spark, base, name, derive))
+    got, want = ({(r.year, r.gp): r for r in job(spark, sf001).collect()} for job in (jobs.live_pit_loss, jobs.pit_loss))
+    assert got.keys() == want.keys() and got
+    for race, row in got.items():
+        assert (row.n_stops, row.median_loss) == (want[race].n_stops, want[race].median_loss)
+        # The last digit of a deviation depends on the order of the stops.
+        assert row.sd_loss == want[race].sd_loss or abs(row.sd_loss - want[race].sd_loss) < 1e-9
+    # Stops are paired by looking a lap ahead; what is derived from them reads the stored pairs.
+    assert "lead(" not in derived[0](jobs.laps_of(spark, sf001).limit(0).localCheckpoint())._jdf.queryExecution().toString()
