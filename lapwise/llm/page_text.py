@@ -1,23 +1,26 @@
 """Extract the main text of web pages, without menus, adverts and other boilerplate.
 
 Markup tells most of it: an article or main element holds the text, and elements that are
-named for navigation, adverts, forms, comments and the like are left out. In question are
-blocks of pages without an article or main element, and blocks in elements that have such a
-name only as a part of theirs. For these, pages of a host are put together as one stream of
-tokens with a suffix array. Long runs of tokens that come back on distinct pages of the host
-are boilerplate: blocks in question that they cover go, and all others stay.
+named for navigation, adverts, forms, comments and the like are left out. What is left of all
+pages of a host is put together as one stream of tokens with a suffix array, which finds long
+runs of tokens that come back on distinct pages. How many pages it takes depends on the markup:
+
+* Blocks of pages without an article or main element, and blocks in elements that have a listed
+  name only as a part of theirs, are in question. They go if a few pages repeat them.
+* Other blocks go if nearly all pages of the host have them, as notices in plain paragraphs do.
+  Articles also quote each other, so fewer pages do not tell.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.llm.tables import read_table, stored
@@ -29,6 +32,11 @@ COVERED = 0.6
 #: Pages of one host whose tokens share a suffix array. Larger hosts are dealt out into
 #: several, and the pages that each finds a run on are added up.
 HOST_PAGES = 2000
+#: Share of a host's pages, and their least number, that have a run which is site-wide.
+SITE_SHARE, SITE_PAGES = 0.8, 10
+#: Characters of HTML of one host whose tokens share a suffix array for site-wide runs. Such runs
+#: are on most pages of each part, so larger hosts are dealt out and no counts are added up.
+SITE_CHARS = 1 << 24
 
 #: Elements whose content is never main text, by name and by class, id or role.
 _LEFT_OUT = frozenset("nav footer aside form button select textarea template noscript iframe svg canvas object dialog menu head".split())
@@ -60,6 +68,11 @@ _ENDS_PARAGRAPH = _BLOCKS - frozenset("body caption html option tbody td tfoot t
 _PLACES = frozenset("section h1 h2 h3 h4 h5 h6".split())
 
 
+def _host() -> Column:
+    """The host of the column `url`; pages without one share the host of an empty name."""
+    return F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
+
+
 def _names(name: str, attributes: str, in_article: bool) -> list[str]:
     """The classes, roles and ids that say what an element is for."""
     if "=" not in attributes:
@@ -200,7 +213,7 @@ def count_runs(tokens: np.ndarray, pages: np.ndarray, run: int = RUN_TOKENS) ->
     return suffixes[firsts], np.add.reduceat(new_page.astype(np.int64), firsts)
 
 
-def _token_stream(pages: pd.Series) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+def _token_stream(pages: Sequence[list[str]] | pd.Series) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
     """Hashes of the words of all pages, the page of each, and the words in each block."""
     words = [[block.lower().split() for block in blocks] for blocks in pages]
     sizes = [[len(block) for block in page] for page in words]
@@ -229,12 +242,7 @@ def _runs_of_part(rows: pd.DataFrame) -> pd.DataFrame:
 def _repeated_blocks(rows: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
     """Which blocks of each page consist mostly of the given runs."""
     tokens, pages, sizes = _token_stream(rows["blocks"])
-    found = np.flatnonzero(np.isin(_run_hashes(tokens), runs["run"].to_numpy(np.int64)))
-    found = found[pages[found] == pages[found + RUN_TOKENS - 1]]
-    change = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(change, found, 1)
-    np.add.at(change, found + RUN_TOKENS, -1)
-    covered, repeated, at = np.cumsum(change) > 0, [], 0
+    covered, repeated, at = _covered(tokens, pages, runs["run"].to_numpy(np.int64)), [], 0
     for lengths in sizes:
         ends = at + np.cumsum(lengths)
         repeated.append([bool(covered[end - length : end].mean() >= COVERED) for end, length in zip(ends, lengths, strict=True)])
@@ -242,14 +250,71 @@ def _repeated_blocks(rows: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": rows["host"], "content": rows["content"], "repeated": repeated})
 
 
+def _covered(tokens: np.ndarray, pages: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Which tokens are in one of the given runs; a run does not reach over two pages."""
+    found = np.flatnonzero(np.isin(_run_hashes(tokens), runs))
+    found = found[pages[found] == pages[found + RUN_TOKENS - 1]]
+    change = np.zeros(len(tokens) + 1, np.int64)
+    np.add.at(change, found, 1)
+    np.add.at(change, found + RUN_TOKENS, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _site_runs_of_part(rows: pd.DataFrame) -> pd.DataFrame:
+    """The runs that nearly all distinct pages in one part of a host have."""
+    distinct = rows["tokens"].drop_duplicates()
+    runs = np.empty(0, np.int64)
+    if len(distinct) >= SITE_PAGES:
+        streams = [np.frombuffer(t, np.uint32) for t in distinct]
+        tokens = np.concatenate(streams).astype(np.uint64)
+        places, counts = count_runs(tokens, np.repeat(np.arange(len(streams)), [len(s) for s in streams]))
+        runs = _run_hashes(tokens)[places[counts >= max(SITE_PAGES, SITE_SHARE * len(streams))]]
+    return pd.DataFrame({"host": rows["host"].iloc[0], "run": runs})
+
+
+def site_wide_runs(pages: DataFrame) -> DataFrame:
+    """`host` and `site_runs`, the hashes of its site-wide runs, of `pages` with `host` and `html`.
+
+    Only hosts that have such runs are listed. Since a run is on most pages, a host has hardly
+    more of them than a page has words. Pages with equal words count as one page.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Page by page, as the words of a whole batch take much memory.
+            streams = [_token_stream([page_blocks(page.as_py() or "")[0]])[0].astype(np.uint32).tobytes() for page in batch["html"]]
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(streams, pa.binary())], names=["host", "tokens"])
+
+    # At most one host for each SITE_CHARS of the table, so this is small.
+    large = pages.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / SITE_CHARS).alias("parts")).where("parts > 1")
+    words = pages.select("host", "html").mapInArrow(read, "host string, tokens binary").where(F.length("tokens") > 0)
+    dealt = words.join(F.broadcast(large), "host", "left").withColumn("part", F.pmod(F.xxhash64("tokens"), F.coalesce("parts", F.lit(1))))
+    runs = dealt.select("host", "part", "tokens").groupBy("host", "part").applyInPandas(_site_runs_of_part, "host string, run long")
+    return stored(runs.groupBy("host").agg(F.collect_set("run").alias("site_runs")), "site-runs")
+
+
+def _without_site_runs(blocks: list[str], in_question: list[bool], runs: np.ndarray) -> tuple[list[str], list[bool]]:
+    """The blocks of a page but for those not in question that site-wide runs cover.
+
+    If these are most of the page's words, its host has near copies of one article: all stay.
+    """
+    tokens, pages, (sizes,) = _token_stream([blocks])
+    if len(tokens) < RUN_TOKENS:
+        return blocks, in_question
+    covered, ends = _covered(tokens.astype(np.uint32).astype(np.uint64), pages, runs), np.cumsum(sizes)
+    goes = [not doubt and covered[end - size : end].mean() >= COVERED for end, size, doubt in zip(ends, sizes, in_question, strict=True)]
+    if 2 * sum(size for size, go in zip(sizes, goes, strict=True) if go) > len(tokens):
+        return blocks, in_question
+    return [b for b, go in zip(blocks, goes, strict=True) if not go], [q for q, go in zip(in_question, goes, strict=True) if not go]
+
+
 def without_boilerplate(pages: DataFrame) -> DataFrame:
     """`page_id`, `url` and `text` of pages with `row`, `blocks` and `in_question`: the blocks
     but for those in question that mostly repeat what other pages of the host have.
 
     Pages of a host with equal blocks count as one page.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
-    pages = pages.withColumn("host", host).withColumn("content", F.sha2(F.array_join("blocks", "\n").cast("binary"), 256))
+    pages = pages.withColumn("host", _host()).withColumn("content", F.sha2(F.array_join("blocks", "\n").cast("binary"), 256))
     distinct = pages.groupBy("host", "content").agg(F.min("row").alias("row"))
     parts = distinct.groupBy("host").agg(F.ceil(F.count("*") / HOST_PAGES).alias("parts"))
     dealt = distinct.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("content"), F.col("parts")))
@@ -272,8 +337,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, blocks, in_question = [], [], []
-            for page in batch["html"]:
+            for page, runs in zip(batch["html"], batch["site_runs"], strict=True):
                 found, doubtful = page_blocks(page.as_py() or "")
+                if found and runs.is_valid:
+                    found, doubtful = _without_site_runs(found, doubtful, runs.values.to_numpy())
                 is_open = any(doubtful)
                 texts.append(None if is_open else "\n".join(found))
                 blocks.append(found if is_open else None)
@@ -282,10 +349,13 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "blocks", "in_question"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    read = pages.select("page_id", "url", "html").mapInArrow(parse, f"page_id {id_type}, url string, text string, blocks array<string>, in_question array<boolean>")
-    parsed = stored(read.withColumn("row", F.monotonically_increasing_id()), "page-blocks")
-    settled = parsed.where("text is not null").select("page_id", "url", "text")
-    return settled.union(without_boilerplate(parsed.where("text is null").drop("text")))
+    pages = pages.select("page_id", "url", "html", _host().alias("host"))
+    marked = pages.join(site_wide_runs(pages), "host", "left").select("page_id", "url", "html", "site_runs")
+    read = marked.mapInArrow(parse, f"page_id {id_type}, url string, text string, blocks array<string>, in_question array<boolean>")
+    # Few pages have blocks in question. The texts of the others are not kept: reading their
+    # markup again takes less than a copy of them on disk.
+    in_question = stored(read.where("text is null").drop("text").withColumn("row", F.monotonically_increasing_id()), "page-blocks")
+    return read.where("text is not null").select("page_id", "url", "text").union(without_boilerplate(in_question))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
