@@ -4,8 +4,8 @@ Five row filters run first (untimed, pit, opening, non-green and rain-affected
 laps), then a robust per-stint outlier cut: each stint is detrended against its
 own least-squares line on tyre age and laps further than three robust sigmas
 (MAD-based, with floors) from that line are removed. Every step is a filter or a
-window over the stint key, so the whole clean runs as one lazy plan with a single
-exchange on (year, gp, driver, stint).
+window over the stint key, so that laps dealt out by driver are not shuffled again.
+Only the first wet lap of each race is found beforehand.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import DRY_COMPOUNDS, WET_COMPOUNDS, is_green
 from lapwise.sources.schema import LAP_COLUMNS, RACE_KEY, STINT_KEY
+from lapwise.sources.workspace import stored
 
 # Outlier rule: keep |residual| <= max(K * scale, FLOOR); scale = max(1.4826 * MAD, MIN_SCALE).
 OUTLIER_K = 3.0
@@ -42,13 +43,14 @@ def wet_onset(laps: DataFrame) -> DataFrame:
 
 def _step_flags(laps: DataFrame) -> DataFrame:
     """Attach the race's wet onset and one boolean per row filter, cumulative in order."""
-    onset = wet_onset(laps)
+    # At most one small row per race. Written first, its size is known when the join is planned: a
+    # small table then goes to the laps, which need not be shuffled by race, large races included.
+    onset = stored(wet_onset(laps), "wet-onset")
     timed = F.col("lap_time_seconds").isNotNull()
     not_pit = F.col("pit_in_time").isNull() & F.col("pit_out_time").isNull()
     after = F.col("lap_number") > OPENING_LAPS
     green = is_green(F.col("track_status"))
     dry = F.col("onset").isNull() | (F.col("lap_number") < F.col("onset") - RAIN_BUFFER)
-    # Races grow with the data, so the join is left to Spark's own check of the size.
     return (
         laps.join(onset, RACE_KEY, "left")
         .withColumn("_timed", timed)

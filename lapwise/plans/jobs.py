@@ -358,7 +358,8 @@ def excluded_compounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compound_pace_of(spark: SparkSession, base_dir: str, dry: DataFrame | None = None) -> DataFrame:
-    dry = dry if dry is not None else dry_of(spark, base_dir)
+    # The fit and the count of stints both read the laps, so they are cleaned once for both.
+    dry = dry if dry is not None else stored_dry_of(spark, base_dir)
     return degradation.compound_pace_fit(dry, degradation.stint_support(dry))
 
 

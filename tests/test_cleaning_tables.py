@@ -2,7 +2,9 @@
 
 import pytest
 
+from lapwise.operators import cleaning
 from lapwise.plans import jobs, reference_sql as ref
+from lapwise.sources.schema import LAP_COLUMNS, LAP_SCHEMA
 from tests.compare import check_job
 
 # Jobs whose outputs are rounded compare within one unit of the last digit.
@@ -29,3 +31,13 @@ def test_driver_strategy_summary(spark, sf01):
     check_job(
         jobs.driver_strategy_summary(spark, sf01), ref.DRIVER_STRATEGY_SUMMARY_SQL, sf01, ordered=True
     )
+
+
+def test_laps_are_not_shuffled_by_race_to_find_the_rain_cut(spark):
+    # Rows without statistics: Spark cannot know that there are only a few races.
+    rows = [(2024, "A", "VER", n, 1, "SOFT" if n < 20 else "WET", n, 90.0 + n / 10, "1") for n in range(1, 30)]
+    columns = "year int, gp string, driver string, lap_number int, stint int, compound string, tyre_life int, lap_time_seconds double, track_status string"
+    laps = spark.createDataFrame(rows, columns).selectExpr("*", *[f"CAST(NULL AS {LAP_SCHEMA[c].dataType.simpleString()}) AS {c}" for c in LAP_COLUMNS if c not in columns.replace(",", "").split()])
+    clean = cleaning.clean_laps(laps)
+    assert sorted(r.lap_number for r in clean.collect()) == list(range(3, 19))
+    assert "SortMergeJoin" not in clean._jdf.queryExecution().executedPlan().toString()

@@ -179,3 +179,7 @@ def test_compound_separation_uses_the_covariance_of_the_slopes(spark, sf01, dry_
             assert row.difference == pytest.approx(coef["more"][0], rel=1e-6, abs=1e-6)
             assert row.se == pytest.approx(coef["more"][1], rel=1e-5, abs=1e-6)
             assert row.separated == (abs(row.difference) > 2 * row.se)
+
+
+def test_compound_pace_fit_cleans_the_laps_once(spark, sf001):
+    assert not any("lap_records" in f for f in jobs.compound_pace_fit(spark, sf001).inputFiles())
