@@ -32,13 +32,13 @@ def duration_seconds(text: Column) -> Column:
     The arithmetic runs in decimal so that millisecond values stay exact.
     """
     ok = text.rlike(DURATION_PATTERN)
-    # The pattern fixes where days, hours and minutes stand, so only the seconds need it again.
+    # The pattern fixes where each part stands, so none needs it again.
     clock = F.substring_index(text, " ", -1)
     minutes = F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 4, 2).cast("int")
     secs = (
         F.substring_index(text, " ", 1).cast("decimal(12,0)") * 86400
         + minutes * 60
-        + F.regexp_extract(text, DURATION_PATTERN, 4).cast("decimal(18,9)")
+        + F.substring_index(text, ":", -1).cast("decimal(18,9)")
     )
     return F.when(ok, secs.cast("double"))
 

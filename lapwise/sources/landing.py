@@ -97,6 +97,23 @@ def merge_laps(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select(*STORED_COLUMNS)
 
 
+def latest_of_both(laps: DataFrame, few: DataFrame) -> DataFrame:
+    """The later record of each lap in two lap tables, the second of which is small as a rule.
+
+    Written first, its size is known: a small table then goes to the other one's laps, which need
+    not be shuffled. Counts of versions are left out.
+    """
+    columns = [c for c in LANDED_COLUMNS if c not in [*LAP_KEY, "n_versions"]]
+    few = stored(few, "later-records")
+    other = few.select(*LAP_KEY, F.struct(*columns).alias("_other"))
+    later = F.col("_other.received_at") > F.col("received_at")
+    both = laps.join(other, LAP_KEY, "left").select(
+        *LAP_KEY, *[F.when(later, F.col("_other")[c]).otherwise(F.col(c)).alias(c) for c in columns]
+    )
+    in_both = laps.select(*LAP_KEY).join(few.select(*LAP_KEY), LAP_KEY, "left_semi")
+    return both.unionByName(few.join(in_both, LAP_KEY, "left_anti").select(*LAP_KEY, *columns))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable parquet table has been written at `path`."""
     try:

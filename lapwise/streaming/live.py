@@ -7,9 +7,10 @@
 2. the valid records are merged into the year-partitioned lap table by lap key,
    keeping the latest received version and the set of version times, so records of
    any lateness are applied and replays change nothing;
-3. if live results are registered, all records, rejected ones too, are merged into a
-   table of current laps, as the batch analyses see them. Each result is recomputed from
-   it for the races the batch touched, and swapped in for those races only.
+3. if live results are registered, a table of current laps is brought up to date, as the
+   batch analyses see them: the lap table's laps, or the rejected records that came later.
+   Each result is recomputed from it for the races the batch touched, and swapped in for
+   those races only.
 
 All derived results here are race-local (wet onset, cleaning, stints, pit stops,
 pit loss), so recomputing the touched races gives exactly the batch result on all
@@ -75,20 +76,16 @@ def run_lap_stream(
     stream = reader.parquet(source)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Read and checked once for the tables and results below; blocks lost with an executor
-        # are made again.
-        checked = landing.with_rejection_reason(batch).persist()
-        try:
-            apply_records(checked, batch_id)
-        finally:
-            checked.unpersist()
-
-    def apply_records(checked: DataFrame, batch_id: int) -> None:
+        # The batch is read for each use: to hold it would take memory for all its records.
+        checked = landing.with_rejection_reason(batch)
         checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        races = landing.touched_races(checked)
+        races = landing.touched_races(batch)
         landing.merge_records(spark, checked.filter(F.col("reason").isNull()).drop("reason"), races, table_path)
         if results:
-            landing.merge_records(spark, checked.drop("reason"), races, current)
+            # Rejected records are few, so those of all batches are looked through.
+            rejected = spark.read.schema(checked.schema).parquet(quarantine).join(races, RACE_KEY, "left_semi")
+            merged = landing.read_lap_table(spark, table_path).join(races, RACE_KEY, "left_semi")
+            landing.commit_races(spark, landing.latest_of_both(merged, landing.latest_versions(rejected)), races, current)
             laps = landing.read_lap_table(spark, current).select(*LAP_COLUMNS)
             for result in results:
                 refresh_races(spark, laps, races, result)

@@ -204,3 +204,16 @@ def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
     back = export.read_laps_csv(spark, str(tmp_path / "csv"))
     assert len(back.inputFiles()) == 3
     assert sorted(r.lap_number for r in back.collect()) == [3, 4, 5, 6, 7]
+
+
+def test_stream_merges_each_batch_once_and_takes_later_rejected_records(spark, tmp_path, monkeypatch):
+    source, merges, merge = str(tmp_path / "incoming"), [], landing.merge_records
+    os.makedirs(source)
+    monkeypatch.setattr(landing, "merge_records", lambda *args: merges.append(1) or merge(*args))
+    # Made up: the unreadable record of lap 3 is the later one, that of lap 4 the earlier one.
+    rows = [record(3, 5, 80.5), record(3, 6, 81.5, text="garbage"), record(4, 5, 82.5, text="garbage"), record(4, 6, 83.5), record(5, 5, 84.5, text="garbage")]
+    _write_chunk(spark.createDataFrame(rows, LAP_RECORD_SCHEMA), source, 0)
+    result = live.LiveResult(str(tmp_path / "laps"), lambda laps: laps)
+    live.run_lap_stream(spark, source, str(tmp_path / "table"), str(tmp_path / "ckpt"), [result], file_glob="batch_*.parquet")
+    assert sorted((r.lap_number, r.lap_time_seconds) for r in result.read(spark).collect()) == [(3, 81.5), (4, 83.5), (5, 84.5)]
+    assert len(merges) == 1
