@@ -324,11 +324,24 @@ def _curve_support(laps: DataFrame, min_laps: int, min_drivers: int) -> DataFram
 
 
 def corrected_age_curve(corrected: DataFrame, min_laps: int = CURVE_MIN_LAPS, min_drivers: int = CURVE_MIN_DRIVERS) -> DataFrame:
-    """The age curve of fuel-corrected times, with the same support rules."""
-    ages = RC + ["tyre_life"]
-    support = _curve_support(corrected, min_laps, min_drivers)
-    medians = group_medians(corrected, ages, "corrected", "median_time")
-    return join_groups(support, medians, ages, "left").select(*ages, "median_time", "laps", "drivers")
+    """The age curve of fuel-corrected times, with the same support rules.
+
+    The laps are shuffled once, by point, and put in order there. A point has one lap of each
+    stint of a race at most, however long the race is; Spark sorts on disk if need be.
+    """
+    ages, value = RC + ["tyre_life"], "corrected"
+    point = Window.partitionBy(*ages)
+    known = F.count(value).over(point)
+    place = F.row_number().over(point.orderBy(F.col(value).asc_nulls_last()))
+    new_driver = F.row_number().over(Window.partitionBy(*ages, "driver").orderBy(value)) == 1
+    placed = corrected.select(*ages, "driver", value).repartition(*ages).withColumn("_new", new_driver).withColumn("_known", known).withColumn("_place", place)
+    # The one or two places in the middle, counted from 1.
+    middle = (F.col("_place") >= F.ceil(F.col("_known") / 2)) & (F.col("_place") <= F.floor(F.col("_known") / 2) + 1)
+    return (
+        placed.groupBy(*ages)
+        .agg(F.avg(F.when(middle, F.col(value))).alias("median_time"), F.count(F.lit(1)).alias("laps"), F.count_if("_new").alias("drivers"))
+        .filter((F.col("laps") >= min_laps) & (F.col("drivers") >= min_drivers))
+    )
 
 
 def raw_age_curve(laps: DataFrame, min_laps: int = CURVE_MIN_LAPS, min_points: int = RAW_CURVE_MIN_POINTS) -> DataFrame:

@@ -57,3 +57,13 @@ def test_medians_of_an_age_curve_are_not_kept_by_driver(spark, approximate):
     plan = curve._jdf.queryExecution().optimizedPlan().toString()
     medians = [line for line in plan.splitlines() if "Aggregate" in line and ("median(" in line or "percentile" in line)]
     assert medians and not any("driver" in line for line in medians)
+
+
+def test_curve_points_come_from_one_shuffle_of_the_laps(spark):
+    times = {"AAA": [80.0, 81.0], "BBB": [83.5], "CCC": [90.0, None]}
+    laps = [(driver, "SOFT", 4, t) for driver, values in times.items() for t in values]
+    laps += [("AAA", "SOFT", 5, 80.0), ("AAA", "SOFT", 5, 81.0), ("BBB", "SOFT", 5, 82.0)]
+    corrected = table(spark, laps, "driver string, compound string, tyre_life int, corrected double")
+    curve = degradation.corrected_age_curve(corrected)
+    assert curve._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.tyre_life, r.median_time, r.laps, r.drivers) for r in curve.collect()] == [(4, 82.25, 5, 3)]
