@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of a range in the unit of the values; for lap times in seconds, one millisecond.
-RANGE_WIDTH = 0.001
+from lapwise.sources.workspace import stored
+
+# Width of a range in the unit of the values. For lap times in seconds, a race then has some
+# hundred counts and each range a small part of its laps.
+RANGE_WIDTH = 0.05
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -43,6 +46,9 @@ def group_medians(rows: DataFrame, keys: list[str], value: str, name: str) -> Da
     # The one or two places in the middle, counted from 1.
     first, second = F.ceil(F.col("_all") / 2), F.floor(F.col("_all") / 2) + 1
     middle = _range_counts(known, keys).filter((F.col("_below") < second) & (F.col("_below") + F.col("_in") >= first))
+    # One or two rows per group. Written first, its size is known: a small table then goes to the
+    # values, so that only those in the middle are shuffled.
+    middle = stored(middle, "middle-ranges")
     values = join_groups(known, middle, [*keys, "_range"]).groupBy(*keys, value).agg(
         F.count(F.lit(1)).alias("_same"), F.first("_below").alias("_below"), F.first("_all").alias("_all")
     )

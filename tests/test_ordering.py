@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from lapwise.operators.ordering import group_medians, ranked
+from lapwise.operators.ordering import _range_counts, _range_of, group_medians, ranked
 
 SCHEMA = "race string, age int, v double"
 
@@ -31,3 +31,10 @@ def test_ranks_share_ties_and_cross_ranges(spark):
     df = spark.createDataFrame([("a", i, v) for i, v in enumerate(values)] + [("b", 0, 3.0)], SCHEMA)
     got = {(r.race, r.age): (r.place, r.n) for r in ranked(df, ["race"], "v", "place", "n").collect()}
     assert got == {("a", 3): (1, 6), ("a", 1): (2, 6), ("a", 2): (2, 6), ("a", 4): (4, 6), ("a", 0): (5, 6), ("a", 6): (6, 6), ("b", 0): (1, 1)}
+
+
+def test_median_of_many_values_counts_few_ranges(spark):
+    values = spark.range(20000).selectExpr("'a' AS race", "90 + id / 10000 AS v")
+    counts = _range_counts(values.withColumn("_range", _range_of("v")), ["race"])
+    assert counts.count() <= 50
+    assert group_medians(values, ["race"], "v", "m").first().m == 90.99995
