@@ -18,6 +18,7 @@ from lapwise.functions.expressions import DRY_COMPOUNDS
 from lapwise.operators import regression as reg
 from lapwise.operators.ordering import group_medians, join_groups, ranked
 from lapwise.sources.schema import DRIVER_KEY, RACE_KEY
+from lapwise.sources.workspace import stored
 
 MIN_STINTS = 5
 MIN_FIT_LAPS = 20
@@ -243,11 +244,11 @@ def fuel_corrected_laps(dry: DataFrame, progress: DataFrame, extra: list[str] |
         "_c", F.col("lap_time_seconds") - F.coalesce(F.col("_b"), F.lit(0.0)) * F.col("lap_number")
     )
     # Corrected times hardly ever repeat, so a median that keeps all values would grow with the race.
-    race_med = group_medians(c, RACE_KEY, "_c", "_race_med")
-    driver_med = c.groupBy(*DRIVER_KEY).agg(F.median("_c").alias("_drv_med"))
+    # One row per race, stored: its size is known, so that the laps need not be shuffled by race.
+    race_med = stored(group_medians(c, RACE_KEY, "_c", "_race_med"), "race-medians")
     return (
         c.join(race_med, RACE_KEY, "inner")
-        .join(driver_med, DRIVER_KEY, "inner")
+        .withColumn("_drv_med", F.median("_c").over(Window.partitionBy(*DRIVER_KEY)))
         .select(
             *DRIVER_KEY,
             "lap_number",

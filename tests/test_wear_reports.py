@@ -3,6 +3,7 @@
 import pytest
 
 from lapwise.operators import degradation
+from lapwise.sources.workspace import stored
 
 RACE = (2024, "Ring")
 KEY = "year int, gp string, "
@@ -67,3 +68,10 @@ def test_curve_points_come_from_one_shuffle_of_the_laps(spark):
     curve = degradation.corrected_age_curve(corrected)
     assert curve._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r.tyre_life, r.median_time, r.laps, r.drivers) for r in curve.collect()] == [(4, 82.25, 5, 3)]
+
+
+def test_fuel_correction_does_not_shuffle_laps_by_race(spark):
+    dry = table(spark, [("AAA", 1, "SOFT", 1, 99.0)], "driver string, lap_number int, compound string, tyre_life int, lap_time_seconds double")
+    fit = spark.createDataFrame([(*RACE, "fuel", -1.0)], KEY + "term string, estimate double")
+    plan = degradation.fuel_corrected_laps(dry, stored(fit, "fit"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
