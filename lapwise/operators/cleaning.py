@@ -41,11 +41,20 @@ def wet_onset(laps: DataFrame) -> DataFrame:
     )
 
 
-def _step_flags(laps: DataFrame) -> DataFrame:
+def records_from_first_wet(records: DataFrame) -> DataFrame:
+    """Delivered records of laps from the first one that any record puts on wet-weather tyres.
+
+    The wet onset depends on no others, so the laps of dry races need not be shuffled for it.
+    """
+    first = records.filter(F.col("compound").isin(WET_COMPOUNDS)).groupBy(*RACE_KEY).agg(F.min("lap_number").alias("_first"))
+    return records.join(stored(first, "first-wet"), RACE_KEY).filter(F.col("lap_number") >= F.col("_first")).drop("_first")
+
+
+def _step_flags(laps: DataFrame, onset: DataFrame | None = None) -> DataFrame:
     """Attach the race's wet onset and one boolean per row filter, cumulative in order."""
     # At most one small row per race. Written first, its size is known when the join is planned: a
     # small table then goes to the laps, which need not be shuffled by race, large races included.
-    onset = stored(wet_onset(laps), "wet-onset")
+    onset = stored(wet_onset(laps) if onset is None else onset, "wet-onset")
     timed = F.col("lap_time_seconds").isNotNull()
     not_pit = F.col("pit_in_time").isNull() & F.col("pit_out_time").isNull()
     after = F.col("lap_number") > OPENING_LAPS
@@ -61,14 +70,14 @@ def _step_flags(laps: DataFrame) -> DataFrame:
     )
 
 
-def pre_outlier_laps(laps: DataFrame) -> DataFrame:
+def pre_outlier_laps(laps: DataFrame, onset: DataFrame | None = None) -> DataFrame:
     """Laps passing every cleaning filter before the outlier step.
 
     Rows without a stint number or tyre age cannot be placed on a stint trend and are
-    dropped here.
+    dropped here. `onset` is the laps' `wet_onset` where a caller has a cheaper way to it.
     """
     return (
-        _step_flags(laps)
+        _step_flags(laps, onset)
         .filter(F.col("_before_rain"))
         .filter(F.col("stint").isNotNull() & F.col("tyre_life").isNotNull())
         .select(*laps.columns)
@@ -105,10 +114,10 @@ def stint_outlier_scores(pre: DataFrame) -> DataFrame:
     return scored.drop("_centre", "_mad")
 
 
-def clean_laps(laps: DataFrame) -> DataFrame:
+def clean_laps(laps: DataFrame, onset: DataFrame | None = None) -> DataFrame:
     """Laps that measure tyre and fuel pace: all five filters, then the outlier cut."""
     return (
-        stint_outlier_scores(pre_outlier_laps(laps)).filter(F.col("kept")).select(*LAP_COLUMNS)
+        stint_outlier_scores(pre_outlier_laps(laps, onset)).filter(F.col("kept")).select(*LAP_COLUMNS)
     )
 
 

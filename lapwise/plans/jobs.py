@@ -36,8 +36,14 @@ def laps_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_laps(read_lap_records(spark, base_dir))
 
 
+def onset_of(records: DataFrame) -> DataFrame:
+    """Wet onset of each race, from those delivered records that can decide it."""
+    return cleaning.wet_onset(current_laps(cleaning.records_from_first_wet(records), [*LAP_KEY, "compound"]))
+
+
 def clean_laps_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.clean_laps(laps_of(spark, base_dir))
+    records = read_lap_records(spark, base_dir)
+    return cleaning.clean_laps(current_laps(records), onset_of(records))
 
 
 def stints_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,8 +328,9 @@ def undercut_gain(spark: SparkSession, base_dir: str, max_gap_s: float = traffic
 
 def traffic_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """What running close behind another car costs in lap time, per race and gap."""
-    laps = traffic.gap_ahead(current_laps(read_lap_records(spark, base_dir), [*LAP_COLUMNS, "lap_start_date"]))
-    scores = cleaning.stint_outlier_scores(cleaning.pre_outlier_laps(laps)).filter(F.col("lap_start_date").isNotNull())
+    records = read_lap_records(spark, base_dir)
+    laps = traffic.gap_ahead(current_laps(records, [*LAP_COLUMNS, "lap_start_date"]))
+    scores = cleaning.stint_outlier_scores(cleaning.pre_outlier_laps(laps, onset_of(records))).filter(F.col("lap_start_date").isNotNull())
     return traffic.traffic_cost(stored(scores.select(*RACE_KEY, "gap", "residual"), "scored-laps"))
 
 

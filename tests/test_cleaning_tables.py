@@ -41,3 +41,13 @@ def test_laps_are_not_shuffled_by_race_to_find_the_rain_cut(spark):
     clean = cleaning.clean_laps(laps)
     assert sorted(r.lap_number for r in clean.collect()) == list(range(3, 19))
     assert "SortMergeJoin" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
+def test_wet_onset_reads_only_laps_that_can_decide_it(spark):
+    # Lap 5 was taken for a wet one at first; race B stayed dry.
+    rows = [("A", 4, "SOFT", 1), ("A", 5, "WET", 1), ("A", 5, "SOFT", 2), ("A", 6, "WET", 1), ("B", 7, "SOFT", 1)]
+    records = spark.createDataFrame(rows, "gp string, lap_number int, compound string, minute int").selectExpr(
+        "2024 AS year", "*", "'VER' AS driver", "timestamp_seconds(60 * minute) AS received_at"
+    )
+    assert sorted(r.lap_number for r in cleaning.records_from_first_wet(records).collect()) == [5, 5, 6]
+    assert [(r.gp, r.onset) for r in jobs.onset_of(records).collect()] == [("A", 6)]
