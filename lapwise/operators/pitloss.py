@@ -3,13 +3,13 @@
 A usable stop is a green in-lap followed by a green out-lap, both timed and below
 the race's pace cutoff. Its reference pace is the median of the driver's normal
 racing laps within a band of laps around the stop. The band lookup is an equi-join
-on generated lap numbers, so its cost is linear in stops and never fans out over a
-driver's whole race.
+on slices of a race as long as a band, so its cost is linear in stops and never fans
+out over a driver's whole race.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.expressions import is_green, neutral_kind
@@ -44,10 +44,14 @@ def normal_laps(usable: DataFrame) -> DataFrame:
 
 
 def green_stops(usable: DataFrame) -> DataFrame:
-    """Green in-lap/out-lap pairs among usable laps, with both lap times."""
+    """Green in-lap/out-lap pairs among usable laps, with both lap times.
+
+    A pair is two laps in a row, so laps without pit activity need not be dealt out by driver.
+    """
     w = Window.partitionBy(*DRIVER_KEY).orderBy("lap_number")
     return (
-        usable.select(
+        usable.filter(F.col("pit_in_time").isNotNull() | F.col("pit_out_time").isNotNull())
+        .select(
             *DRIVER_KEY,
             "lap_number",
             "lap_time_seconds",
@@ -72,16 +76,17 @@ def green_stops(usable: DataFrame) -> DataFrame:
 
 def stop_reference_pace(stops: DataFrame, normal: DataFrame) -> DataFrame:
     """Median and count of the driver's normal laps in the band around each stop; thin bands skipped."""
-    band = stops.select(
-        *DRIVER_KEY,
-        "lap",
-        F.explode(
-            F.sequence(F.col("lap") - BAND_BEFORE, F.col("lap") + BAND_AFTER)
-        ).alias("lap_number"),
-    )
-    pace = normal.select(*DRIVER_KEY, "lap_number", "lap_time_seconds")
+
+    def slice_of(lap: Column) -> Column:
+        return F.floor(lap / (BAND_BEFORE + BAND_AFTER + 1))
+
+    first, last = F.col("lap") - BAND_BEFORE, F.col("lap") + BAND_AFTER
+    # A band lies in one or two slices.
+    band = stops.select(*DRIVER_KEY, "lap", F.explode(F.sequence(slice_of(first), slice_of(last))).alias("_slice"))
+    pace = normal.select(*DRIVER_KEY, slice_of(F.col("lap_number")).alias("_slice"), "lap_number", "lap_time_seconds")
     return (
-        band.join(pace, DRIVER_KEY + ["lap_number"], "inner")
+        band.join(pace, DRIVER_KEY + ["_slice"], "inner")
+        .filter(F.col("lap_number").between(first, last))
         .groupBy(*DRIVER_KEY, "lap")
         .agg(
             F.median("lap_time_seconds").alias("ref_pace"),

@@ -51,6 +51,24 @@ def test_reference_band_has_sharp_edges(spark, normal, pace):
     assert [(r.ref_pace, r.n_ref_laps) for r in found] == ([(pace, 4)] if pace else [])
 
 
+def test_stops_on_odd_laps(spark):
+    laps = {n: (80.0, "", "1") for n in range(1, 31)}
+    # Two stops in a row, an out-lap that is missing, and one without a time for coming out.
+    laps |= {10: (84.0, "in", "1"), 11: (97.0, "out", "1"), 20: (84.0, "in", "1"), 22: (97.0, "out", "1"), 25: (84.0, "in", "1")}
+    del laps[21]
+    both = race(spark, laps).selectExpr("year", "gp", "driver", "lap_number", "lap_time_seconds", "if(lap_number = 11, 2.0, pit_in_time) AS pit_in_time", "if(lap_number = 12, 3.0, pit_out_time) AS pit_out_time", "track_status")
+    unnamed = both.selectExpr("year", "CAST(NULL AS string) AS gp", "driver", "lap_number", "lap_time_seconds", "pit_in_time", "pit_out_time", "track_status")
+    found = sorted((r.gp or "", r.lap, r.in_lap_time, r.out_lap_time) for r in pitloss.green_stops(both.union(unnamed)).collect())
+    assert found == [(gp, *stop) for gp in ("", "Ring") for stop in ((10, 84.0, 97.0), (11, 97.0, 80.0))]
+    assert pitloss.green_stops(both.limit(0)).count() == 0
+
+
+def test_laps_without_pit_activity_are_not_read_for_stops(spark, tmp_path):
+    race(spark, one_stop()).write.parquet(str(tmp_path / "laps"))
+    plan = pitloss.green_stops(spark.read.parquet(str(tmp_path / "laps")))._jdf.queryExecution().executedPlan().toString()
+    assert "Or(IsNotNull(pit_in_time),IsNotNull(pit_out_time))" in plan
+
+
 def test_normal_laps_leave_out_openers_pit_laps_and_flags(spark):
     laps = one_stop(stop=5, last=9) | {8: (80.0, "", "2"), 9: (80.0, "", None)}
     assert sorted(r.lap_number for r in pitloss.normal_laps(race(spark, laps)).collect()) == [3, 4, 7]
