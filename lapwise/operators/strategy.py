@@ -35,11 +35,11 @@ WINDOW_TOLERANCE_S = 1.0
 def _spread(df: DataFrame, *cols) -> DataFrame:
     """Hash-spread rows that are small in bytes but about to be exploded into many.
 
-    An explicit partition count (the cluster's default parallelism) keeps adaptive
-    execution from coalescing the byte-small input back into one task, and spreading
-    by more than the race key keeps one long race from landing on one core.
+    An explicit partition count (the session's for shuffles, which is set to suit the data)
+    keeps adaptive execution from coalescing the byte-small input back into one task, and
+    spreading by more than the race key keeps one long race from landing on one core.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
 
 
 def race_setup(race_length: DataFrame, params: DataFrame) -> DataFrame:
@@ -100,25 +100,28 @@ def _ranks(compounds: Column) -> Column:
     return F.transform(compounds, lambda c: compound_rank(c))
 
 
-def stop_candidates(race_length: DataFrame, counts=DEFAULT_COUNTS, min_stint: int = MIN_STINT) -> DataFrame:
-    """Every legal stop list per race and stop count, with its stint lengths."""
+def stop_candidates(race_length: DataFrame, counts=DEFAULT_COUNTS, min_stint: int = MIN_STINT, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Every legal stop list per race and stop count, with its stint lengths.
+
+    `carried` names further columns of `race_length` to keep with each list.
+    """
     out = None
     for n in counts:
-        df = race_length.select(*RACE_KEY, "n_laps", F.array().cast("array<int>").alias("stops"), F.lit(0).alias("_m"))
+        df = race_length.select(*RACE_KEY, "n_laps", *carried, F.array().cast("array<int>").alias("stops"), F.lit(0).alias("_m"))
         for k in range(1, n + 1):
             lo = F.col("_m") + min_stint
             hi = F.col("n_laps") - min_stint * (n - k + 1)
             df = (
                 df.filter(lo <= hi)
                 .select("*", F.explode(F.sequence(lo, hi)).alias("_s"))
-                .select(*RACE_KEY, "n_laps", F.concat("stops", F.array("_s")).alias("stops"), F.col("_s").alias("_m"))
+                .select(*RACE_KEY, "n_laps", *carried, F.concat("stops", F.array("_s")).alias("stops"), F.col("_s").alias("_m"))
             )
             if k == 1:
                 df = _spread(df, *RACE_KEY, "_m")
         df = df.filter(F.col("n_laps") - F.col("_m") >= min_stint)
         bounds = F.concat(F.array(F.lit(0)), F.col("stops"), F.array(F.col("n_laps")))
         lengths = F.transform(F.sequence(F.lit(1), F.lit(n + 1)), lambda i: bounds[i] - bounds[i - 1])
-        df = df.select(*RACE_KEY, F.lit(n).alias("n_stops"), "stops", lengths.alias("lengths"))
+        df = df.select(*RACE_KEY, F.lit(n).alias("n_stops"), "stops", lengths.alias("lengths"), *carried)
         out = df if out is None else out.unionByName(df)
     return out
 
@@ -145,15 +148,16 @@ def compound_sequences(setup: DataFrame, counts=DEFAULT_COUNTS) -> DataFrame:
 def strategy_costs(setup: DataFrame, pit: DataFrame, counts=DEFAULT_COUNTS, min_stint: int = MIN_STINT) -> DataFrame:
     """Cost of every legal plan per race and stop count (full enumeration).
 
-    `pit` has (year, gp, pit). Sequences are attached as one array per race and count, together
-    with the race's coefficients, and exploded last, so that plans are never shuffled.
+    `pit` has (year, gp, pit). A race's compound sequences and coefficients are joined to it before
+    its stops are listed, and only its first stops are spread: whole plans are never shuffled.
     """
     priced = setup.join(pit.filter(F.col("pit").isNotNull()), RACE_KEY, "inner")
     seqs = compound_sequences(priced, counts).groupBy(*RACE_KEY, "n_stops").agg(
         F.collect_list("compounds").alias("_seqs")
-    ).join(priced.select(*RACE_KEY, "degs", "bases", "pit"), RACE_KEY)
-    cands = stop_candidates(priced.select(*RACE_KEY, "n_laps"), counts, min_stint)
-    plans = cands.join(seqs, RACE_KEY + ["n_stops"], "inner").select("*", F.explode("_seqs").alias("compounds")).drop("_seqs")
+    )
+    races = priced.join(seqs, RACE_KEY)
+    cands = [stop_candidates(races.filter(F.col("n_stops") == n), (n,), min_stint, ("_seqs", "degs", "bases", "pit")) for n in counts]
+    plans = reduce(DataFrame.unionByName, cands).select("*", F.explode("_seqs").alias("compounds")).drop("_seqs")
     laps, tris = _totals(F.col("compounds"), F.col("lengths"), max(counts) + 1)
     return plans.select(
         *RACE_KEY,
