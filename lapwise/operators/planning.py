pit_call: stop sorting the laps of whole races

Symptom: On 0.01 GB of input, the tasks that gather laps by race held up to 105 MB, against 38 MB at most elsewhere; the largest group of laps in one task was 48,619 of 453,492.
Evidence: Every lap was dealt out by race and sorted, twice, only to compare it with the race's length and tyres. The order of a driver's laps was worked out twice, too.
Fix: The states of the cars are worked out once and stored. Those that a race has no answer for are left out after equal states have been merged, so laps are no longer joined with races.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2714 -> 2532 s, shuffle 10.92 -> 9.21 GB, spill 0.35 -> 0.00 GB, read 2.14 -> 2.21 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 776 -> 671 MB; at 6 GB of input CPU 12452 -> 11455 s, shuffle 66.62 -> 57.67 GB, spill 2.99 -> 0.00 GB, read 14.06 -> 14.97 GB, longest task 138 -> 131 s, peak JVM execution memory of a task 1812 -> 839 MB; with hot keys, at 1 GB of input CPU 2625 -> 2449 s, shuffle 10.92 -> 9.21 GB, spill 0.32 -> 0.00 GB, read 2.14 -> 2.21 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 776 -> 671 MB.

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.functions.expressions import DRY_COMPOUNDS
+from lapwise.functions.expressions import DRY_COMPOUNDS, compound_rank
 from lapwise.sources.schema import RACE_KEY
 
 # The search runs in executor Python workers; its code goes there with the task.
@@ -252,10 +252,21 @@ def best_calls(states: DataFrame, priced: DataFrame, min_stint: int = MIN_STINT)
 
     A state is a lap (`lap_number`), the dry compounds used so far (`used`, as bits), and the
     tyre (0 to 2) and its age. There are only so many of them however many cars a race has.
+    States after the last lap but one, or on a tyre that the race has no wear rate for, have no row.
     """
     # One number for each state: laps and ages take 28 bits each.
     packed = F.expr("shiftleft(CAST(lap_number AS BIGINT), 33) + shiftleft(CAST(age AS BIGINT), 5) + used * 4 + tyre")
-    races = states.groupBy(*RACE_KEY).agg(F.collect_set(packed).alias("states")).join(priced, RACE_KEY)
+    tyres = F.transform("race_compounds", compound_rank)
+    possible = F.filter("states", lambda s: (F.shiftright(s, 33) < F.col("n_laps")) & F.array_contains(tyres, s.bitwiseAND(3).cast("int")))
+    # Equal states meet by lap first, so that no task has to hold the laps of a whole race.
+    races = (
+        states.repartition(*RACE_KEY, "lap_number")
+        .groupBy(*RACE_KEY)
+        .agg(F.collect_set(packed).alias("states"))
+        .join(priced, RACE_KEY)
+        .withColumn("states", possible)
+        .filter(F.size("states") > 0)
+    )
 
     def solve(rows: list[dict]) -> pd.DataFrame:
         found, races, split = [], [], []

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lapwise.functions.expressions import DRY_COMPOUNDS, WET_COMPOUNDS, compound_rank
 from lapwise.operators.planning import MIN_STINT, best_calls, cheapest_plans, plans_by_stops
 from lapwise.sources.schema import DRIVER_KEY, RACE_KEY
+from lapwise.sources.workspace import stored
 
 DEFAULT_COUNTS = (1, 2)
 WINDOW_TOLERANCE_S = 1.0
@@ -337,18 +338,20 @@ def pit_calls(laps: DataFrame, setup: DataFrame, pit: DataFrame, min_stint: int
 
     `laps` are current laps. A lap has no call if the car pits on it, if its tyre has no wear
     rate or age, or if no legal plan is left.
+
+    Laps are not joined with their race, which would sort a whole race in one task: `best_calls`
+    leaves out the states that a race has no answer for, and so their laps find none.
     """
     onward = Window.partitionBy(*DRIVER_KEY).orderBy("lap_number")
     used = [F.coalesce(F.max((F.col("compound") == c).cast("int")).over(onward), F.lit(0)) * 2**i for i, c in enumerate(DRY_COMPOUNDS)]
     priced = setup.join(pit.filter(F.col("pit").isNotNull()).select(*RACE_KEY, "pit"), RACE_KEY)
-    lengths = priced.select(*RACE_KEY, "n_laps", "race_compounds")
     states = (
         laps.select(*DRIVER_KEY, "lap_number", "compound", "pit_in_time", F.col("tyre_life").alias("age"), (used[0] + used[1] + used[2]).alias("used"))
-        .filter(F.col("pit_in_time").isNull() & F.col("age").isNotNull())
-        .join(lengths, RACE_KEY)
-        .filter((F.col("lap_number") < F.col("n_laps")) & F.array_contains("race_compounds", F.col("compound")))
+        .filter(F.col("pit_in_time").isNull() & F.col("age").isNotNull() & F.col("compound").isin(DRY_COMPOUNDS))
         .select(*DRIVER_KEY, "lap_number", "used", compound_rank(F.col("compound")).alias("tyre"), "age")
     )
+    # Read for the states of each race and for the cars in them.
+    states = stored(states, "car-states")
     calls = best_calls(states, priced, min_stint)
     return states.join(calls, [*RACE_KEY, "lap_number", "used", "tyre", "age"]).select(
         *DRIVER_KEY, "lap_number", "stops_left", "next_stop", "next_compound", "cost"

@@ -93,6 +93,21 @@ def test_pit_calls_match_every_way_to_finish(spark):
         assert got[key][0] == pytest.approx(want[key][0], abs=1e-7) and got[key][1:] == want[key][1:], key
 
 
+def test_pit_calls_leave_out_laps_without_an_answer(spark):
+    setup = spark.createDataFrame([setup_row("R", 12, {"SOFT": (0.1, 0.0), "HARD": (0.05, 0.0)}), setup_row("Unpriced", 12, {"SOFT": (0.1, 0.0), "HARD": (0.05, 0.0)})], SETUP_SCHEMA)
+    pit = spark.createDataFrame([(2023, "R", 1.0), (2023, "Unpriced", None)], PIT_SCHEMA)
+    # After the finish, on a tyre without a wear rate, on a wet one, without an age, a lap number or a race.
+    odd = [("R", 12, "SOFT", 3), ("R", 13, "SOFT", 99), ("R", 4, "MEDIUM", 3), ("R", 5, "WET", 3), ("R", 6, "SOFT", None), ("R", None, "SOFT", 3), (None, 3, "SOFT", 3), ("Unpriced", 3, "SOFT", 3), ("Other", 3, "SOFT", 3)]
+    rows = [(2023, gp, "A", lap, compound, age, None, 90.0) for gp, lap, compound, age in [("R", 3, "SOFT", 3), *odd]]
+    calls = strategy.pit_calls(spark.createDataFrame(rows, LAP_SCHEMA), setup, pit, min_stint=3)
+    assert [(r.gp, r.lap_number) for r in calls.collect()] == [("R", 3)]
+    alone = strategy.pit_calls(spark.createDataFrame(rows[1:], LAP_SCHEMA), setup, pit, min_stint=3)
+    assert alone.count() == 0
+    # Laps are put in order once, and are joined with calls only.
+    plan = calls._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "n_laps" not in plan.split("MapInPandas")[0]
+
+
 def test_what_drivers_lost_by_their_own_stops(spark):
     # 30 laps; SOFT wears 0.10 s a lap, HARD 0.05; a stop costs 20 s. Best: SOFT to lap 10, 36.0 s.
     setup = spark.createDataFrame([setup_row("G", 30, {"SOFT": (0.10, 0.0), "HARD": (0.05, 0.0)})], SETUP_SCHEMA)
