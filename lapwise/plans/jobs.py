pit_call: sort narrower laps when cleaning them

Symptom: Cleaning sorts all laps by stint, with four columns that no later step of the strategy queries reads.
Evidence: Pit times, track status and accuracy were shuffled, sorted and stored with the clean laps; the fits read eight columns.
Fix: Only those eight columns are kept, so Spark drops the others before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2714 -> 2532 s, shuffle 10.92 -> 9.21 GB, spill 0.35 -> 0.00 GB, read 2.14 -> 2.21 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 776 -> 671 MB; at 6 GB of input CPU 12452 -> 11455 s, shuffle 66.62 -> 57.67 GB, spill 2.99 -> 0.00 GB, read 14.06 -> 14.97 GB, longest task 138 -> 131 s, peak JVM execution memory of a task 1812 -> 839 MB; with hot keys, at 1 GB of input CPU 2625 -> 2449 s, shuffle 10.92 -> 9.21 GB, spill 0.32 -> 0.00 GB, read 2.14 -> 2.21 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 776 -> 671 MB.

@@ -505,7 +505,9 @@ def degradation_vs_thirds(spark: SparkSession, base_dir: str) -> DataFrame:
 def _strategy_inputs(spark: SparkSession, base_dir: str, keep_offsets: bool = False):
     """Race setup (N, compounds, coefficients) and measured pit loss per race."""
     laps = stored(laps_of(spark, base_dir), "current-laps")
-    dry = stored(cleaning.dry_laps(cleaning.clean_laps(laps)), "dry-laps")
+    # What tells clean laps apart is of no use after cleaning, so it is not sorted with them.
+    clean = cleaning.clean_laps(laps).select(*LAP_KEY, "stint", "compound", "tyre_life", "lap_time_seconds")
+    dry = stored(cleaning.dry_laps(clean), "dry-laps")
     pace = degradation.compound_pace_fit(dry, degradation.stint_support(dry))
     params = pace.select(*RACE_KEY, "compound", "deg", "base") if keep_offsets else degradation.strategy_params(pace)
     setup = strategy.race_setup(pitloss.race_length(laps), params)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapwise.operators import planning, strategy
+from lapwise.plans import jobs
 from tests.test_strategy import ORDER, SETUP_SCHEMA, setup_row
 
 LAP_SCHEMA = "year int, gp string, driver string, lap_number int, compound string, tyre_life int, pit_in_time double, lap_time_seconds double"
@@ -108,6 +109,11 @@ def test_pit_calls_leave_out_laps_without_an_answer(spark):
     assert "Window" not in plan and "n_laps" not in plan.split("MapInPandas")[0]
 
 
+def test_laps_are_cleaned_without_columns_that_no_fit_reads(spark, sf001):
+    dry = jobs._strategy_inputs(spark, sf001)[1]
+    assert dry.columns == ["year", "gp", "driver", "lap_number", "stint", "compound", "tyre_life", "lap_time_seconds"]
+
+
 def test_what_drivers_lost_by_their_own_stops(spark):
     # 30 laps; SOFT wears 0.10 s a lap, HARD 0.05; a stop costs 20 s. Best: SOFT to lap 10, 36.0 s.
     setup = spark.createDataFrame([setup_row("G", 30, {"SOFT": (0.10, 0.0), "HARD": (0.05, 0.0)})], SETUP_SCHEMA)
